@@ -64,3 +64,9 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def mark_done(spark: SparkSession, folder: str, name: str = "_COMMITTED") -> None:
+    """Create an empty marker file in a folder once everything in it is written."""
+    p, fs = _fs(spark, f"{folder.rstrip('/')}/{name}")
+    fs.create(p, True).close()
