@@ -9,17 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.operators.quantiles import lower_quantile
 
 QUARTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
-def _lit_double(v):
-    return F.lit(v).cast(T.DoubleType())
-
-
 def corpus_counts(figures: DataFrame) -> DataFrame:
     """Records, raw and clean tokens, receipts with tokens, price-like tokens, parsed totals."""
     return figures.agg(
@@ -57,14 +52,14 @@ def exact_lower_median(figures_with_confs: DataFrame) -> float | None:
         confs.unpersist()
 
 
-def low_confidence_rate(figures: DataFrame) -> DataFrame:
-    """Clean tokens below the threshold, all clean tokens, and their share (1 place)."""
+def low_confidence_rate(figures: DataFrame, places: int | None = 1) -> DataFrame:
+    """Clean tokens below the threshold, all clean tokens, and their share (rounded to ``places``)."""
     agg = figures.agg(
         F.coalesce(F.sum("low_conf"), F.lit(0)).cast("long").alias("low_conf"),
         F.coalesce(F.sum("clean_tokens"), F.lit(0)).cast("long").alias("tokens"),
     )
-    return agg.withColumn(
-        "low_conf_pct", F.round(F.try_divide(F.col("low_conf") * F.lit(100.0), F.col("tokens")), 1))
+    pct = F.try_divide(F.col("low_conf") * F.lit(100.0), F.col("tokens"))
+    return agg.withColumn("low_conf_pct", pct if places is None else F.round(pct, places))
 
 
 def tokens_per_document(figures: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import layout, ocr
+from tillroll.plans import sql_parts as _q
 from tillroll.sources import tables, versioned
 from tillroll.sources.workspace import job_folder
 
@@ -44,3 +45,24 @@ def ocr_progress_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: images, images with a record, pending and unreadable pending images."""
     return ocr.progress_by_split(tables.read_receipt_images(spark, data_dir),
                                  tables.read_ocr_records(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------
+
+PAGE_SIZES_SQL = f"""SELECT idx, split, {_q.png_size(16)} AS width, {_q.png_size(20)} AS height FROM receipt_images"""
+
+READ_IMAGE_SPLIT_SQL = """SELECT idx, split, content, ground_truth FROM receipt_images
+WHERE split = 'train' AND content IS NOT NULL AND octet_length(content) >= 24
+  AND substr(hex(content), 1, 16) = '89504E470D0A1A0A' AND substr(hex(content), 25, 8) = '49484452'"""
+
+PENDING_RECEIPTS_SQL = """SELECT idx, split, content IS NOT NULL AS has_content FROM receipt_images i
+WHERE NOT EXISTS (SELECT 1 FROM ocr_records o WHERE o.split = i.split AND o.idx = i.idx)"""
+
+OCR_PROGRESS_BY_SPLIT_SQL = """WITH m AS (
+  SELECT i.split, EXISTS (SELECT 1 FROM ocr_records o WHERE o.split = i.split AND o.idx = i.idx) AS done,
+    coalesce(substr(hex(i.content), 1, 16) = '89504E470D0A1A0A', false) AS png
+  FROM receipt_images i
+)
+SELECT split, count(*) AS images, count(*) FILTER (WHERE done) AS done,
+  count(*) FILTER (WHERE NOT done) AS pending, count(*) FILTER (WHERE NOT done AND NOT png) AS unreadable
+FROM m GROUP BY split"""

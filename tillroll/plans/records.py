@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import labeling, profile, records, tokens
+from tillroll.plans import sql_parts as _q
 from tillroll.sources import tables, versioned
 from tillroll.sources.workspace import job_folder
 
@@ -201,7 +202,7 @@ def corpus_profile_report(spark: SparkSession, data_dir: str, split: str = "trai
     try:
         counts = profile.corpus_counts(figures)
         conf = profile.confidence_summary(figures)
-        low = profile.low_confidence_rate(figures).select("low_conf", "low_conf_pct")
+        low = profile.low_confidence_rate(figures, places=None).select("low_conf", "low_conf_pct")
         per_doc = profile.tokens_per_document(figures)
         totals = profile.total_value_stats(figures)
         median = profile.exact_lower_median(figures)
@@ -215,3 +216,149 @@ def corpus_profile_report(spark: SparkSession, data_dir: str, split: str = "trai
         "records", "raw_tokens", "clean_tokens", "receipts_with_tokens", "price_like", "parsed_totals",
         "conf_mean", "conf_median", "conf_min", "conf_max", "low_conf", "low_conf_pct",
         "tokens_mean", "tokens_min", "tokens_max", "total_mean", "total_min", "total_max")
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------
+
+_CLEAN_ALL = f"WITH {_q.current()},\n{_q.tokens('cur')},\n{_q.clean('tok')}\n"
+
+EXPLODE_TOKENS_SQL = f"WITH {_q.current()},\n{_q.tokens('cur')}\nSELECT idx, split, pos, text, conf, box FROM tok"
+
+CLEAN_TOKENS_SQL = _CLEAN_ALL + "SELECT idx, split, pos, text, conf, box FROM cln"
+
+FLAG_LOW_CONFIDENCE_SQL = _CLEAN_ALL + "SELECT idx, split, pos, conf, conf < 0.5 AS low_conf FROM cln"
+
+DETECT_PRICE_TOKENS_SQL = _CLEAN_ALL + """SELECT idx, split, pos, text,
+  regexp_full_match(text, '[0-9][0-9.,]*') AS is_price_like,
+  CASE WHEN regexp_full_match(text, '[0-9][0-9.,]*') THEN regexp_replace(text, '[.,]', '', 'g') END AS price_num
+FROM cln"""
+
+TOKEN_DIGITS_SQL = _CLEAN_ALL + f"SELECT idx, split, pos, text, {_q.digits('text')} AS ocr_digits FROM cln"
+
+LABEL_TOKENS_SQL = f"""WITH {_q.current()},
+{_q.truth('cur')},
+{_q.tokens('tr', keep='true_total')},
+{_q.clean('tok')}
+SELECT idx, split, pos, text, {_q.digits('text')} AS ocr_digits, true_total,
+  CASE WHEN {_q.digits('text')} <> '' AND {_q.digits('text')} = true_total THEN 'TOTAL' ELSE 'OTHER' END AS label
+FROM cln"""
+
+RECEIPT_NUMBERS_SQL = _CLEAN_ALL + f""", num AS (
+  SELECT idx, split, pos, {_q.digits('text')} AS d FROM cln WHERE {_q.digits('text')} <> ''
+)
+SELECT idx, split, list_sort(list_distinct(list(d))) AS ocr_numbers, string_agg(d, ' ' ORDER BY pos) AS ocr_blob
+FROM num GROUP BY idx, split"""
+
+TOTAL_COVERAGE_SQL = f"""WITH {_q.current('train')},
+{_q.truth('cur')},
+{_q.tokens('tr')},
+{_q.clean('tok')},
+num AS (
+  SELECT idx, split, list_sort(list_distinct(list({_q.digits('text')}))) AS ocr_numbers,
+         string_agg({_q.digits('text')}, ' ' ORDER BY pos) AS ocr_blob
+  FROM cln WHERE {_q.digits('text')} <> '' GROUP BY idx, split
+)
+SELECT t.idx, t.split, t.true_total, n.ocr_numbers, n.ocr_blob,
+  list_contains(n.ocr_numbers, t.true_total) AS total_exact,
+  contains(n.ocr_blob, t.true_total) AS total_substr
+FROM tr t LEFT JOIN num n ON n.idx = t.idx AND n.split = t.split
+WHERE t.true_total IS NOT NULL"""
+
+COVERAGE_MISSES_SQL = f"""WITH cov AS ({TOTAL_COVERAGE_SQL})
+SELECT idx, split, true_total, ocr_numbers FROM cov WHERE NOT coalesce(total_substr, false)"""
+
+
+def _capture(split: str | None, by: str) -> str:
+    group = f"GROUP BY {by}" if by else ""
+    lead = f"{by}, " if by else ""
+    return _q.figures(split) + f"""
+SELECT {lead}count(*) AS checked,
+  count(*) FILTER (WHERE coalesce(total_exact, false)) AS exact,
+  count(*) FILTER (WHERE coalesce(total_substr, false)) AS substring,
+  round(100.0 * count(*) FILTER (WHERE coalesce(total_exact, false)) / count(*), 1) AS pct_exact,
+  round(100.0 * count(*) FILTER (WHERE coalesce(total_substr, false)) / count(*), 1) AS pct_substring
+FROM fig WHERE true_total IS NOT NULL {group}"""
+
+
+TOTAL_CAPTURE_REPORT_SQL = _capture("train", "")
+
+COVERAGE_BY_SPLIT_SQL = _capture(None, "split")
+
+RECEIPT_TOKEN_LISTING_SQL = f"""WITH miss AS ({COVERAGE_MISSES_SQL}),
+{_q.current(name='allcur')},
+{_q.tokens('allcur')},
+{_q.clean('tok')}
+SELECT c.idx, c.split, c.pos, c.text, c.conf FROM cln c
+WHERE EXISTS (SELECT 1 FROM miss m WHERE m.idx = c.idx AND m.split = c.split)
+ORDER BY c.split, c.idx, c.pos LIMIT 60"""
+
+_TRAIN_CLEAN = f"""WITH {_q.current('train')},
+{_q.truth('cur')},
+{_q.tokens('cur')},
+{_q.clean('tok')},
+per AS (SELECT c.idx, c.split, count(t.pos) AS n FROM cur c LEFT JOIN cln t ON t.idx = c.idx AND t.split = c.split
+        GROUP BY c.idx, c.split)
+"""
+
+CORPUS_COUNTS_SQL = _TRAIN_CLEAN + """SELECT
+  (SELECT count(*) FROM cur) AS records,
+  (SELECT CAST(coalesce(sum(len(ocr)), 0) AS BIGINT) FROM cur) AS raw_tokens,
+  (SELECT count(*) FROM cln) AS clean_tokens,
+  (SELECT count(*) FROM per WHERE n > 0) AS receipts_with_tokens,
+  (SELECT count(*) FROM cln WHERE regexp_full_match(text, '[0-9][0-9.,]*')) AS price_like,
+  (SELECT count(*) FROM tr WHERE true_total IS NOT NULL) AS parsed_totals"""
+
+CONFIDENCE_STATS_EXACT_SQL = _TRAIN_CLEAN + """SELECT round(avg(conf), 3) AS conf_mean,
+  round(quantile_disc(conf, 0.5), 3) AS conf_median, round(min(conf), 3) AS conf_min, round(max(conf), 3) AS conf_max
+FROM cln"""
+
+LOW_CONFIDENCE_RATE_SQL = _TRAIN_CLEAN + """SELECT count(*) FILTER (WHERE conf < 0.5) AS low_conf, count(*) AS tokens,
+  round(100.0 * count(*) FILTER (WHERE conf < 0.5) / nullif(count(*), 0), 1) AS low_conf_pct
+FROM cln"""
+
+TOKENS_PER_DOCUMENT_SQL = _TRAIN_CLEAN + """SELECT round(avg(n), 1) AS tokens_mean, min(n) AS tokens_min, max(n) AS tokens_max
+FROM per WHERE n > 0"""
+
+TOTAL_VALUE_STATS_SQL = _TRAIN_CLEAN + """SELECT round(avg(TRY_CAST(true_total AS DOUBLE)), 0) AS total_mean,
+  min(TRY_CAST(true_total AS DOUBLE)) AS total_min, max(TRY_CAST(true_total AS DOUBLE)) AS total_max
+FROM tr WHERE true_total IS NOT NULL"""
+
+CORPUS_PROFILE_REPORT_SQL = _TRAIN_CLEAN + """SELECT
+  (SELECT count(*) FROM cur) AS records,
+  (SELECT CAST(coalesce(sum(len(ocr)), 0) AS BIGINT) FROM cur) AS raw_tokens,
+  (SELECT count(*) FROM cln) AS clean_tokens,
+  (SELECT count(*) FROM per WHERE n > 0) AS receipts_with_tokens,
+  (SELECT count(*) FROM cln WHERE regexp_full_match(text, '[0-9][0-9.,]*')) AS price_like,
+  (SELECT count(*) FROM tr WHERE true_total IS NOT NULL) AS parsed_totals,
+  (SELECT avg(conf) FROM cln) AS conf_mean,
+  (SELECT quantile_disc(conf, 0.5) FROM cln) AS conf_median,
+  (SELECT min(conf) FROM cln) AS conf_min,
+  (SELECT max(conf) FROM cln) AS conf_max,
+  (SELECT count(*) FILTER (WHERE conf < 0.5) FROM cln) AS low_conf,
+  (SELECT 100.0 * count(*) FILTER (WHERE conf < 0.5) / nullif(count(*), 0) FROM cln) AS low_conf_pct,
+  (SELECT avg(n) FROM per WHERE n > 0) AS tokens_mean,
+  (SELECT min(n) FROM per WHERE n > 0) AS tokens_min,
+  (SELECT max(n) FROM per WHERE n > 0) AS tokens_max,
+  (SELECT avg(TRY_CAST(true_total AS DOUBLE)) FROM tr WHERE true_total IS NOT NULL) AS total_mean,
+  (SELECT min(TRY_CAST(true_total AS DOUBLE)) FROM tr WHERE true_total IS NOT NULL) AS total_min,
+  (SELECT max(TRY_CAST(true_total AS DOUBLE)) FROM tr WHERE true_total IS NOT NULL) AS total_max"""
+
+RESTART_DUPLICATES_REPORT_SQL = """WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY split, idx ORDER BY written_at DESC, len(ocr) DESC) AS rn
+  FROM ocr_records
+), per AS (
+  SELECT split, idx, count(*) AS records,
+    max(len(ocr)) FILTER (WHERE rn = 1) AS latest_n, min(len(ocr)) AS min_n,
+    CAST(floor(epoch_us(max(written_at)) / 3600000000.0 - epoch_us(min(written_at)) / 3600000000.0) AS BIGINT) AS gap
+  FROM ranked GROUP BY split, idx
+), reps AS (
+  SELECT split, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ocr_records) d WHERE d.split = o.split) AS r
+  FROM ocr_records o GROUP BY split
+)
+SELECT p.split, count(*) AS receipts, CAST(sum(records) AS BIGINT) AS records, any_value(r.r) AS exact_repeats,
+  count(*) FILTER (WHERE min_n < latest_n) AS superseded, CAST(coalesce(max(gap), 0) AS BIGINT) AS late_hours_max
+FROM per p JOIN reps r ON r.split = p.split GROUP BY p.split"""
+
+CURRENT_OCR_RECORDS_SQL = """SELECT idx, split, ground_truth, ocr, written_at, count(*) OVER (PARTITION BY split, idx) AS copies
+FROM ocr_records
+QUALIFY row_number() OVER (PARTITION BY split, idx ORDER BY written_at DESC, len(ocr) DESC) = 1"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import labeling, records
+from tillroll.plans import sql_parts as _q
 from tillroll.sources import ocr_json, tables, versioned
 from tillroll.sources.workspace import job_folder
 
@@ -54,3 +55,18 @@ def label_receipt_words(spark: SparkSession, data_dir: str, split: str = "train"
     for r in labeling.label_distribution(out).orderBy("label").collect():
         log.info("label %s: %d words", r["label"], r["tokens"])
     return out
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------
+
+EXPORT_OCR_JSON_SQL = "SELECT idx, split, ground_truth, ocr, written_at FROM ocr_records"
+
+WRITE_LABELED_WORDS_SQL = "SELECT idx, pos, text, conf, box, label FROM labeled_words"
+
+LABEL_RECEIPT_WORDS_SQL = f"""WITH {_q.current('train')},
+{_q.truth('cur')},
+{_q.tokens('tr', keep='true_total')},
+{_q.clean('tok')}
+SELECT idx, pos, text, conf, box,
+  CASE WHEN {_q.digits('text')} <> '' AND {_q.digits('text')} = true_total THEN 'TOTAL' ELSE 'OTHER' END AS label
+FROM cln"""
