@@ -30,11 +30,16 @@ ORDER = "_order"
 
 
 def record_order() -> Column:
-    """Ordering of a receipt's records: time, then segment count, then content hash."""
+    """Ordering of a receipt's records: time, then segment count, then content hash.
+
+    The hash covers the annotation and the segment texts and confidences, read
+    as ``ocr.text`` and ``ocr.conf`` so the Parquet scan can skip the boxes;
+    records differing only in boxes remain tied and either may be chosen.
+    """
     return F.struct(
         F.col("written_at").alias("t"),
-        F.size("ocr").alias("n"),
-        F.xxhash64("ground_truth", "ocr").alias("h"),
+        F.size(F.col("ocr.text")).alias("n"),
+        F.xxhash64("ground_truth", F.col("ocr.text"), F.col("ocr.conf")).alias("h"),
     )
 
 
@@ -94,17 +99,28 @@ def record_figures(records: DataFrame, low_confidence: float = LOW_CONFIDENCE,
                    with_confs: bool = False) -> DataFrame:
     """Per-record figures computed where the record is read, before any shuffle.
 
+    Only segment texts and confidences are referenced, so boxes are never read.
+
     Columns: the key, the record order, ``truth`` (robust normalised total),
     segment counts, confidence sums, and the OCR-ceiling flags ``total_exact``
     and ``total_substr`` (NULL when the record has no digit string). With
     ``with_confs`` it also keeps ``confs``, the clean segments' confidences.
     """
-    step1 = records.select(
+    narrow = records.select(
+        "split", "idx", "written_at", "ground_truth",
+        F.col("ocr.text").alias("_texts"), F.col("ocr.conf").alias("_confs_all"))
+    order = F.struct(
+        F.col("written_at").alias("t"),
+        F.size("_texts").alias("n"),
+        F.xxhash64("ground_truth", "_texts", "_confs_all").alias("h"),
+    )
+    segments = F.arrays_zip(F.col("_texts").alias("text"), F.col("_confs_all").alias("conf"))
+    step1 = narrow.select(
         "split", "idx",
-        record_order().alias(ORDER),
+        order.alias(ORDER),
         true_total("ground_truth").alias("truth"),
-        F.size("ocr").alias("raw_tokens"),
-        clean_segments("ocr").alias("_clean"),
+        F.size("_texts").alias("raw_tokens"),
+        clean_segments(segments).alias("_clean"),
     )
     step2 = step1.select(
         "split", "idx", ORDER, "truth", "raw_tokens",
