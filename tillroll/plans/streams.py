@@ -14,11 +14,14 @@ from tillroll.operators.ocr import RecogniserFactory
 from tillroll.plans.records import TOTAL_CAPTURE_REPORT_SQL
 from tillroll.plans.storage import LABEL_RECEIPT_WORDS_SQL
 from tillroll.sources import tables
-from tillroll.sources.workspace import stable_folder
+from tillroll.sources.workspace import is_folder, stable_folder
 from tillroll.streaming import labels, recognition
 
 
-def _folder_and_glob(path: str) -> tuple[str, str]:
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A table stored as a folder streams its files; a single file streams through a name filter."""
+    if is_folder(spark, path):
+        return path, None
     folder, _, name = path.rstrip("/").rpartition("/")
     return folder, name
 
@@ -27,7 +30,7 @@ def stream_label_words(spark: SparkSession, data_dir: str, split: str = "train",
                        home: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Label OCR records as they arrive; the resolved labelled-words table."""
     home = home or stable_folder(spark, f"stream_label_words_{split}", data_dir)
-    folder, glob = _folder_and_glob(tables.table_path(data_dir, tables.OCR_RECORDS))
+    folder, glob = _stream_location(spark, tables.table_path(data_dir, tables.OCR_RECORDS))
     recs = labels.read_record_stream(spark, folder, split, max_files_per_trigger, glob)
     labels.start_label_stream(recs, f"{home}/sink", f"{home}/checkpoint").awaitTermination()
     return labels.current_words(spark, f"{home}/sink")
@@ -37,7 +40,7 @@ def stream_total_capture(spark: SparkSession, data_dir: str, split: str = "train
                          home: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the OCR ceiling current as records arrive; the figures after all rows."""
     home = home or stable_folder(spark, f"stream_total_capture_{split}", data_dir)
-    folder, glob = _folder_and_glob(tables.table_path(data_dir, tables.OCR_RECORDS))
+    folder, glob = _stream_location(spark, tables.table_path(data_dir, tables.OCR_RECORDS))
     recs = labels.read_record_stream(spark, folder, split, max_files_per_trigger, glob)
     labels.start_capture_stream(recs, f"{home}/sink", f"{home}/checkpoint").awaitTermination()
     return labels.current_capture(spark, f"{home}/sink")
@@ -47,7 +50,7 @@ def stream_ocr_new_images(spark: SparkSession, data_dir: str, factory: Recognise
                           home: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """OCR receipt images as they arrive, never re-reading a finished one; all records written."""
     home = home or stable_folder(spark, "stream_ocr_new_images", data_dir)
-    folder, glob = _folder_and_glob(tables.table_path(data_dir, tables.RECEIPT_IMAGES))
+    folder, glob = _stream_location(spark, tables.table_path(data_dir, tables.RECEIPT_IMAGES))
     images = recognition.read_image_stream(spark, folder, max_files_per_trigger, glob)
     finished = tables.read_ocr_records(spark, data_dir)
     query = recognition.start_ocr_stream(images, finished, factory, f"{home}/sink", f"{home}/checkpoint")

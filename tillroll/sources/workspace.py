@@ -70,3 +70,9 @@ def mark_done(spark: SparkSession, folder: str, name: str = "_COMMITTED") -> Non
     """Create an empty marker file in a folder once everything in it is written."""
     p, fs = _fs(spark, f"{folder.rstrip('/')}/{name}")
     fs.create(p, True).close()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when the path is an existing folder."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
