@@ -176,6 +176,10 @@ def test_tagger_learns_and_survives_reload(spark, sf01):
     assert metrics["tp"] > 0  # an always-OTHER tagger finds no TOTAL token
     persisted = tagging.persist_tagger(spark, sf01)
     assert persisted.filter("before IS NULL OR after IS NULL OR before <> after").count() == 0
+    errors = {r["error"]: r["n"] for r in tagging.tagger_error_contexts(spark, sf01)
+              .groupBy("error").agg(F.sum("tokens").alias("n")).collect()}
+    assert errors.get("false_positive", 0) == metrics["fp"]
+    assert errors.get("false_negative", 0) == metrics["fn"]
     tagged = tagging.tag_tokens(spark, sf01)
     assert tagged.filter(F.col("prediction").isNull()).count() == 0
 

@@ -102,7 +102,8 @@ def record_figures(records: DataFrame, low_confidence: float = LOW_CONFIDENCE,
     Only segment texts and confidences are referenced, so boxes are never read.
 
     Columns: the key, the record order, ``truth`` (robust normalised total),
-    segment counts, confidence sums, and the OCR-ceiling flags ``total_exact``
+    segment counts, confidence sums, ``total_words`` (clean segments the weak
+    rule labels TOTAL), and the OCR-ceiling flags ``total_exact``
     and ``total_substr`` (NULL when the record has no digit string). With
     ``with_confs`` it also keeps ``confs``, the clean segments' confidences.
     """
@@ -137,6 +138,7 @@ def record_figures(records: DataFrame, low_confidence: float = LOW_CONFIDENCE,
         F.aggregate("_confs", F.lit(0.0), lambda acc, c: acc + F.coalesce(c, F.lit(0.0))).alias("conf_sum"),
         F.array_min("_confs").alias("conf_min"),
         F.array_max("_confs").alias("conf_max"),
+        F.size(F.filter("_numbers", lambda d: d == F.col("truth"))).alias("total_words"),
         F.when(has_numbers, F.exists("_numbers", lambda d: d == F.col("truth"))).alias("total_exact"),
         F.when(has_numbers, F.exists("_numbers", lambda d: F.instr(d, F.col("truth")) > 0)).alias("total_substr"),
     ]
@@ -146,7 +148,7 @@ def record_figures(records: DataFrame, low_confidence: float = LOW_CONFIDENCE,
 
 
 FIGURES = ["truth", "raw_tokens", "clean_tokens", "price_like", "low_conf", "conf_n", "conf_sum",
-           "conf_min", "conf_max", "total_exact", "total_substr"]
+           "conf_min", "conf_max", "total_words", "total_exact", "total_substr"]
 
 
 def latest_figures(records: DataFrame, low_confidence: float = LOW_CONFIDENCE,

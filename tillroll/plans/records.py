@@ -133,6 +133,15 @@ def coverage_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeling.capture_summary(_figures(spark, data_dir, None), by=["split"])
 
 
+def total_label_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts per split by the number of words labelled TOTAL (0, 1, 2, 3+).
+
+    Several TOTAL words mean an equal subtotal or cash line shares the label:
+    the noise a tagger trained on weak labels has to live with.
+    """
+    return labeling.label_multiplicity(_figures(spark, data_dir, None))
+
+
 def coverage_misses(spark: SparkSession, data_dir: str, split: str = "train",
                     level: str = "substring") -> DataFrame:
     """Receipts whose total OCR did not capture at the level, NULL flags included."""
@@ -362,3 +371,12 @@ FROM per p JOIN reps r ON r.split = p.split GROUP BY p.split"""
 CURRENT_OCR_RECORDS_SQL = """SELECT idx, split, ground_truth, ocr, written_at, count(*) OVER (PARTITION BY split, idx) AS copies
 FROM ocr_records
 QUALIFY row_number() OVER (PARTITION BY split, idx ORDER BY written_at DESC, len(ocr) DESC) = 1"""
+
+TOTAL_LABEL_MULTIPLICITY_SQL = _q.figures(None) + f""",
+lab AS (
+  SELECT t.split, t.idx, count(n.d) FILTER (WHERE n.d = t.true_total) AS k
+  FROM tr t LEFT JOIN num n ON n.split = t.split AND n.idx = t.idx
+  WHERE t.true_total IS NOT NULL GROUP BY t.split, t.idx
+)
+SELECT split, CASE WHEN k >= 3 THEN '3+' ELSE CAST(k AS VARCHAR) END AS total_words, count(*) AS receipts
+FROM lab GROUP BY ALL"""

@@ -113,6 +113,21 @@ def evaluate_total_tagger(spark: SparkSession, data_dir: str, model_path: str |
     return metrics.crossJoin(held).select("tp", "fp", "fn", "precision", "recall", "f1", "receipts")
 
 
+def tagger_error_contexts(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                          fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
+    """Held-out tagging errors grouped by the word before the token.
+
+    ``error`` is ``false_positive`` (tagged TOTAL, labelled OTHER) or
+    ``false_negative``; the counts show which lines, such as SUBTOTAL, CASH or
+    TAX, the tagger confuses with the grand total.
+    """
+    model = load_or_train(spark, data_dir, model_path)
+    preds = _heldout_predictions(spark, data_dir, model, fraction, seed)
+    wrong = preds.filter(F.col("label_id").isNotNull() & (F.col("prediction") != F.col("label_id")))
+    error = F.when(F.col("prediction") == 1, F.lit("false_positive")).otherwise(F.lit("false_negative"))
+    return wrong.groupBy(error.alias("error"), F.col("prev_text")).agg(F.count(F.lit(1)).alias("tokens"))
+
+
 def tag_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The saved tagger's prediction for every labelled word."""
     model = load_or_train(spark, data_dir, model_path)
