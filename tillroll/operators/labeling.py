@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.annotation import true_total
 from tillroll.functions.labels import TOTAL, weak_label
 from tillroll.functions.text import ascii_digits, segment_numbers
+from tillroll.operators.layout import per_receipt_join
 from tillroll.operators.tokens import clean_tokens, explode_tokens
 
 CEILING_NOTE = ("These shares are an upper bound for any tagger: a total that OCR did not read "
@@ -100,11 +101,11 @@ def label_distribution(words: DataFrame) -> DataFrame:
 def receipts_with_total(words: DataFrame) -> DataFrame:
     """All words of the receipts having at least one TOTAL word.
 
-    The receipt list is a partial aggregate (one row per receipt), and AQE splits
-    the hot receipt's partition of the semi join when it is skewed.
+    The receipt list is a partial aggregate (one row per receipt), joined back
+    by position bucket so a very long receipt spreads over many tasks.
     """
     having = words.filter(F.col("label") == TOTAL).select("idx").distinct()
-    return words.join(having, "idx", "left_semi")
+    return per_receipt_join(words, having, "left_semi")
 
 
 def relabel(words: DataFrame, truth: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def relabel(words: DataFrame, truth: DataFrame) -> DataFrame:
 
     A receipt without a truth row gets NULL ``true_total`` and so OTHER.
     """
-    joined = words.join(truth, "idx", "left")
+    joined = per_receipt_join(words, truth, "left")
     return joined.withColumn("expected", weak_label(ascii_digits("text"), "true_total"))
 
 

@@ -19,6 +19,40 @@ from tillroll.functions.png import png_height, png_width
 from tillroll.functions.text import trim_spaces
 
 NEIGHBOUR_BUCKET = 16384
+LOOKUP_BUCKET = 16384
+
+
+def receipt_buckets(words: DataFrame, order: str = "pos", bucket_size: int = LOOKUP_BUCKET,
+                    name: str = "_lb") -> DataFrame:
+    """Add a position bucket column that, with ``idx``, splits long receipts."""
+    return words.withColumn(name, F.floor(F.col(order) / F.lit(bucket_size)).cast("long"))
+
+
+def join_by_bucket(keyed: DataFrame, lookup: DataFrame, how: str = "left", key: str = "idx",
+                   bucket: str = "_lb") -> DataFrame:
+    """Join bucketed word rows to a one-row-per-receipt table on ``(key, bucket)``.
+
+    The lookup rows are copied once per bucket that the receipt actually has (a
+    small, partially aggregated key list), so the join is keyed by both columns
+    and the output stays hash-partitioned by them for later windows and
+    aggregates on the same keys. The bucket column is kept.
+    """
+    buckets = keyed.select(key, bucket).distinct()
+    copies = buckets.join(lookup, key, "inner")
+    return keyed.join(copies, [key, bucket], how)
+
+
+def per_receipt_join(words: DataFrame, lookup: DataFrame, how: str = "left", key: str = "idx",
+                     order: str = "pos", bucket_size: int = LOOKUP_BUCKET) -> DataFrame:
+    """Join word rows to a table with one row per receipt, without a hot-receipt task.
+
+    A plain join on ``key`` sends all words of a receipt to one task. Here the
+    words are keyed by ``(key, order // bucket_size)`` (see ``join_by_bucket``),
+    so a receipt with millions of words spreads over many tasks. ``how`` is
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    """
+    keyed = receipt_buckets(words, order, bucket_size)
+    return join_by_bucket(keyed, lookup, how, key).drop("_lb")
 
 
 def distinct_words(words: DataFrame) -> DataFrame:
@@ -46,10 +80,10 @@ def bounding_boxes(words: DataFrame) -> DataFrame:
 def with_grid_box(words: DataFrame, pages: DataFrame, clamp: bool = True) -> DataFrame:
     """Add ``grid``, the word's rectangle on the 0..1000 grid of its page.
 
-    The page lookup is an equi-join on ``idx``; AQE broadcasts the page table
-    when its measured size is small and otherwise splits skewed partitions.
+    The page lookup is a ``per_receipt_join``, so a very long receipt does not
+    land in one task.
     """
-    joined = words.join(pages, "idx", "left")
+    joined = per_receipt_join(words, pages, "left")
     return joined.withColumn("grid", scale_rectangle(rectangle("box"), "width", "height", clamp))
 
 
@@ -102,6 +136,11 @@ def problem_counts(problems: DataFrame) -> DataFrame:
     )
 
 
+def keep_receipts(words: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Words of the receipts listed in ``receipts`` (``idx`` plus any extra columns to attach)."""
+    return per_receipt_join(words, receipts, "inner")
+
+
 def receipts_having_total(words: DataFrame) -> DataFrame:
     """Distinct ``idx`` with at least one TOTAL word."""
     return words.filter(F.col("label") == TOTAL).select("idx").distinct()
@@ -178,25 +217,33 @@ def invalid_words(words: DataFrame) -> DataFrame:
 
 
 def neighbour_texts(df: DataFrame, key: str = "idx", order: str = "pos", value: str = "text",
-                    bucket_size: int = NEIGHBOUR_BUCKET) -> DataFrame:
+                    bucket_size: int = NEIGHBOUR_BUCKET, bucket: str | None = None,
+                    edges_from: DataFrame | None = None) -> DataFrame:
     """Add ``prev_<value>`` and ``next_<value>``: values at the nearest smaller and larger order.
 
     A plain window over ``key`` would sort a whole receipt in one task. Rows are
     windowed within ``(key, order // bucket_size)`` instead, and the first and
     last row of each bucket are linked to the neighbouring buckets through a
     small edge table (one row per bucket), so no task holds more than one
-    bucket of a receipt.
+    bucket of a receipt. ``bucket`` names an existing bucket column to reuse;
+    rows already partitioned by ``(key, bucket)`` then need no further shuffle.
+    ``edges_from`` is a cheaper source of the same rows (with that bucket
+    column) for the edge table, such as the words before a join; identical
+    repeats do not change a bucket's first and last value.
     """
     prev_col, next_col = f"prev_{value}", f"next_{value}"
-    bucket = F.floor(F.col(order) / F.lit(bucket_size)).cast("long")
-    bucketed = df.withColumn("_nb", bucket)
+    if bucket is None:
+        bucketed = df.withColumn("_nb", F.floor(F.col(order) / F.lit(bucket_size)).cast("long"))
+    else:
+        bucketed = df.withColumn("_nb", F.col(bucket))
     w = Window.partitionBy(key, "_nb").orderBy(order)
     inner = (bucketed
              .withColumn("_prev_o", F.lag(order).over(w))
              .withColumn("_prev_v", F.lag(value).over(w))
              .withColumn("_next_o", F.lead(order).over(w))
              .withColumn("_next_v", F.lead(value).over(w)))
-    edges = bucketed.groupBy(key, "_nb").agg(
+    source = bucketed if edges_from is None else edges_from.withColumn("_nb", F.col(bucket))
+    edges = source.groupBy(key, "_nb").agg(
         F.min_by(value, order).alias("_first_v"),
         F.max_by(value, order).alias("_last_v"),
     )

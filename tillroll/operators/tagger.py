@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import LABEL_IDS, TOTAL, encode_label
 from tillroll.functions.text import digit_count, token_shape
-from tillroll.operators.layout import neighbour_texts, with_grid_box
+from tillroll.functions.geometry import rectangle, scale_rectangle
+from tillroll.operators.layout import join_by_bucket, neighbour_texts, receipt_buckets
 
 FEATURE_COLUMNS = ["idx", "pos", "text", "prev_text", "next_text", "shape", "digits", "x0", "y0", "x1", "y1"]
 CLASS_WEIGHTS = {"OTHER": 1.0, "TOTAL": 15.0}
@@ -35,18 +36,27 @@ _DERIVE = (
 _HASHED = ["f_text", "f_prev", "f_next", "f_shape", "f_digits", "f_x0", "f_y0", "f_x1", "f_y1", "f_price"]
 
 
-def token_features(words: DataFrame, pages: DataFrame) -> DataFrame:
+def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe: bool = False) -> DataFrame:
     """Feature columns of each word: text, neighbours, shape, digits and the clamped grid box.
 
-    Extra columns of ``words`` (such as ``label``) are carried through.
+    ``pages`` has one row per receipt: ``idx, width, height`` and any extra
+    columns to carry (such as a hold-out flag); ``how`` is the join type
+    (``inner`` keeps only receipts listed in ``pages``). With ``dedupe``,
+    identical repeated word rows count once. One shuffle by ``(idx, pos
+    bucket)`` serves the page lookup, the de-duplication and the neighbour
+    window; extra columns of ``words`` (such as ``label``) are carried through.
     """
-    with_grid = with_grid_box(words, pages, clamp=True)
-    with_grid = with_grid.select(
-        *[c for c in words.columns if c not in ("box",)],
-        F.col("grid.x0").alias("x0"), F.col("grid.y0").alias("y0"),
-        F.col("grid.x1").alias("x1"), F.col("grid.y1").alias("y1"),
+    keyed = receipt_buckets(words)
+    joined = join_by_bucket(keyed, pages, how)
+    if dedupe:
+        joined = joined.distinct()
+    grid = scale_rectangle(rectangle("box"), "width", "height", clamp=True)
+    extra = [c for c in pages.columns if c not in ("idx", "width", "height")]
+    with_grid = joined.select(
+        *[c for c in words.columns if c != "box"], *extra, "_lb",
+        grid["x0"].alias("x0"), grid["y0"].alias("y0"), grid["x1"].alias("x1"), grid["y1"].alias("y1"),
         token_shape("text").alias("shape"), digit_count("text").cast("int").alias("digits"))
-    return neighbour_texts(with_grid, "idx", "pos", "text")
+    return neighbour_texts(with_grid, "idx", "pos", "text", bucket="_lb", edges_from=keyed).drop("_lb")
 
 
 def with_targets(features: DataFrame, weights: dict[str, float] = CLASS_WEIGHTS) -> DataFrame:

@@ -31,6 +31,10 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.distinct_words(tables.read_labeled_words(spark, data_dir))
 
 
+def _raw_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_labeled_words(spark, data_dir)
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.train_pages(tables.read_receipt_images(spark, data_dir).select("idx", "split", "content"))
 
@@ -61,15 +65,15 @@ def save_model(spark: SparkSession, model: PipelineModel, home: str) -> str:
 
 def token_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagger features of every labelled word: text, shape, grid box and neighbours."""
-    return tagger.token_features(_words(spark, data_dir), _pages(spark, data_dir)).select(
+    return tagger.token_features(_raw_words(spark, data_dir), _pages(spark, data_dir), dedupe=True).select(
         *tagger.FEATURE_COLUMNS)
 
 
 def _training_rows(spark: SparkSession, data_dir: str, fraction: float, seed: int) -> DataFrame:
-    words = _words(spark, data_dir)
-    split = _split(words, fraction, seed)
-    chosen = words.join(split, "idx", "inner")
-    return tagger.with_targets(tagger.token_features(chosen, _pages(spark, data_dir)))
+    split = _split(_words(spark, data_dir), fraction, seed)
+    lookup = split.join(_pages(spark, data_dir), "idx", "left")
+    features = tagger.token_features(_raw_words(spark, data_dir), lookup, how="inner", dedupe=True)
+    return tagger.with_targets(features)
 
 
 def train(spark: SparkSession, data_dir: str, fraction: float = TEST_FRACTION, seed: int = SEED,
@@ -131,7 +135,7 @@ def tagger_error_contexts(spark: SparkSession, data_dir: str, model_path: str |
 def tag_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The saved tagger's prediction for every labelled word."""
     model = load_or_train(spark, data_dir, model_path)
-    features = tagger.token_features(_words(spark, data_dir), _pages(spark, data_dir))
+    features = tagger.token_features(_raw_words(spark, data_dir), _pages(spark, data_dir), dedupe=True)
     features = features.withColumn("label_id", encode_label("label"))
     return tagger.tag(model, features).select("idx", "pos", "text", "label_id", "prediction")
 
@@ -143,8 +147,10 @@ def persist_tagger(spark: SparkSession, data_dir: str, folder: str | None = None
     path = save_model(spark, model, folder)
     fresh = spark.newSession()
     reloaded = PipelineModel.load(path)
-    before = tagger.tag(model, tagger.token_features(_words(spark, data_dir), _pages(spark, data_dir)))
-    after = tagger.tag(reloaded, tagger.token_features(_words(fresh, data_dir), _pages(fresh, data_dir)))
+    before = tagger.tag(model, tagger.token_features(_raw_words(spark, data_dir), _pages(spark, data_dir),
+                                                     dedupe=True))
+    after = tagger.tag(reloaded, tagger.token_features(_raw_words(fresh, data_dir), _pages(fresh, data_dir),
+                                                       dedupe=True))
     return (before.select("idx", "pos", F.col("prediction").alias("before"))
             .join(after.select("idx", "pos", F.col("prediction").alias("after")), ["idx", "pos"], "full"))
 
@@ -191,7 +197,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str, fraction: float = T
     words = _words(spark, data_dir)
     pages = _pages(spark, data_dir)
     split = _split(words, fraction, seed)
-    chosen = words.join(split.select("idx"), "idx", "left_semi")
+    chosen = layout.per_receipt_join(words, split.select("idx"), "left_semi")
     examples = layout.assemble_examples(chosen, pages).join(split, "idx", "inner")
     problems = layout.problem_counts(layout.validate_examples(chosen, pages)).first()
     unsized = split.join(pages.filter(F.col("width").isNotNull() & F.col("height").isNotNull()),
