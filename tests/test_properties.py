@@ -193,3 +193,15 @@ def test_predictions_tell_no_text_from_none_found(spark, data_root):
     all_keys = {r["idx"] for r in out.collect()}
     assert no_text == all_keys - with_tokens
     assert out.filter((F.col("status") != "found") & (F.size("words") > 0)).count() == 0
+
+
+def test_training_set_is_aligned_and_exactly_split(spark, sf01):
+    out = tagging.prepare_training_set(spark, sf01)
+    having = layout.receipts_having_total(tables.read_labeled_words(spark, sf01))
+    assert out.count() == having.count()
+    assert out.filter("holdout").count() == math.floor(0.2 * having.count())
+    assert out.filter((F.size("words") != F.size("labels")) | (F.size("words") != F.size("boxes"))).count() == 0
+    assert out.filter(~F.array_contains("labels", 1)).count() == 0
+    sizes = layout.distinct_words(tables.read_labeled_words(spark, sf01)).groupBy("idx").count()
+    joined = out.join(sizes, "idx").filter(F.size("words") != F.col("count"))
+    assert joined.count() == 0

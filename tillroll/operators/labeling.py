@@ -98,22 +98,22 @@ def label_distribution(words: DataFrame) -> DataFrame:
     return words.groupBy("label").agg(F.count(F.lit(1)).alias("tokens"))
 
 
-def receipts_with_total(words: DataFrame) -> DataFrame:
+def receipts_with_total(words: DataFrame, dedupe: bool = False) -> DataFrame:
     """All words of the receipts having at least one TOTAL word.
 
     The receipt list is a partial aggregate (one row per receipt), joined back
     by position bucket so a very long receipt spreads over many tasks.
     """
     having = words.filter(F.col("label") == TOTAL).select("idx").distinct()
-    return per_receipt_join(words, having, "left_semi")
+    return per_receipt_join(words, having, "left_semi", dedupe=dedupe)
 
 
-def relabel(words: DataFrame, truth: DataFrame) -> DataFrame:
+def relabel(words: DataFrame, truth: DataFrame, dedupe: bool = False) -> DataFrame:
     """Recompute each word's label from its receipt's truth (``idx, true_total``).
 
     A receipt without a truth row gets NULL ``true_total`` and so OTHER.
     """
-    joined = per_receipt_join(words, truth, "left")
+    joined = per_receipt_join(words, truth, "left", dedupe=dedupe)
     return joined.withColumn("expected", weak_label(ascii_digits("text"), "true_total"))
 
 

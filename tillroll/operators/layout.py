@@ -43,16 +43,21 @@ def join_by_bucket(keyed: DataFrame, lookup: DataFrame, how: str = "left", key:
 
 
 def per_receipt_join(words: DataFrame, lookup: DataFrame, how: str = "left", key: str = "idx",
-                     order: str = "pos", bucket_size: int = LOOKUP_BUCKET) -> DataFrame:
+                     order: str = "pos", bucket_size: int = LOOKUP_BUCKET, dedupe: bool = False) -> DataFrame:
     """Join word rows to a table with one row per receipt, without a hot-receipt task.
 
     A plain join on ``key`` sends all words of a receipt to one task. Here the
     words are keyed by ``(key, order // bucket_size)`` (see ``join_by_bucket``),
     so a receipt with millions of words spreads over many tasks. ``how`` is
-    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``dedupe``,
+    identical word rows count once; the de-duplication reuses the join's
+    partitioning instead of shuffling the words again.
     """
     keyed = receipt_buckets(words, order, bucket_size)
-    return join_by_bucket(keyed, lookup, how, key).drop("_lb")
+    joined = join_by_bucket(keyed, lookup, how, key)
+    if dedupe:
+        joined = joined.distinct()
+    return joined.drop("_lb")
 
 
 def distinct_words(words: DataFrame) -> DataFrame:
@@ -77,19 +82,21 @@ def bounding_boxes(words: DataFrame) -> DataFrame:
         "idx", "pos", "r.x0", "r.y0", "r.x1", "r.y1")
 
 
-def with_grid_box(words: DataFrame, pages: DataFrame, clamp: bool = True) -> DataFrame:
+def with_grid_box(words: DataFrame, pages: DataFrame, clamp: bool = True, dedupe: bool = False,
+                  how: str = "left") -> DataFrame:
     """Add ``grid``, the word's rectangle on the 0..1000 grid of its page.
 
     The page lookup is a ``per_receipt_join``, so a very long receipt does not
-    land in one task.
+    land in one task; ``dedupe`` drops identical word rows in the same shuffle.
+    ``how="inner"`` keeps only the receipts listed in ``pages``.
     """
-    joined = per_receipt_join(words, pages, "left")
+    joined = per_receipt_join(words, pages, how, dedupe=dedupe)
     return joined.withColumn("grid", scale_rectangle(rectangle("box"), "width", "height", clamp))
 
 
-def scale_boxes(words: DataFrame, pages: DataFrame, clamp: bool = True) -> DataFrame:
+def scale_boxes(words: DataFrame, pages: DataFrame, clamp: bool = True, dedupe: bool = False) -> DataFrame:
     """``idx, pos, x0, y0, x1, y1`` scaled to the page grid (NULL if the size is unknown)."""
-    return with_grid_box(words, pages, clamp).select("idx", "pos", "grid.x0", "grid.y0", "grid.x1", "grid.y1")
+    return with_grid_box(words, pages, clamp, dedupe).select("idx", "pos", "grid.x0", "grid.y0", "grid.x1", "grid.y1")
 
 
 def encode_labels(words: DataFrame) -> DataFrame:
@@ -97,13 +104,13 @@ def encode_labels(words: DataFrame) -> DataFrame:
     return words.select("idx", "pos", "label", encode_label("label").alias("label_id"))
 
 
-def assemble_examples(words: DataFrame, pages: DataFrame) -> DataFrame:
+def assemble_examples(words: DataFrame, pages: DataFrame, dedupe: bool = False, how: str = "left") -> DataFrame:
     """One example per receipt: aligned ``words``, clamped grid ``boxes`` and ``labels``.
 
     The per-receipt list is a ``collect_list`` (combined map-side) sorted by
     ``pos``; the order never depends on the shuffle.
     """
-    rows = with_grid_box(words, pages, clamp=True).select(
+    rows = with_grid_box(words, pages, clamp=True, dedupe=dedupe, how=how).select(
         "idx", F.struct("pos", "text", "grid", encode_label("label").alias("label_id")).alias("t"))
     grouped = rows.groupBy("idx").agg(F.array_sort(F.collect_list("t")).alias("ts"))
     return grouped.select(
@@ -114,9 +121,9 @@ def assemble_examples(words: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def validate_examples(words: DataFrame, pages: DataFrame) -> DataFrame:
+def validate_examples(words: DataFrame, pages: DataFrame, dedupe: bool = False, how: str = "left") -> DataFrame:
     """Receipts with an unknown label id or an unclamped box value outside 0..1000 or unknown."""
-    grid = with_grid_box(words, pages, clamp=False)
+    grid = with_grid_box(words, pages, clamp=False, dedupe=dedupe, how=how)
     values = [F.col(f"grid.{c}") for c in ("x0", "y0", "x1", "y1")]
     bad_box = F.lit(False)
     for v in values:

@@ -70,7 +70,7 @@ def token_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_rows(spark: SparkSession, data_dir: str, fraction: float, seed: int) -> DataFrame:
-    split = _split(_words(spark, data_dir), fraction, seed)
+    split = _split(_raw_words(spark, data_dir), fraction, seed)
     lookup = split.join(_pages(spark, data_dir), "idx", "left")
     features = tagger.token_features(_raw_words(spark, data_dir), lookup, how="inner", dedupe=True)
     return tagger.with_targets(features)
@@ -112,7 +112,7 @@ def evaluate_total_tagger(spark: SparkSession, data_dir: str, model_path: str |
     """Held-out token-level precision, recall and F1 for TOTAL, and the receipts held out."""
     model = load_or_train(spark, data_dir, model_path)
     metrics = tagger.tagger_metrics(_heldout_predictions(spark, data_dir, model, fraction, seed))
-    held = _split(_words(spark, data_dir), fraction, seed).agg(
+    held = _split(_raw_words(spark, data_dir), fraction, seed).agg(
         F.count_if("holdout").alias("receipts"))
     return metrics.crossJoin(held).select("tp", "fp", "fn", "precision", "recall", "f1", "receipts")
 
@@ -194,12 +194,12 @@ def prepare_training_set(spark: SparkSession, data_dir: str, fraction: float = T
     Label ids and box ranges are validated and receipts lacking a page size are
     counted; both reports are logged.
     """
-    words = _words(spark, data_dir)
+    words = _raw_words(spark, data_dir)
     pages = _pages(spark, data_dir)
     split = _split(words, fraction, seed)
-    chosen = layout.per_receipt_join(words, split.select("idx"), "left_semi")
-    examples = layout.assemble_examples(chosen, pages).join(split, "idx", "inner")
-    problems = layout.problem_counts(layout.validate_examples(chosen, pages)).first()
+    lookup = split.join(pages, "idx", "left")
+    examples = layout.assemble_examples(words, lookup, dedupe=True, how="inner").join(split, "idx", "inner")
+    problems = layout.problem_counts(layout.validate_examples(words, lookup, dedupe=True, how="inner")).first()
     unsized = split.join(pages.filter(F.col("width").isNotNull() & F.col("height").isNotNull()),
                          "idx", "left_anti").count()
     log.info("examples: %d receipts with bad labels, %d with off-grid boxes, %d without a page size",

@@ -24,13 +24,17 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.distinct_words(tables.read_labeled_words(spark, data_dir))
 
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_labeled_words(spark, data_dir)
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.train_pages(tables.read_receipt_images(spark, data_dir).select("idx", "split", "content"))
 
 
 def receipts_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """All words of the receipts having at least one TOTAL word."""
-    return labeling.receipts_with_total(_words(spark, data_dir))
+    return labeling.receipts_with_total(_raw(spark, data_dir), dedupe=True)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def bounding_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_boxes(spark: SparkSession, data_dir: str, clamp: bool = True) -> DataFrame:
     """Each word's rectangle on the 0..1000 grid of its train page."""
-    return layout.scale_boxes(_words(spark, data_dir), _pages(spark, data_dir), clamp)
+    return layout.scale_boxes(_raw(spark, data_dir), _pages(spark, data_dir), clamp, dedupe=True)
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +69,12 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training example per receipt with aligned words, grid boxes and label ids."""
-    return layout.assemble_examples(_words(spark, data_dir), _pages(spark, data_dir))
+    return layout.assemble_examples(_raw(spark, data_dir), _pages(spark, data_dir), dedupe=True)
 
 
 def validate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts whose example has an unknown label id or an off-grid or unknown box."""
-    problems = layout.validate_examples(_words(spark, data_dir), _pages(spark, data_dir))
+    problems = layout.validate_examples(_raw(spark, data_dir), _pages(spark, data_dir), dedupe=True)
     counts = layout.problem_counts(problems).first()
     log.info("receipts with bad labels: %s, with bad boxes: %s",
              counts["receipts_bad_labels"], counts["receipts_bad_boxes"])
@@ -79,14 +83,14 @@ def validate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_receipts(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Seeded exact-size hold-out of the receipts having a TOTAL word."""
-    return layout.split_receipts(_words(spark, data_dir), test_fraction, seed)
+    return layout.split_receipts(_raw(spark, data_dir), test_fraction, seed)
 
 
 def weak_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored labels that disagree with the labelling rule applied to the train annotation."""
     images = tables.read_receipt_images(spark, data_dir, "train").select("idx", "ground_truth")
     truth = images.select("idx", true_total("ground_truth").alias("true_total"))
-    relabelled = labeling.relabel(_words(spark, data_dir), truth)
+    relabelled = labeling.relabel(_raw(spark, data_dir), truth, dedupe=True)
     return (relabelled.filter(~F.col("label").eqNullSafe(F.col("expected")))
             .select("idx", "pos", "text", "label", "expected", "true_total"))
 
