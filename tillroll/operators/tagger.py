@@ -22,7 +22,7 @@ from tillroll.operators.layout import join_by_bucket, neighbour_texts, receipt_b
 
 FEATURE_COLUMNS = ["idx", "pos", "text", "prev_text", "next_text", "shape", "digits", "x0", "y0", "x1", "y1"]
 CLASS_WEIGHTS = {"OTHER": 1.0, "TOTAL": 15.0}
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 
 # Model inputs derived from the feature columns; part of the saved featuriser.
 _DERIVE = (
@@ -65,7 +65,7 @@ def with_targets(features: DataFrame, weights: dict[str, float] = CLASS_WEIGHTS)
     return features.withColumn("label_id", encode_label("label")).withColumn("weight", weight)
 
 
-def tagger_pipeline(max_iter: int = 30, reg_param: float = 0.0) -> Pipeline:
+def tagger_pipeline(max_iter: int = 15, reg_param: float = 0.0) -> Pipeline:
     """Featuriser and class-weighted logistic regression as one pipeline."""
     return Pipeline(stages=[
         SQLTransformer(statement=_DERIVE),
@@ -78,7 +78,7 @@ def tagger_pipeline(max_iter: int = 30, reg_param: float = 0.0) -> Pipeline:
     ])
 
 
-def fit_tagger(train: DataFrame, max_iter: int = 30, reg_param: float = 0.0) -> PipelineModel:
+def fit_tagger(train: DataFrame, max_iter: int = 15, reg_param: float = 0.0) -> PipelineModel:
     """Fit on feature rows with ``label_id`` and ``weight``; rows without a label id are skipped."""
     rows = train.filter(F.col("label_id").isNotNull()).persist()
     try:

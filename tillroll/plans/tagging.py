@@ -77,7 +77,7 @@ def _training_rows(spark: SparkSession, data_dir: str, fraction: float, seed: in
 
 
 def train(spark: SparkSession, data_dir: str, fraction: float = TEST_FRACTION, seed: int = SEED,
-          max_iter: int = 30) -> tuple[PipelineModel, str]:
+          max_iter: int = 15) -> tuple[PipelineModel, str]:
     """Fit the tagger on the training receipts and save it; returns the model and its folder."""
     rows = _training_rows(spark, data_dir, fraction, seed)
     model = tagger.fit_tagger(rows.filter(~F.col("holdout")), max_iter=max_iter)
@@ -95,7 +95,7 @@ def load_or_train(spark: SparkSession, data_dir: str, model_path: str | None = N
 
 
 def train_total_tagger(spark: SparkSession, data_dir: str, fraction: float = TEST_FRACTION,
-                       seed: int = SEED, max_iter: int = 30) -> DataFrame:
+                       seed: int = SEED, max_iter: int = 15) -> DataFrame:
     """Train and save the tagger; one row per optimiser pass with its weighted mean loss."""
     model, _ = train(spark, data_dir, fraction, seed, max_iter)
     return spark.createDataFrame(tagger.loss_history(model), "pass int, loss double")
