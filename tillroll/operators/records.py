@@ -49,8 +49,16 @@ def latest_per_receipt(df: DataFrame, columns: list[str], order: str = ORDER) ->
     return best.select("idx", "split", *[F.col("_best")[c].alias(c) for c in columns])
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """The current record of every receipt: ``idx, split, ground_truth, ocr, written_at``."""
+def latest_records(records: DataFrame, boxes: bool = True) -> DataFrame:
+    """The current record of every receipt: ``idx, split, ground_truth, ocr, written_at``.
+
+    With ``boxes=False`` the segments keep only ``text`` and ``conf``: the scan
+    skips the boxes and the settling shuffle carries far fewer bytes.
+    """
+    if not boxes:
+        records = records.select(
+            "idx", "split", "ground_truth", "written_at",
+            F.arrays_zip(F.col("ocr.text").alias("text"), F.col("ocr.conf").alias("conf")).alias("ocr"))
     ordered = records.withColumn(ORDER, record_order())
     return latest_per_receipt(ordered, ["ground_truth", "ocr", "written_at"])
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll import schemas
 from tillroll.functions.text import (
     LOW_CONFIDENCE,
     ascii_digits,
@@ -24,15 +25,19 @@ def explode_tokens(records: DataFrame, keep: list[str] | None = None) -> DataFra
     """One row per segment: ``idx, split, pos, text, conf, box`` plus ``keep`` columns.
 
     An empty segment list gives no rows; NULL fields are kept.
+    Records whose segments carry no ``box`` (see ``latest_records``) give a
+    NULL ``box``.
     """
     keep = keep or []
+    has_box = "box" in records.schema["ocr"].dataType.elementType.fieldNames()
     exploded = records.select("idx", "split", *keep, F.posexplode("ocr").alias("pos", "_seg"))
+    box = F.col("_seg.box") if has_box else F.lit(None).cast(schemas.BOX)
     return exploded.select(
         "idx", "split", *keep,
         F.col("pos").cast("int").alias("pos"),
         F.col("_seg.text").alias("text"),
         F.col("_seg.conf").alias("conf"),
-        F.col("_seg.box").alias("box"),
+        box.alias("box"),
     )
 
 

@@ -22,8 +22,8 @@ from tillroll.sources.workspace import job_folder
 log = logging.getLogger(__name__)
 
 
-def _current(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
-    return records.latest_records(tables.read_ocr_records(spark, data_dir, split))
+def _current(spark: SparkSession, data_dir: str, split: str | None = None, boxes: bool = True) -> DataFrame:
+    return records.latest_records(tables.read_ocr_records(spark, data_dir, split), boxes)
 
 
 def _figures(spark: SparkSession, data_dir: str, split: str | None, with_confs: bool = False,
@@ -68,19 +68,19 @@ def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_low_confidence(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Clean tokens with ``low_conf``."""
-    clean = tokens.clean_tokens(tokens.explode_tokens(_current(spark, data_dir)))
+    clean = tokens.clean_tokens(tokens.explode_tokens(_current(spark, data_dir, boxes=False)))
     return tokens.flag_low_confidence(clean, threshold).select("idx", "split", "pos", "conf", "low_conf")
 
 
 def detect_price_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean tokens with ``is_price_like`` and ``price_num``."""
-    clean = tokens.clean_tokens(tokens.explode_tokens(_current(spark, data_dir)))
+    clean = tokens.clean_tokens(tokens.explode_tokens(_current(spark, data_dir, boxes=False)))
     return tokens.detect_prices(clean).select("idx", "split", "pos", "text", "is_price_like", "price_num")
 
 
 def token_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean tokens with ``ocr_digits``."""
-    clean = tokens.clean_tokens(tokens.explode_tokens(_current(spark, data_dir)))
+    clean = tokens.clean_tokens(tokens.explode_tokens(_current(spark, data_dir, boxes=False)))
     return tokens.token_digits(clean).select("idx", "split", "pos", "text", "ocr_digits")
 
 
@@ -90,7 +90,7 @@ def receipt_token_listing(spark: SparkSession, data_dir: str, keys: list[tuple[s
 
     Without ``keys``, the receipts whose total OCR missed in ``split`` are listed.
     """
-    current = _current(spark, data_dir)
+    current = _current(spark, data_dir, boxes=False)
     if keys is None:
         chosen = labeling.coverage_misses(labeling.total_coverage(current.filter(F.col("split") == split)))
     else:
@@ -104,18 +104,18 @@ def receipt_token_listing(spark: SparkSession, data_dir: str, keys: list[tuple[s
 
 def label_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every split's clean tokens labelled TOTAL or OTHER against the receipt's total."""
-    return labeling.label_tokens(_current(spark, data_dir)).select(
+    return labeling.label_tokens(_current(spark, data_dir, boxes=False)).select(
         "idx", "split", "pos", "text", "ocr_digits", "true_total", "label")
 
 
 def receipt_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current record: the distinct digit strings OCR read and all of them joined."""
-    return labeling.receipt_numbers(_current(spark, data_dir))
+    return labeling.receipt_numbers(_current(spark, data_dir, boxes=False))
 
 
 def total_coverage(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Per receipt with a truth: whether OCR read the total whole or inside a token."""
-    return labeling.total_coverage(_current(spark, data_dir, split))
+    return labeling.total_coverage(_current(spark, data_dir, split, boxes=False))
 
 
 def total_capture_report(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
@@ -145,7 +145,7 @@ def total_label_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_misses(spark: SparkSession, data_dir: str, split: str = "train",
                     level: str = "substring") -> DataFrame:
     """Receipts whose total OCR did not capture at the level, NULL flags included."""
-    return labeling.coverage_misses(labeling.total_coverage(_current(spark, data_dir, split)), level)
+    return labeling.coverage_misses(labeling.total_coverage(_current(spark, data_dir, split, boxes=False)), level)
 
 
 # ---- profiles ------------------------------------------------------------------------
