@@ -205,3 +205,17 @@ def test_training_set_is_aligned_and_exactly_split(spark, sf01):
     sizes = layout.distinct_words(tables.read_labeled_words(spark, sf01)).groupBy("idx").count()
     joined = out.join(sizes, "idx").filter(F.size("words") != F.col("count"))
     assert joined.count() == 0
+
+
+def test_bucketed_lookup_equals_a_plain_join_on_a_hot_receipt(spark):
+    # One made-up receipt with 5,000 words next to small ones; tiny buckets split it many ways.
+    rows = [(7, p, f"w{p}") for p in range(0, 10000, 2)] + [(i, p, "x") for i in range(20) for p in range(5)]
+    words = spark.createDataFrame(rows + rows[:50], "idx long, pos int, text string")
+    lookup = spark.createDataFrame([(7, 600), (3, 800), (99, 1)], "idx long, width int")
+    for how in ("left", "inner", "left_semi"):
+        got = layout.per_receipt_join(words, lookup, how, bucket_size=64)
+        want = words.join(lookup, "idx", how)
+        assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+    deduped = layout.per_receipt_join(words, lookup, "left", bucket_size=64, dedupe=True)
+    assert rows_of_spark(deduped) == rows_of_spark(words.distinct().join(lookup, "idx", "left").select(
+        *deduped.columns))
