@@ -79,9 +79,10 @@ def capture_summary(figures: DataFrame, by: list[str] | None = None) -> DataFram
         F.count_if(F.coalesce("total_exact", F.lit(False))).alias("exact"),
         F.count_if(F.coalesce("total_substr", F.lit(False))).alias("substring"),
     )
+    note = {"comment": CEILING_NOTE}
     return agg.select(*by, "checked", "exact", "substring",
-                      _pct("exact", "checked").alias("pct_exact"),
-                      _pct("substring", "checked").alias("pct_substring"))
+                      _pct("exact", "checked").alias("pct_exact", metadata=note),
+                      _pct("substring", "checked").alias("pct_substring", metadata=note))
 
 
 def coverage_misses(coverage: DataFrame, level: str = "substring") -> DataFrame:
