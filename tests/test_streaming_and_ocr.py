@@ -137,3 +137,17 @@ def test_ocr_stream_never_rereads_a_finished_receipt(spark, small_tables):
     keys = [(r["split"], r["idx"]) for r in out.collect()]
     assert len(keys) == len(set(keys)) == 11
     assert ("train", 0) not in keys and ("test", 0) in keys
+
+
+def test_ocr_stream_ignores_an_uncommitted_attempt(spark, small_tables):
+    home = job_folder(spark, "test_ocr_stream_retry")
+    # Leftover of a failed attempt at batch 0: data files but no _SUCCESS marker.
+    spark.createDataFrame([(99, "train")], "idx long, split string").write.parquet(
+        f"{home}/sink/batch=000000000000-failed/outcome=ok")
+    from tillroll.sources.workspace import path_exists
+    assert not path_exists(spark, f"{home}/sink/batch=000000000000-failed/_SUCCESS")
+    images = stream_ocr.read_image_stream(spark, f"{small_tables}/receipt_images.parquet")
+    finished = tables.read_ocr_records(spark, small_tables)
+    stream_ocr.start_ocr_stream(images, finished, size_reader, f"{home}/sink", f"{home}/ckpt").awaitTermination()
+    keys = [(r["split"], r["idx"]) for r in stream_ocr.read_sink(spark, f"{home}/sink").collect()]
+    assert len(keys) == len(set(keys)) == 11 and ("train", 99) not in keys

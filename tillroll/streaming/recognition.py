@@ -2,10 +2,11 @@
 
 Each micro-batch drops receipts that already have a record (in the record
 table or in an earlier committed batch), runs the recogniser on the rest, and
-writes one Parquet dataset per batch id, split by outcome: ``ok`` rows are
-records, ``failed`` rows (missing or undecodable images) the quarantine. A
-batch that is replayed after a restart finds its committed folder and writes
-nothing, so no receipt gets a second record.
+writes one Parquet dataset per batch attempt, split by outcome: ``ok`` rows
+are records, ``failed`` rows (missing or undecodable images) the quarantine.
+Only attempts whose Spark job committed count. A batch that is replayed after
+a restart finds its committed attempt and writes nothing, so no receipt gets a
+second record; a replay after a failed attempt writes a fresh folder.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll import schemas
 from tillroll.operators import ocr
 from tillroll.operators.ocr import RecogniserFactory
-from tillroll.sources.workspace import list_folders, path_exists
+from tillroll.sources.workspace import list_folders, path_exists, run_id
 
 RECORD_OUTPUT = ["idx", "split", "ground_truth", "ocr", "written_at"]
 
@@ -45,7 +46,7 @@ def read_sink(spark: SparkSession, sink: str, outcome: str = "ok") -> DataFrame
     if not batches:
         return None
     df = spark.read.schema(ocr.OUTPUT_SCHEMA).option("basePath", sink).parquet(*batches)
-    return df.filter(F.col("outcome") == outcome).drop("outcome")
+    return df.filter(F.col("outcome") == outcome).drop("outcome", "batch")
 
 
 def start_ocr_stream(images: DataFrame, finished: DataFrame, factory: RecogniserFactory, sink: str,
@@ -54,9 +55,11 @@ def start_ocr_stream(images: DataFrame, finished: DataFrame, factory: Recogniser
     spark = images.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{sink}/batch={batch_id:012d}"
-        if path_exists(spark, f"{folder}/_SUCCESS"):
+        prefix = f"batch={batch_id:012d}-"
+        if any(f.rsplit("/", 1)[-1].startswith(prefix) for f in committed_batches(spark, sink)):
             return
+        # Each attempt writes its own folder, so a replay after a failed attempt never collides.
+        folder = f"{sink}/{prefix}{run_id()}"
         done = finished.select("split", "idx")
         earlier = read_sink(spark, sink)
         if earlier is not None:
