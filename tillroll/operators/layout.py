@@ -143,11 +143,6 @@ def problem_counts(problems: DataFrame) -> DataFrame:
     )
 
 
-def keep_receipts(words: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Words of the receipts listed in ``receipts`` (``idx`` plus any extra columns to attach)."""
-    return per_receipt_join(words, receipts, "inner")
-
-
 def receipts_having_total(words: DataFrame) -> DataFrame:
     """Distinct ``idx`` with at least one TOTAL word."""
     return words.filter(F.col("label") == TOTAL).select("idx").distinct()

@@ -27,10 +27,6 @@ SEED = 42
 TEST_FRACTION = 0.2
 
 
-def _words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layout.distinct_words(tables.read_labeled_words(spark, data_dir))
-
-
 def _raw_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_labeled_words(spark, data_dir)
 
