@@ -62,11 +62,13 @@ def token_digits(tokens: DataFrame) -> DataFrame:
     return tokens.withColumn("ocr_digits", ascii_digits("text"))
 
 
-def receipt_listing(tokens: DataFrame, keys: DataFrame, limit: int = 60) -> DataFrame:
+def receipt_listing(current: DataFrame, keys: DataFrame, limit: int = 60) -> DataFrame:
     """Clean tokens of chosen receipts in ``(split, idx, pos)`` order, first ``limit`` rows.
 
-    ``keys`` holds ``split, idx``; a semi join keeps their tokens, and the top-k
-    sort keeps only ``limit`` rows per partition before the final merge.
+    ``keys`` holds ``split, idx``. The chosen receipts are picked from the
+    current records (already partitioned by receipt) before anything is
+    exploded, and the top-k sort keeps only ``limit`` rows per partition.
     """
-    chosen = tokens.join(keys.select("split", "idx").distinct(), ["split", "idx"], "left_semi")
-    return chosen.orderBy("split", "idx", "pos").limit(limit).select("idx", "split", "pos", "text", "conf")
+    chosen = current.join(keys.select("split", "idx").distinct(), ["split", "idx"], "left_semi")
+    tokens = clean_tokens(explode_tokens(chosen))
+    return tokens.orderBy("split", "idx", "pos").limit(limit).select("idx", "split", "pos", "text", "conf")

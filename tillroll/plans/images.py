@@ -34,11 +34,13 @@ def pending_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts without an OCR record, with whether their image bytes exist."""
     images = tables.read_receipt_images(spark, data_dir)
     records = tables.read_ocr_records(spark, data_dir)
-    pending = ocr.pending_documents(images, records)
+    # Reduce the image bytes to a flag before the anti join shuffles the rows.
+    flagged = images.select("idx", "split", F.col("content").isNotNull().alias("has_content"))
+    pending = ocr.pending_documents(flagged, records)
     progress = ocr.progress_by_split(images, records).collect()
     for r in progress:
         log.info("split %s: %s pending, %s finished", r["split"], r["pending"], r["done"])
-    return pending.select("idx", "split", F.col("content").isNotNull().alias("has_content"))
+    return pending.select("idx", "split", "has_content")
 
 
 def ocr_progress_by_split(spark: SparkSession, data_dir: str) -> DataFrame:

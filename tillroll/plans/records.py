@@ -96,8 +96,7 @@ def receipt_token_listing(spark: SparkSession, data_dir: str, keys: list[tuple[s
     else:
         schema = T.StructType([T.StructField("split", T.StringType()), T.StructField("idx", T.LongType())])
         chosen = spark.createDataFrame([(s, int(i)) for s, i in keys], schema)
-    clean = tokens.clean_tokens(tokens.explode_tokens(current))
-    return tokens.receipt_listing(clean, chosen, limit)
+    return tokens.receipt_listing(current, chosen, limit)
 
 
 # ---- labels and the OCR ceiling -------------------------------------------------------
