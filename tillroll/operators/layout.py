@@ -28,21 +28,23 @@ def receipt_buckets(words: DataFrame, order: str = "pos", bucket_size: int = LOO
     return words.withColumn(name, F.floor(F.col(order) / F.lit(bucket_size)).cast("long"))
 
 
-def join_by_bucket(keyed: DataFrame, lookup: DataFrame, how: str = "left", key: str = "idx",
+def join_by_bucket(keyed: DataFrame, lookup: DataFrame, how: str = "left", key: str | list[str] = "idx",
                    bucket: str = "_lb") -> DataFrame:
     """Join bucketed word rows to a one-row-per-receipt table on ``(key, bucket)``.
 
     The lookup rows are copied once per bucket that the receipt actually has (a
     small, partially aggregated key list), so the join is keyed by both columns
     and the output stays hash-partitioned by them for later windows and
-    aggregates on the same keys. The bucket column is kept.
+    aggregates on the same keys. ``key`` may name several columns. The bucket
+    column is kept.
     """
-    buckets = keyed.select(key, bucket).distinct()
-    copies = buckets.join(lookup, key, "inner")
-    return keyed.join(copies, [key, bucket], how)
+    keys = [key] if isinstance(key, str) else list(key)
+    buckets = keyed.select(*keys, bucket).distinct()
+    copies = buckets.join(lookup, keys, "inner")
+    return keyed.join(copies, [*keys, bucket], how)
 
 
-def per_receipt_join(words: DataFrame, lookup: DataFrame, how: str = "left", key: str = "idx",
+def per_receipt_join(words: DataFrame, lookup: DataFrame, how: str = "left", key: str | list[str] = "idx",
                      order: str = "pos", bucket_size: int = LOOKUP_BUCKET, dedupe: bool = False) -> DataFrame:
     """Join word rows to a table with one row per receipt, without a hot-receipt task.
 

@@ -29,18 +29,22 @@ KEY = ["split", "idx"]
 ORDER = "_order"
 
 
-def record_order() -> Column:
+def record_order(full: bool = False) -> Column:
     """Ordering of a receipt's records: time, then segment count, then content hash.
 
     The hash covers the annotation and the segment texts and confidences, read
-    as ``ocr.text`` and ``ocr.conf`` so the Parquet scan can skip the boxes;
-    records differing only in boxes remain tied and either may be chosen.
+    as ``ocr.text`` and ``ocr.conf`` so the Parquet scan can skip the boxes.
+    With ``full`` (for jobs that read the boxes anyway) a hash of the whole
+    record breaks the remaining ties, so exactly one record wins.
     """
-    return F.struct(
+    parts = [
         F.col("written_at").alias("t"),
         F.size(F.col("ocr.text")).alias("n"),
         F.xxhash64("ground_truth", F.col("ocr.text"), F.col("ocr.conf")).alias("h"),
-    )
+    ]
+    if full:
+        parts.append(F.xxhash64("ground_truth", "ocr").alias("f"))
+    return F.struct(*parts)
 
 
 def latest_per_receipt(df: DataFrame, columns: list[str], order: str = ORDER) -> DataFrame:
@@ -59,13 +63,13 @@ def latest_records(records: DataFrame, boxes: bool = True) -> DataFrame:
         records = records.select(
             "idx", "split", "ground_truth", "written_at",
             F.arrays_zip(F.col("ocr.text").alias("text"), F.col("ocr.conf").alias("conf")).alias("ocr"))
-    ordered = records.withColumn(ORDER, record_order())
+    ordered = records.withColumn(ORDER, record_order(full=boxes))
     return latest_per_receipt(ordered, ["ground_truth", "ocr", "written_at"])
 
 
 def current_records(records: DataFrame) -> DataFrame:
     """The current record of every receipt and ``copies``, the rows found for its key."""
-    ordered = records.withColumn(ORDER, record_order())
+    ordered = records.withColumn(ORDER, record_order(full=True))
     best = ordered.groupBy(*KEY).agg(
         F.max_by(F.struct("ground_truth", "ocr", "written_at"), F.col(ORDER)).alias("_best"),
         F.count(F.lit(1)).alias("copies"),
@@ -89,7 +93,7 @@ def upsert_current_records(current: DataFrame | None, incoming: DataFrame) -> Da
     fresh = current_records(incoming)
     if current is None:
         return fresh
-    both = current.unionByName(fresh).withColumn(ORDER, record_order())
+    both = current.unionByName(fresh).withColumn(ORDER, record_order(full=True))
     merged = both.groupBy(*KEY).agg(
         F.max_by(F.struct("ground_truth", "ocr", "written_at"), F.col(ORDER)).alias("_best"),
         F.max("copies").alias("copies"),

@@ -22,6 +22,7 @@ from tillroll.functions.annotation import true_total
 from tillroll.functions.labels import weak_label
 from tillroll.functions.text import ascii_digits
 from tillroll.operators import labeling, records, tokens
+from tillroll.operators.layout import per_receipt_join
 
 VERSION = "version"
 
@@ -40,7 +41,7 @@ def read_record_stream(spark: SparkSession, source: str, split: str | None = Non
 
 def versioned_words(recs: DataFrame) -> DataFrame:
     """Labelled clean tokens of each record, tagged with the record's version."""
-    base = recs.select("idx", "split", records.record_order().alias(VERSION),
+    base = recs.select("idx", "split", records.record_order(full=True).alias(VERSION),
                        true_total("ground_truth").alias("true_total"), "ocr")
     clean = tokens.clean_tokens(tokens.explode_tokens(base, keep=[VERSION, "true_total"]))
     return clean.select("idx", "split", "pos", "text", "conf", "box",
@@ -79,11 +80,13 @@ def current_words(spark: SparkSession, sink: str) -> DataFrame:
     """The labelled-words table resolved from the sink: rows of each receipt's latest record.
 
     The latest version per receipt is a partial aggregate (one small row per
-    receipt); identical repeated records give identical rows, kept once.
+    receipt), joined back by position bucket so a very long receipt spreads
+    over many tasks; identical repeated records give identical rows, kept once.
     """
     words = spark.read.parquet(sink)
-    latest = words.join(_latest_versions(words), ["split", "idx", VERSION], "left_semi")
-    return latest.drop(VERSION).distinct().select(*schemas.LABELED_COLUMNS)
+    latest = per_receipt_join(words, _latest_versions(words), "left_semi",
+                              key=["split", "idx", VERSION], dedupe=True)
+    return latest.select(*schemas.LABELED_COLUMNS)
 
 
 def current_capture(spark: SparkSession, sink: str) -> DataFrame:
