@@ -219,3 +219,18 @@ def test_bucketed_lookup_equals_a_plain_join_on_a_hot_receipt(spark):
     deduped = layout.per_receipt_join(words, lookup, "left", bucket_size=64, dedupe=True)
     assert rows_of_spark(deduped) == rows_of_spark(words.distinct().join(lookup, "idx", "left").select(
         *deduped.columns))
+
+
+def test_total_label_exactly_when_total_read_whole(spark, sf01):
+    labelled = records.label_tokens(spark, sf01).filter((F.col("split") == "train") & (F.col("label") == "TOTAL"))
+    with_label = {r["idx"] for r in labelled.select("idx").distinct().collect()}
+    exact = {r["idx"] for r in records.total_coverage(spark, sf01).filter("total_exact").collect()}
+    assert with_label == exact
+
+
+def test_clamped_boxes_stay_on_the_grid(spark, data_root):
+    boxes = words.scale_boxes(spark, f"{data_root}/odd")
+    off = boxes.filter(" OR ".join(f"{c} < 0 OR {c} > 1000" for c in ("x0", "y0", "x1", "y1")))
+    assert off.count() == 0
+    raw = words.scale_boxes(spark, f"{data_root}/odd", clamp=False)
+    assert raw.filter("x1 > 1000").count() > 0  # the unclamped grid does leave the page
