@@ -59,6 +59,9 @@ def test_label_stream_converges_after_restart(spark, data_root):
     got = labels.current_words(spark, f"{home}/sink")
     want = storage.label_receipt_words(spark, data_dir, "train", job_folder(spark, "test_label_batch"))
     assert rows_of_spark(got) == rows_of_spark(want)
+    labels.compact_words(spark, f"{home}/sink", f"{home}/table")
+    from tillroll.sources import versioned
+    assert rows_of_spark(versioned.read_current(spark, f"{home}/table")) == rows_of_spark(want)
 
 
 def test_capture_stream_converges(spark, data_root):

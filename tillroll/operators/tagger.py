@@ -79,12 +79,14 @@ def tagger_pipeline(max_iter: int = 15, reg_param: float = 0.0) -> Pipeline:
 
 
 def fit_tagger(train: DataFrame, max_iter: int = 15, reg_param: float = 0.0) -> PipelineModel:
-    """Fit on feature rows with ``label_id`` and ``weight``; rows without a label id are skipped."""
-    rows = train.filter(F.col("label_id").isNotNull()).persist()
-    try:
-        return tagger_pipeline(max_iter, reg_param).fit(rows)
-    finally:
-        rows.unpersist()
+    """Fit on feature rows with ``label_id`` and ``weight``; rows without a label id are skipped.
+
+    The optimiser passes over the rows many times, so they are first written to
+    the session's checkpoint folder: a lost executor then re-reads its part
+    instead of recomputing the feature joins and shuffles.
+    """
+    rows = train.filter(F.col("label_id").isNotNull()).checkpoint(eager=True)
+    return tagger_pipeline(max_iter, reg_param).fit(rows)
 
 
 def loss_history(model: PipelineModel) -> list[tuple[int, float]]:

@@ -23,6 +23,7 @@ from tillroll.functions.labels import weak_label
 from tillroll.functions.text import ascii_digits
 from tillroll.operators import labeling, records, tokens
 from tillroll.operators.layout import per_receipt_join
+from tillroll.sources import versioned
 
 VERSION = "version"
 
@@ -89,6 +90,12 @@ def current_words(spark: SparkSession, sink: str) -> DataFrame:
     return latest.select(*schemas.LABELED_COLUMNS)
 
 
+def compact_words(spark: SparkSession, sink: str, target: str) -> str:
+    """Publish the resolved words as a new version of a table; readers of the
+    table then skip the sink's superseded rows. Returns the version folder."""
+    return versioned.write_version(current_words(spark, sink), target)
+
+
 def current_capture(spark: SparkSession, sink: str) -> DataFrame:
     """The OCR ceiling over each receipt's latest figures in the sink."""
     figures = spark.read.parquet(sink).withColumnRenamed(VERSION, records.ORDER)
