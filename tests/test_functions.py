@@ -156,3 +156,10 @@ def test_segment_numbers_keep_reading_order(spark):
     got = df.select(text.segment_numbers("ocr").alias("n")).first()["n"]
     assert got == ["25", "000"]
     assert df.select(F.size(text.clean_segments("ocr"))).first()[0] == 3
+
+
+def test_command_line_lists_only_dataframe_jobs():
+    from tillroll.__main__ import jobs
+    names = set(jobs())
+    assert {"total_capture_report", "label_receipt_words", "train_total_tagger"} <= names
+    assert not names & {"train", "model_home", "load_or_train", "latest_model_path"}
