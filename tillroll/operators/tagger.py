@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import LABEL_IDS, TOTAL, encode_label
-from tillroll.functions.text import digit_count, token_shape
+from tillroll.functions.text import ascii_digits, digit_count, token_shape
 from tillroll.functions.geometry import rectangle, scale_rectangle
 from tillroll.operators.layout import join_by_bucket, neighbour_texts, receipt_buckets
 
 FEATURE_COLUMNS = ["idx", "pos", "text", "prev_text", "next_text", "shape", "digits", "x0", "y0", "x1", "y1"]
+# Tokens on either side searched for an equal amount (a subtotal or cash line equal to the total).
+NEAR = 6
 CLASS_WEIGHTS = {"OTHER": 1.0, "TOTAL": 15.0}
 HASH_FEATURES = 1 << 16
 
@@ -30,10 +32,12 @@ _DERIVE = (
     "shape AS f_shape, CAST(digits AS DOUBLE) AS f_digits, "
     "CAST(coalesce(x0, -1) AS DOUBLE) AS f_x0, CAST(coalesce(y0, -1) AS DOUBLE) AS f_y0, "
     "CAST(coalesce(x1, -1) AS DOUBLE) AS f_x1, CAST(coalesce(y1, -1) AS DOUBLE) AS f_y1, "
-    "CAST(text RLIKE '^[0-9][0-9.,]*$' AS DOUBLE) AS f_price "
+    "CAST(text RLIKE '^[0-9][0-9.,]*$' AS DOUBLE) AS f_price, "
+    "CAST(coalesce(same_amount_near, 0) AS DOUBLE) AS f_near "
     "FROM __THIS__"
 )
-_HASHED = ["f_text", "f_prev", "f_next", "f_shape", "f_digits", "f_x0", "f_y0", "f_x1", "f_y1", "f_price"]
+_HASHED = ["f_text", "f_prev", "f_next", "f_shape", "f_digits", "f_x0", "f_y0", "f_x1", "f_y1", "f_price",
+           "f_near"]
 
 
 def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe: bool = False) -> DataFrame:
@@ -45,6 +49,9 @@ def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe
     identical repeated word rows count once. One shuffle by ``(idx, pos
     bucket)`` serves the page lookup, the de-duplication and the neighbour
     window; extra columns of ``words`` (such as ``label``) are carried through.
+    ``same_amount_near`` counts the other tokens within ``NEAR`` places whose
+    ASCII digits equal this token's (0 without digits); it uses the same window
+    partitioning, so it adds no shuffle.
     """
     keyed = receipt_buckets(words)
     joined = join_by_bucket(keyed, pages, how)
@@ -56,7 +63,13 @@ def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe
         *[c for c in words.columns if c != "box"], *extra, "_lb",
         grid["x0"].alias("x0"), grid["y0"].alias("y0"), grid["x1"].alias("x1"), grid["y1"].alias("y1"),
         token_shape("text").alias("shape"), digit_count("text").cast("int").alias("digits"))
-    return neighbour_texts(with_grid, "idx", "pos", "text", bucket="_lb", edges_from=keyed).drop("_lb")
+    near = Window.partitionBy("idx", "_lb").orderBy("pos").rowsBetween(-NEAR, NEAR)
+    own = ascii_digits("text")
+    with_near = with_grid.withColumn("_near", F.collect_list(own).over(near)).withColumn(
+        "same_amount_near",
+        F.when(own != "", F.size(F.filter("_near", lambda d: d == own)) - 1).otherwise(F.lit(0)).cast("int"),
+    ).drop("_near")
+    return neighbour_texts(with_near, "idx", "pos", "text", bucket="_lb", edges_from=keyed).drop("_lb")
 
 
 def with_targets(features: DataFrame, weights: dict[str, float] = CLASS_WEIGHTS) -> DataFrame:
