@@ -234,3 +234,12 @@ def test_clamped_boxes_stay_on_the_grid(spark, data_root):
     assert off.count() == 0
     raw = words.scale_boxes(spark, f"{data_root}/odd", clamp=False)
     assert raw.filter("x1 > 1000").count() > 0  # the unclamped grid does leave the page
+
+
+def test_reports_on_an_empty_split(spark, sf):
+    capture = records.total_capture_report(spark, sf, split="nosuchsplit").first()
+    assert (capture["checked"], capture["exact"], capture["pct_exact"], capture["pct_substring"]) == (0, 0, None, None)
+    profile = records.corpus_profile_report(spark, sf, split="nosuchsplit").first()
+    assert profile["records"] == 0 and profile["conf_median"] is None and profile["low_conf_pct"] is None
+    assert records.confidence_stats_exact(spark, sf, split="nosuchsplit").first()["conf_median"] is None
+    assert records.tokens_per_document(spark, sf, split="nosuchsplit").first()["tokens_mean"] is None
