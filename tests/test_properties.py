@@ -243,3 +243,16 @@ def test_reports_on_an_empty_split(spark, sf):
     assert profile["records"] == 0 and profile["conf_median"] is None and profile["low_conf_pct"] is None
     assert records.confidence_stats_exact(spark, sf, split="nosuchsplit").first()["conf_median"] is None
     assert records.tokens_per_document(spark, sf, split="nosuchsplit").first()["tokens_mean"] is None
+
+
+def test_published_page_sizes_replace_the_image_scan(spark, sf):
+    target = job_folder(spark, "test_page_sizes")
+    versioned.write_version(images.page_sizes(spark, sf), target)
+    before = rows_of_spark(words.scale_boxes(spark, sf))
+    spark.conf.set(tables.PAGE_SIZES_SETTING, target)
+    try:
+        df = words.scale_boxes(spark, sf)
+        assert "content" not in df._jdf.queryExecution().executedPlan().toString()
+        assert rows_of_spark(df) == before
+    finally:
+        spark.conf.unset(tables.PAGE_SIZES_SETTING)

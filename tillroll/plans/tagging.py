@@ -32,7 +32,7 @@ def _raw_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layout.train_pages(tables.read_receipt_images(spark, data_dir).select("idx", "split", "content"))
+    return tables.read_page_sizes(spark, data_dir, "train").select("idx", "width", "height")
 
 
 def _split(words: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -163,7 +163,7 @@ def predict_receipt_totals(spark: SparkSession, data_dir: str, split: str = "tra
     current = records.latest_records(tables.read_ocr_records(spark, data_dir, split))
     present = current.select("idx", "split", F.size(clean_segments("ocr")).alias("n_clean"))
     clean = tokens.clean_tokens(tokens.explode_tokens(current)).select("idx", "pos", "text", "box")
-    pages = layout.page_sizes(tables.read_receipt_images(spark, data_dir, split)).select("idx", "width", "height")
+    pages = tables.read_page_sizes(spark, data_dir, split).select("idx", "width", "height")
     scored = tagger.tag(model, tagger.token_features(clean, pages))
     found = scored.groupBy("idx").agg(F.array_sort(F.collect_list(
         F.when(F.col("prediction") == 1, F.struct("pos", "text")))).alias("_hits"))

@@ -29,7 +29,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layout.train_pages(tables.read_receipt_images(spark, data_dir).select("idx", "split", "content"))
+    return tables.read_page_sizes(spark, data_dir, "train").select("idx", "width", "height")
 
 
 def receipts_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
