@@ -78,7 +78,7 @@ def with_targets(features: DataFrame, weights: dict[str, float] = CLASS_WEIGHTS)
     return features.withColumn("label_id", encode_label("label")).withColumn("weight", weight)
 
 
-def tagger_pipeline(max_iter: int = 15, reg_param: float = 0.0) -> Pipeline:
+def build_tagger(max_iter: int = 15, reg_param: float = 0.0) -> Pipeline:
     """Featuriser and class-weighted logistic regression as one pipeline."""
     return Pipeline(stages=[
         SQLTransformer(statement=_DERIVE),
@@ -99,7 +99,7 @@ def fit_tagger(train: DataFrame, max_iter: int = 15, reg_param: float = 0.0) ->
     instead of recomputing the feature joins and shuffles.
     """
     rows = train.filter(F.col("label_id").isNotNull()).checkpoint(eager=True)
-    return tagger_pipeline(max_iter, reg_param).fit(rows)
+    return build_tagger(max_iter, reg_param).fit(rows)
 
 
 def loss_history(model: PipelineModel) -> list[tuple[int, float]]:
