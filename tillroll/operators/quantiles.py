@@ -21,17 +21,27 @@ FINAL_ROWS = 4096
 MAX_PASSES = 64
 
 
-def kth_smallest(values: DataFrame, column: str, k: int, buckets: int = BUCKETS) -> float | None:
+def _values(values: DataFrame, column: str) -> DataFrame:
+    return values.select(F.col(column).alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+
+
+def _extent(band: DataFrame) -> tuple[int, float | None, float | None]:
+    row = band.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    return row["n"], row["lo"], row["hi"]
+
+
+def kth_smallest(values: DataFrame, column: str, k: int, buckets: int = BUCKETS,
+                 extent: tuple[int, float | None, float | None] | None = None) -> float | None:
     """The k-th smallest (1-based) non-NULL value of a column, or None if out of range.
 
     ``values`` should be persisted by the caller: each pass rescans it.
+    ``extent`` is the already known ``(count, min, max)`` of the values.
     """
-    v = F.col(column)
-    band = values.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    band = _values(values, column)
     rank = k
     for _ in range(MAX_PASSES):
-        row = band.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-        n, lo, hi = row["n"], row["lo"], row["hi"]
+        n, lo, hi = extent if extent is not None else _extent(band)
+        extent = None
         if n == 0 or rank < 1 or rank > n:
             return None
         if lo == hi:
@@ -59,10 +69,9 @@ def kth_smallest(values: DataFrame, column: str, k: int, buckets: int = BUCKETS)
     raise RuntimeError("exact quantile did not converge")
 
 
-def lower_quantile(values: DataFrame, column: str, q: float, n: int | None = None) -> float | None:
+def lower_quantile(values: DataFrame, column: str, q: float) -> float | None:
     """Smallest value with at least a fraction ``q`` of the values at or below it."""
-    if n is None:
-        n = values.filter(F.col(column).isNotNull() & ~F.isnan(column)).count()
-    if n == 0:
+    extent = _extent(_values(values, column))
+    if extent[0] == 0:
         return None
-    return kth_smallest(values, column, max(1, math.ceil(q * n)))
+    return kth_smallest(values, column, max(1, math.ceil(q * extent[0])), extent=extent)
