@@ -37,11 +37,13 @@ JOBS = {
     "ocr_progress_by_split": images.ocr_progress_by_split,
     "token_features": tagging.token_features,
     "split_receipts": words.split_receipts,
+    "recoverable_misses": records.recoverable_misses,
 }
 
 WITHOUT_BOXES = ["total_capture_report", "coverage_by_split", "total_coverage", "coverage_misses",
                  "label_tokens", "receipt_numbers", "token_digits", "detect_price_tokens",
-                 "flag_low_confidence", "corpus_counts", "low_confidence_rate", "total_value_stats"]
+                 "flag_low_confidence", "corpus_counts", "low_confidence_rate", "total_value_stats",
+                 "recoverable_misses"]
 
 
 def _plan(df) -> str:

@@ -70,3 +70,13 @@ def segment_numbers(ocr: Column | str) -> Column:
     """Non-empty ASCII-digit strings of the clean segments, in reading order."""
     digits = F.transform(clean_segments(ocr), lambda s: ascii_digits(s["text"]))
     return F.filter(digits, lambda d: d != "")
+
+
+# Letters OCR commonly reads in place of digits, and the digit each stands for.
+MISREAD_LETTERS = "OQDILZSGB"
+MISREAD_DIGITS = "000112568"
+
+
+def repair_misreads(text: Column | str) -> Column:
+    """Upper-case the text and replace letters commonly misread for digits."""
+    return F.translate(F.upper(_col(text)), MISREAD_LETTERS, MISREAD_DIGITS)

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.annotation import true_total
 from tillroll.functions.labels import TOTAL, weak_label
-from tillroll.functions.text import ascii_digits, segment_numbers
+from tillroll.functions.text import (
+    ascii_digits,
+    clean_segments,
+    is_price_like,
+    repair_misreads,
+    segment_numbers,
+    trim_spaces,
+)
 from tillroll.operators.layout import per_receipt_join
 from tillroll.operators.tokens import clean_tokens, explode_tokens
 
@@ -128,3 +135,25 @@ def label_multiplicity(figures: DataFrame, cap: int = 3) -> DataFrame:
     return (figures.filter(F.col("truth").isNotNull())
             .groupBy("split", group.alias("total_words"))
             .agg(F.count(F.lit(1)).alias("receipts")))
+
+
+def recoverable_misses(current: DataFrame) -> DataFrame:
+    """Receipts whose total OCR missed, and whether repairing misread letters recovers it.
+
+    A miss has a truth that no clean token's digits contain. A token is repaired
+    by upper-casing it and reading common misread letters as digits; it
+    recovers the total when the repaired text looks like a price and its digits
+    equal the truth. ``repaired_text`` is the first such token in reading order.
+    """
+    step = current.select(
+        "idx", "split", true_total("ground_truth").alias("true_total"),
+        segment_numbers("ocr").alias("_nums"),
+        F.transform(clean_segments("ocr"), lambda s: trim_spaces(s["text"])).alias("_texts"))
+    missed = step.filter(F.col("true_total").isNotNull()).filter(
+        ~F.exists("_nums", lambda d: F.instr(d, F.col("true_total")) > 0))
+    hits = F.filter("_texts", lambda t: is_price_like(repair_misreads(t))
+                    & (ascii_digits(repair_misreads(t)) == F.col("true_total")))
+    return missed.select(
+        "idx", "split", "true_total",
+        (F.size(hits) > 0).alias("recovered"),
+        F.get(hits, 0).alias("repaired_text"))

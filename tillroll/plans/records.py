@@ -132,6 +132,11 @@ def coverage_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeling.capture_summary(_figures(spark, data_dir, None), by=["split"])
 
 
+def recoverable_misses(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
+    """Receipts whose total OCR missed, with whether repairing misread letters (O for 0) recovers it."""
+    return labeling.recoverable_misses(_current(spark, data_dir, split, boxes=False))
+
+
 def total_label_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts per split by the number of words labelled TOTAL (0, 1, 2, 3+).
 
@@ -379,3 +384,24 @@ lab AS (
 )
 SELECT split, CASE WHEN k >= 3 THEN '3+' ELSE CAST(k AS VARCHAR) END AS total_words, count(*) AS receipts
 FROM lab GROUP BY ALL"""
+
+RECOVERABLE_MISSES_SQL = f"""WITH {_q.current('train')},
+{_q.truth('cur')},
+{_q.tokens('tr', keep='true_total')},
+{_q.clean('tok')},
+miss AS (
+  SELECT t.idx, t.split, t.true_total FROM tr t
+  WHERE t.true_total IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM cln c WHERE c.idx = t.idx AND c.split = t.split AND contains({_q.digits('c.text')}, t.true_total))
+),
+fix AS (
+  SELECT idx, split, pos, text, translate(upper(text), 'OQDILZSGB', '000112568') AS r FROM cln
+),
+hit AS (
+  SELECT m.idx, m.split, min_by(f.text, f.pos) AS repaired_text
+  FROM miss m JOIN fix f ON f.idx = m.idx AND f.split = m.split
+  WHERE regexp_full_match(f.r, '[0-9][0-9.,]*') AND {_q.digits('f.r')} = m.true_total
+  GROUP BY m.idx, m.split
+)
+SELECT m.idx, m.split, m.true_total, h.repaired_text IS NOT NULL AS recovered, h.repaired_text
+FROM miss m LEFT JOIN hit h ON h.idx = m.idx AND h.split = m.split"""
