@@ -41,13 +41,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="publish the result as a new version of this Parquet table")
     parser.add_argument("--shared", help="shared folder for job output when spark.checkpoint.dir is unset")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark UI while the job runs (off by default)")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
     from tillroll.sources import versioned
 
-    spark = SparkSession.builder.appName(f"tillroll {args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"tillroll {args.job}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     if args.shared and not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(args.shared)
     result = available[args.job](spark, args.data_dir)
