@@ -256,3 +256,11 @@ def test_published_page_sizes_replace_the_image_scan(spark, sf):
         assert rows_of_spark(df) == before
     finally:
         spark.conf.unset(tables.PAGE_SIZES_SETTING)
+
+
+def test_command_line_publishes_a_job(spark, sf):
+    from tillroll.__main__ import main
+    target = job_folder(spark, "test_cli")
+    main(["label_distribution", sf, "--output", target])
+    got = rows_of_spark(versioned.read_current(spark, target))
+    assert got == rows_of_spark(words.label_distribution(spark, sf))
