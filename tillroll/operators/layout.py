@@ -52,14 +52,14 @@ def per_receipt_join(words: DataFrame, lookup: DataFrame, how: str = "left", key
     words are keyed by ``(key, order // bucket_size)`` (see ``join_by_bucket``),
     so a receipt with millions of words spreads over many tasks. ``how`` is
     ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``dedupe``,
-    identical word rows count once; the de-duplication reuses the join's
-    partitioning instead of shuffling the words again.
+    identical word rows count once; they are removed before the join by an
+    aggregate that combines copies map-side, so even a huge group of identical
+    copies never lands in one task.
     """
-    keyed = receipt_buckets(words, order, bucket_size)
-    joined = join_by_bucket(keyed, lookup, how, key)
     if dedupe:
-        joined = joined.distinct()
-    return joined.drop("_lb")
+        words = words.distinct()
+    keyed = receipt_buckets(words, order, bucket_size)
+    return join_by_bucket(keyed, lookup, how, key).drop("_lb")
 
 
 def distinct_words(words: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def with_grid_box(words: DataFrame, pages: DataFrame, clamp: bool = True, dedupe
     """Add ``grid``, the word's rectangle on the 0..1000 grid of its page.
 
     The page lookup is a ``per_receipt_join``, so a very long receipt does not
-    land in one task; ``dedupe`` drops identical word rows in the same shuffle.
+    land in one task; ``dedupe`` drops identical word rows first.
     ``how="inner"`` keeps only the receipts listed in ``pages``.
     """
     joined = per_receipt_join(words, pages, how, dedupe=dedupe)

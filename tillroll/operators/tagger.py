@@ -53,10 +53,10 @@ def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe
     ASCII digits equal this token's (0 without digits); it uses the same window
     partitioning, so it adds no shuffle.
     """
+    if dedupe:
+        words = words.distinct()
     keyed = receipt_buckets(words)
     joined = join_by_bucket(keyed, pages, how)
-    if dedupe:
-        joined = joined.distinct()
     grid = scale_rectangle(rectangle("box"), "width", "height", clamp=True)
     extra = [c for c in pages.columns if c not in ("idx", "width", "height")]
     with_grid = joined.select(
