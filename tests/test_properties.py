@@ -264,3 +264,13 @@ def test_command_line_publishes_a_job(spark, sf):
     main(["label_distribution", sf, "--output", target])
     got = rows_of_spark(versioned.read_current(spark, target))
     assert got == rows_of_spark(words.label_distribution(spark, sf))
+
+
+def test_bucketed_dedupe_collapses_a_hot_copy_group(spark):
+    # Made-up rows: 30,000 identical copies of one word next to a few distinct ones.
+    rows = [(7, 3, "TOTAL", 0.9)] * 30000 + [(7, p, f"w{p}", 0.5) for p in range(40000, 40100, 7)]
+    words = spark.createDataFrame(rows + [(1, 0, None, None), (1, 0, None, None)], "idx long, pos int, text string, conf double")
+    keyed = layout.receipt_buckets(words, bucket_size=64)
+    got = layout.distinct_by_bucket(keyed)
+    assert rows_of_spark(got) == rows_of_spark(keyed.distinct())
+    assert got.columns == keyed.columns

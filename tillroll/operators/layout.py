@@ -28,18 +28,35 @@ def receipt_buckets(words: DataFrame, order: str = "pos", bucket_size: int = LOO
     return words.withColumn(name, F.floor(F.col(order) / F.lit(bucket_size)).cast("long"))
 
 
+def distinct_by_bucket(keyed: DataFrame, key: str | list[str] = "idx", bucket: str = "_lb") -> DataFrame:
+    """Identical rows once, shuffled by ``(key, bucket)`` rather than by every column.
+
+    Rows are gathered per bucket as a set, an aggregate Spark combines
+    map-side, so a huge group of identical copies shrinks to one row per
+    partition before the shuffle. A set holds at most one bucket of a receipt.
+    The output is hash-partitioned by ``(key, bucket)``, which the bucketed
+    join and the neighbour window then reuse without another shuffle.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in keyed.columns if c not in (*keys, bucket)]
+    grouped = keyed.groupBy(*keys, bucket).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
+    return grouped.select(*keys, bucket, F.explode("_rows").alias("_row")).select(
+        *keys, bucket, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*keyed.columns)
+
+
 def join_by_bucket(keyed: DataFrame, lookup: DataFrame, how: str = "left", key: str | list[str] = "idx",
-                   bucket: str = "_lb") -> DataFrame:
+                   bucket: str = "_lb", buckets_from: DataFrame | None = None) -> DataFrame:
     """Join bucketed word rows to a one-row-per-receipt table on ``(key, bucket)``.
 
     The lookup rows are copied once per bucket that the receipt actually has (a
     small, partially aggregated key list), so the join is keyed by both columns
     and the output stays hash-partitioned by them for later windows and
     aggregates on the same keys. ``key`` may name several columns. The bucket
-    column is kept.
+    column is kept. ``buckets_from`` is a cheaper source of the same
+    ``(key, bucket)`` pairs, such as the rows before de-duplication.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    buckets = keyed.select(*keys, bucket).distinct()
+    buckets = (keyed if buckets_from is None else buckets_from).select(*keys, bucket).distinct()
     copies = buckets.join(lookup, keys, "inner")
     return keyed.join(copies, [*keys, bucket], how)
 
@@ -52,14 +69,13 @@ def per_receipt_join(words: DataFrame, lookup: DataFrame, how: str = "left", key
     words are keyed by ``(key, order // bucket_size)`` (see ``join_by_bucket``),
     so a receipt with millions of words spreads over many tasks. ``how`` is
     ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``dedupe``,
-    identical word rows count once; they are removed before the join by an
-    aggregate that combines copies map-side, so even a huge group of identical
-    copies never lands in one task.
+    identical word rows count once; they are removed before the join by
+    ``distinct_by_bucket``, which combines copies map-side, so even a huge group
+    of identical copies never lands in one task, and its shuffle is the join's.
     """
-    if dedupe:
-        words = words.distinct()
-    keyed = receipt_buckets(words, order, bucket_size)
-    return join_by_bucket(keyed, lookup, how, key).drop("_lb")
+    raw = receipt_buckets(words, order, bucket_size)
+    keyed = distinct_by_bucket(raw, key) if dedupe else raw
+    return join_by_bucket(keyed, lookup, how, key, buckets_from=raw).drop("_lb")
 
 
 def distinct_words(words: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.labels import LABEL_IDS, TOTAL, encode_label
 from tillroll.functions.text import ascii_digits, digit_count, token_shape
 from tillroll.functions.geometry import rectangle, scale_rectangle
-from tillroll.operators.layout import join_by_bucket, neighbour_texts, receipt_buckets
+from tillroll.operators.layout import distinct_by_bucket, join_by_bucket, neighbour_texts, receipt_buckets
 
 FEATURE_COLUMNS = ["idx", "pos", "text", "prev_text", "next_text", "shape", "digits", "x0", "y0", "x1", "y1"]
 # Tokens on either side searched for an equal amount (a subtotal or cash line equal to the total).
@@ -53,10 +53,9 @@ def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe
     ASCII digits equal this token's (0 without digits); it uses the same window
     partitioning, so it adds no shuffle.
     """
-    if dedupe:
-        words = words.distinct()
-    keyed = receipt_buckets(words)
-    joined = join_by_bucket(keyed, pages, how)
+    raw = receipt_buckets(words)
+    keyed = distinct_by_bucket(raw) if dedupe else raw
+    joined = join_by_bucket(keyed, pages, how, buckets_from=raw)
     grid = scale_rectangle(rectangle("box"), "width", "height", clamp=True)
     extra = [c for c in pages.columns if c not in ("idx", "width", "height")]
     with_grid = joined.select(
@@ -69,7 +68,7 @@ def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe
         "same_amount_near",
         F.when(own != "", F.size(F.filter("_near", lambda d: d == own)) - 1).otherwise(F.lit(0)).cast("int"),
     ).drop("_near")
-    return neighbour_texts(with_near, "idx", "pos", "text", bucket="_lb", edges_from=keyed).drop("_lb")
+    return neighbour_texts(with_near, "idx", "pos", "text", bucket="_lb", edges_from=raw).drop("_lb")
 
 
 def with_targets(features: DataFrame, weights: dict[str, float] = CLASS_WEIGHTS) -> DataFrame:
