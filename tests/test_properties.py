@@ -274,3 +274,31 @@ def test_bucketed_dedupe_collapses_a_hot_copy_group(spark):
     got = layout.distinct_by_bucket(keyed)
     assert rows_of_spark(got) == rows_of_spark(keyed.distinct())
     assert got.columns == keyed.columns
+
+
+def test_upsert_keeps_the_newer_record_either_way(spark):
+    import datetime as dt
+    from tillroll.operators import records as ops
+    schema = "idx long, split string, ground_truth string, " \
+             "ocr array<struct<box:array<array<double>>,text:string,conf:double>>, written_at timestamp"
+    t0, t1, t2 = (dt.datetime(2026, 3, d) for d in (2, 3, 4))
+    seg = [{"box": None, "text": "75,000", "conf": 0.8}]
+    # Made-up records of one receipt written at three times.
+    old = spark.createDataFrame([(1, "train", "a", seg, t1)], schema)
+    newer = spark.createDataFrame([(1, "train", "b", seg + seg, t2)], schema)
+    older = spark.createDataFrame([(1, "train", "c", [], t0)], schema)
+    current = ops.upsert_current_records(None, old)
+    after_newer = ops.upsert_current_records(current, newer).first()
+    after_older = ops.upsert_current_records(current, older).first()
+    assert after_newer["ground_truth"] == "b" and after_newer["written_at"] == t2
+    assert after_older["ground_truth"] == "a" and after_older["written_at"] == t1
+
+
+def test_json_export_keeps_non_ascii_text(spark, data_root):
+    folder = job_folder(spark, "test_json_utf8")
+    storage.export_ocr_json(spark, f"{data_root}/odd", folder)
+    lines = spark.read.text(folder).select("value")
+    source = tables.read_ocr_records(spark, f"{data_root}/odd").filter(
+        F.exists("ocr", lambda s: s["text"].rlike("[０-９]"))).count()
+    assert source > 0
+    assert lines.filter(F.col("value").rlike("[０-９]")).count() >= source
