@@ -134,14 +134,17 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     sets = settled(docs.join(met, F.col("doc_id") == F.col("rep"), "left_semi")
                    .select("doc_id", full_set("text").alias("s")).select("doc_id", "s.*"), "near-sets")
 
-    # A tree's nodes from the first to the last depth; each document stops at the first small one.
+    # Documents in a small node stop there; those in a large one go on to the first small node below it.
     depths = MOST_TOKENS - FIRST_TOKENS + 1
-    path = sets.select("doc_id", F.posexplode("nodes").alias("at", "node")).distinct()
-    sized = path.join(path.groupBy("node").agg(F.count("*").alias("members")), "node")
-    step = F.struct(F.when(F.col("members") <= NODE_SIZE, F.col("at")).otherwise(depths * TREES),
-                    -F.col("at"), "node", "members")
-    stops = (sized.groupBy("doc_id", F.floor(F.col("at") / depths).alias("tree")).agg(F.min(step).alias("s"))
-             .select("doc_id", "s.node", "s.members").where("members > 1"))
+    tops = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.get("nodes", tree * depths))
+    first = settled(_sized(sets.select("doc_id", F.posexplode(tops).alias("tree", "node"))).where("members > 1"), "near-tops")
+    below = F.slice("nodes", F.col("tree") * depths + 2, depths - 1)
+    deeper = _sized(first.where(F.col("members") > NODE_SIZE).select("doc_id", "tree").distinct()
+                    .join(sets.select("doc_id", "nodes"), "doc_id")
+                    .select("doc_id", "tree", F.posexplode(below).alias("depth", "node")))
+    step = F.struct(F.when(F.col("members") <= NODE_SIZE, F.col("depth")).otherwise(depths), -F.col("depth"), "node", "members")
+    stops = (first.where(F.col("members") <= NODE_SIZE).select("doc_id", "node", "members")
+             .union(deeper.groupBy("doc_id", "tree").agg(F.min(step).alias("s")).select("doc_id", "s.node", "s.members").where("members > 1")))
 
     # A node that is still large is dealt into blocks, and every two blocks meet.
     blocks = F.ceil(F.col("members") * 2 / F.lit(NODE_SIZE)).cast("int")
@@ -154,7 +157,8 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     members = settled(groups.select(F.xxhash64("members").alias("node"), F.explode("members").alias("doc_id")),
                       "near-nodes")
     full = members.join(sets.select("doc_id", "shingles"), "doc_id")
-    total = full.agg(F.sum(F.length("shingles"))).first()[0] or 0
+    total = (members.join(sets.select("doc_id", F.length("shingles").alias("bytes")), "doc_id")
+             .agg(F.sum("bytes")).first()[0] or 0)
     tasks = max(1, math.ceil(total / 8 / TASK_SHINGLES))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
@@ -168,6 +172,11 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             .applyInPandas(compare, "a long, b long"))
 
 
+def _sized(rows: DataFrame) -> DataFrame:
+    """``rows`` with the number of ``members`` in each one's ``node``."""
+    return rows.join(rows.groupBy("node").agg(F.count("*").alias("members")), "node")
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns kept."""
     gone = small(settled(near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("__id")).distinct(), "near"))
