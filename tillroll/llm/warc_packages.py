@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import math
 import re
 import struct
 import uuid
@@ -31,6 +32,7 @@ from tillroll.sources.workspace import job_folder
 LEAST_SHARED = 100
 #: Compressed bytes after which a task starts its next package, and bytes read at a time.
 PACKAGE, RANGE = 64 << 20, 4 << 20
+RANGES_PER_TASK = 4
 RECORD = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
           "payload_bytes long, payload binary")
 
@@ -240,5 +242,6 @@ def read_packages(packages: DataFrame) -> DataFrame:
                         batch, held = [], 0
                 yield pd.DataFrame(batch, columns=columns)
 
-    located = packages.select("path").mapInPandas(locate, "path string, start long, length long")
-    return located.repartition("path", "start").mapInPandas(read, RECORD)
+    located = settled(packages.select("path").mapInPandas(locate, "path string, start long, length long"), "package-ranges")
+    tasks = max(1, math.ceil(located.count() / RANGES_PER_TASK))
+    return located.repartition(tasks, "path", "start").mapInPandas(read, RECORD)
