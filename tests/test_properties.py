@@ -245,17 +245,13 @@ def test_reports_on_an_empty_split(spark, sf):
     assert records.tokens_per_document(spark, sf, split="nosuchsplit").first()["tokens_mean"] is None
 
 
-def test_published_page_sizes_replace_the_image_scan(spark, sf):
-    target = job_folder(spark, "test_page_sizes")
-    versioned.write_version(images.page_sizes(spark, sf), target)
+def test_page_sizes_are_stored_for_each_data_folder(spark, sf, data_root):
     before = rows_of_spark(words.scale_boxes(spark, sf))
-    spark.conf.set(tables.PAGE_SIZES_SETTING, target)
-    try:
-        df = words.scale_boxes(spark, sf)
-        assert "content" not in df._jdf.queryExecution().executedPlan().toString()
-        assert rows_of_spark(df) == before
-    finally:
-        spark.conf.unset(tables.PAGE_SIZES_SETTING)
+    again = words.scale_boxes(spark, sf)
+    assert "content" not in again._jdf.queryExecution().executedPlan().toString()
+    assert rows_of_spark(again) == before
+    other = tables.read_page_sizes(spark, f"{data_root}/sf0.01")
+    assert other.count() > tables.read_page_sizes(spark, sf).count()
 
 
 def test_command_line_publishes_a_job(spark, sf):

@@ -23,8 +23,19 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_annotation(gt: Column | str) -> Column:
-    """The annotation as a VARIANT; NULL for NULL or malformed JSON."""
-    return F.try_parse_json(_col(gt))
+    """The annotation as a VARIANT; NULL for NULL or malformed JSON and for objects that repeat a key."""
+    return F.when(is_json(gt), F.try_parse_json(_col(gt)))
+
+
+def is_json(gt: Column | str) -> Column:
+    """Whether the text is one JSON value with nothing after it; repeated keys are allowed."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(gt), F.lit("]"))) == 1, F.lit(False))
+
+
+def _object_at(gt: Column, path: str) -> Column:
+    """The JSON text at a path when it is an object; also reads objects that repeat a key."""
+    found = F.get_json_object(gt, path)
+    return F.when(is_json(gt) & found.startswith("{"), found)
 
 
 def total_price_raw(gt: Column | str, path: str = TOTAL_PRICE_PATH) -> Column:
@@ -35,13 +46,22 @@ def total_price_raw(gt: Column | str, path: str = TOTAL_PRICE_PATH) -> Column:
     ``total`` that is not an object (object-key paths do not descend into lists),
     a JSON null and an empty list.
     """
+    gt = _col(gt)
     value = F.try_variant_get(parse_annotation(gt), path, "variant")
     is_list = F.schema_of_variant(value).startswith("ARRAY")
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(is_list, F.try_variant_get(value, "$[0]", "string"))
-        .otherwise(F.try_variant_get(value, "$", "string"))
-    )
+    first = F.when(is_list, F.try_variant_get(value, "$[0]", "variant")).otherwise(value)
+    text = F.try_variant_get(first, "$", "string")
+    # A number's text comes from the annotation, since parsing drops final zeros and exponents.
+    parent, _, key = path.rpartition(".")
+    total = F.get_json_object(gt, parent)
+    written = F.regexp_extract(gt, rf'"{parent.rpartition(".")[2]}"\s*:\s*\{{[^{{}}]*?"{key}"\s*:\s*\[?\s*(-?[0-9][0-9.eE+-]*)', 1)
+    number = F.schema_of_variant(first).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    exact = F.when(number & (written.try_cast("double") == text.try_cast("double")), written).otherwise(text)
+    # Objects that repeat a key cannot be parsed whole; their value is read by its path.
+    plain = F.get_json_object(gt, path)
+    repeated = F.when(plain.startswith("["), F.get_json_object(gt, f"{path}[0]")).otherwise(plain)
+    return (F.when(value.isNotNull(), exact)
+            .when(parse_annotation(gt).isNull() & is_json(gt) & total.startswith("{"), repeated))
 
 
 def normalize_robust(raw: Column | str) -> Column:
@@ -90,9 +110,7 @@ def true_total(gt: Column | str) -> Column:
 
 def gt_parse_keys(gt: Column | str) -> Column:
     """Top-level keys of ``gt_parse`` when it is an object, else NULL."""
-    parsed = F.try_variant_get(parse_annotation(gt), GT_PARSE_PATH, "variant")
-    as_json = F.to_json(parsed)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), F.json_object_keys(as_json))
+    return F.json_object_keys(_object_at(_col(gt), GT_PARSE_PATH))
 
 
 def annotation_problem(gt: Column | str) -> Column:
@@ -103,14 +121,13 @@ def annotation_problem(gt: Column | str) -> Column:
     empty list) and ``unparsable`` (normalises to nothing).
     """
     gt = _col(gt)
-    parsed = parse_annotation(gt)
-    total = F.try_variant_get(parsed, TOTAL_PATH, "variant")
+    total = F.get_json_object(gt, TOTAL_PATH)
     raw = total_price_raw(gt)
     return (
         F.when(gt.isNull(), F.lit("null"))
-        .when(parsed.isNull(), F.lit("bad_json"))
-        .when(total.isNull() | F.is_variant_null(total), F.lit("no_total"))
-        .when(~F.schema_of_variant(total).startswith("OBJECT"), F.lit("total_not_object"))
+        .when(~is_json(gt), F.lit("bad_json"))
+        .when(total.isNull(), F.lit("no_total"))
+        .when(~total.startswith("{"), F.lit("total_not_object"))
         .when(raw.isNull(), F.lit("no_price"))
         .when(normalize_robust(raw).isNull(), F.lit("unparsable"))
     )

@@ -125,15 +125,10 @@ def relabel(words: DataFrame, truth: DataFrame, dedupe: bool = False) -> DataFra
     return joined.withColumn("expected", weak_label(ascii_digits("text"), "true_total"))
 
 
-def label_multiplicity(figures: DataFrame, cap: int = 3) -> DataFrame:
-    """Receipts with a truth per split by how many words the weak rule labels TOTAL.
-
-    Counts of ``cap`` or more share one group, written ``"<cap>+"``.
-    """
-    n = F.col("total_words")
-    group = F.when(n >= cap, F.lit(f"{cap}+")).otherwise(n.cast("string"))
+def label_multiplicity(figures: DataFrame) -> DataFrame:
+    """Receipts with a truth per split by how many words the weak rule labels TOTAL."""
     return (figures.filter(F.col("truth").isNotNull())
-            .groupBy("split", group.alias("total_words"))
+            .groupBy("split", F.col("total_words").cast("long").alias("total_words"))
             .agg(F.count(F.lit(1)).alias("receipts")))
 
 

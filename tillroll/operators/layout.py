@@ -20,6 +20,8 @@ from tillroll.functions.text import trim_spaces
 
 NEIGHBOUR_BUCKET = 16384
 LOOKUP_BUCKET = 16384
+# Repeats of one row listed by one array.
+REPEATS = 10_000
 
 
 def receipt_buckets(words: DataFrame, order: str = "pos", bucket_size: int = LOOKUP_BUCKET,
@@ -173,7 +175,7 @@ def seeded_holdout(ids: DataFrame, fraction: float = 0.2, seed: int = 42, key: s
     only on the seed and the keys, never on partitioning or row order. The ranks
     are found without a global sort: keys are counted per hash prefix (at most
     4096 rows reach the driver), every key below the boundary prefix is held
-    out, and only the boundary prefix (about n/4096 keys) is ranked by a window.
+    out, and only the boundary prefix (about n/4096 keys) is sorted for the last one.
     """
     h = F.xxhash64(F.lit(seed), F.col(key))
     hashed = ids.select(key, h.alias("_h"), F.shiftright(h, 52).alias("_b"))
@@ -190,12 +192,11 @@ def seeded_holdout(ids: DataFrame, fraction: float = 0.2, seed: int = 42, key: s
             break
         before += c
     need = k - before
-    below = hashed.filter(F.col("_b") != boundary).select(
-        key, (F.col("_b") < F.lit(boundary)).alias("holdout"))
-    edge = hashed.filter(F.col("_b") == boundary).withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_h", key)))
-    edge = edge.select(key, (F.col("_rn") <= F.lit(need)).alias("holdout"))
-    return below.unionByName(edge)
+    # The last key held out; every other key then needs one comparison.
+    last = hashed.filter(F.col("_b") == boundary).orderBy("_h", key).select("_h", key).limit(need).agg(
+        F.max(F.struct("_h", key)).alias("last")).first()["last"]
+    held = (F.col("_h") < last["_h"]) | ((F.col("_h") == last["_h"]) & (F.col(key) <= last[key]))
+    return hashed.select(key, held.alias("holdout"))
 
 
 def split_receipts(words: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -231,8 +232,11 @@ def invalid_words(words: DataFrame) -> DataFrame:
     broken = checked.filter(F.col("reason").isNotNull()).select("idx", "pos", "reason")
     fine = checked.filter(F.col("reason").isNull()).drop("reason")
     groups = fine.groupBy(*fine.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    repeats = groups.select(
-        "idx", "pos", F.explode(F.array_repeat(F.lit("repeat"), (F.col("_n") - 1).cast("int"))).alias("reason"))
+    # A large group's repeats are listed in chunks, so no array grows with the group.
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 2, F.lit(REPEATS).cast("long")))
+    size = F.least(F.lit(REPEATS), F.col("_n") - 1 - F.col("_chunk")).cast("int")
+    repeats = groups.select("idx", "pos", "_n", chunk.alias("_chunk")).repartition("idx", "pos", "_chunk").select(
+        "idx", "pos", F.explode(F.array_repeat(F.lit("repeat"), size)).alias("reason"))
     return broken.unionByName(repeats)
 
 

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import LABEL_IDS, TOTAL, encode_label
 from tillroll.functions.text import ascii_digits, digit_count, token_shape
 from tillroll.functions.geometry import rectangle, scale_rectangle
-from tillroll.operators.layout import distinct_by_bucket, join_by_bucket, neighbour_texts, receipt_buckets
+from tillroll.operators.layout import LOOKUP_BUCKET, distinct_by_bucket, join_by_bucket, neighbour_texts, receipt_buckets
 
 FEATURE_COLUMNS = ["idx", "pos", "text", "prev_text", "next_text", "shape", "digits", "x0", "y0", "x1", "y1"]
 # Tokens on either side searched for an equal amount (a subtotal or cash line equal to the total).
@@ -40,7 +40,8 @@ _HASHED = ["f_text", "f_prev", "f_next", "f_shape", "f_digits", "f_x0", "f_y0",
            "f_near"]
 
 
-def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe: bool = False) -> DataFrame:
+def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe: bool = False,
+                   bucket_size: int = LOOKUP_BUCKET) -> DataFrame:
     """Feature columns of each word: text, neighbours, shape, digits and the clamped grid box.
 
     ``pages`` has one row per receipt: ``idx, width, height`` and any extra
@@ -50,10 +51,11 @@ def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe
     bucket)`` serves the page lookup, the de-duplication and the neighbour
     window; extra columns of ``words`` (such as ``label``) are carried through.
     ``same_amount_near`` counts the other tokens within ``NEAR`` places whose
-    ASCII digits equal this token's (0 without digits); it uses the same window
-    partitioning, so it adds no shuffle.
+    ASCII digits equal this token's (0 without digits). It uses the same window
+    partitioning; the few tokens beyond a bucket's edges come from a small table,
+    so the features do not depend on ``bucket_size``.
     """
-    raw = receipt_buckets(words)
+    raw = receipt_buckets(words, bucket_size=bucket_size)
     keyed = distinct_by_bucket(raw) if dedupe else raw
     joined = join_by_bucket(keyed, pages, how, buckets_from=raw)
     grid = scale_rectangle(rectangle("box"), "width", "height", clamp=True)
@@ -64,13 +66,41 @@ def token_features(words: DataFrame, pages: DataFrame, how: str = "left", dedupe
         token_shape("text").alias("shape"), digit_count("text").cast("int").alias("digits"))
     near = Window.partitionBy("idx", "_lb").orderBy("pos").rowsBetween(-NEAR, NEAR)
     own = ascii_digits("text")
-    with_near = with_grid.withColumn("_near", F.collect_list(own).over(near)).withColumn(
-        "same_amount_near",
-        F.when(own != "", F.size(F.filter("_near", lambda d: d == own)) - 1).otherwise(F.lit(0)).cast("int"),
-    ).drop("_near")
+    order = Window.partitionBy("idx", "_lb").orderBy("pos")
+    ranked = (with_grid.withColumn("_near", F.collect_list(own).over(near))
+              .withColumn("_from_start", F.row_number().over(order))
+              .withColumn("_from_end", F.count(F.lit(1)).over(Window.partitionBy("idx", "_lb")) - F.col("_from_start"))
+              .join(tokens_beyond(raw), ["idx", "_lb"], "left"))
+
+    def equal(tokens: str, places: Column) -> Column:
+        """Equal amounts among the ``places`` tokens nearest to the bucket."""
+        return F.coalesce(F.size(F.filter(tokens, lambda d, i: (i < places) & (d == own))), F.lit(0))
+
+    same = (F.size(F.filter("_near", lambda d: d == own)) - 1 + equal("_before", NEAR + 1 - F.col("_from_start"))
+            + equal("_after", NEAR - F.col("_from_end")))
+    with_near = ranked.withColumn("same_amount_near", F.when(own != "", same).otherwise(F.lit(0)).cast("int")).drop(
+        "_near", "_from_start", "_from_end", "_before", "_after")
     return neighbour_texts(with_near, "idx", "pos", "text", bucket="_lb", edges_from=raw).drop("_lb")
 
 
+def tokens_beyond(raw: DataFrame) -> DataFrame:
+    """``idx, _lb, _before, _after``: digits of the ``NEAR`` distinct tokens on either side of a bucket, nearest first.
+
+    Every bucket gives its first and last few tokens, and takes them from as many
+    buckets around it, however few tokens those hold. Receipts of one bucket are left out.
+    """
+    token = F.struct("pos", ascii_digits("text").alias("d"))
+    ends = raw.groupBy("idx", "_lb").agg(F.array_sort(F.collect_set(token)).alias("t"))
+    ends = ends.select("idx", "_lb", F.slice("t", 1, NEAR).alias("first"), F.slice(F.reverse("t"), 1, NEAR).alias("last"))
+    w = Window.partitionBy("idx").orderBy("_lb")
+    before = F.flatten(F.reverse(F.collect_list("last").over(w.rowsBetween(-NEAR, -1))))
+    after = F.flatten(F.collect_list("first").over(w.rowsBetween(1, NEAR)))
+    return (ends.withColumn("_before", before).withColumn("_after", after)
+            .filter((F.size("_before") > 0) | (F.size("_after") > 0))
+            .select("idx", "_lb", F.transform("_before", lambda t: t["d"]).alias("_before"),
+                    F.transform("_after", lambda t: t["d"]).alias("_after")))
+
+
 def with_targets(features: DataFrame, weights: dict[str, float] = CLASS_WEIGHTS) -> DataFrame:
     """Add ``label_id`` and the class ``weight`` from ``label``."""
     weight = F.when(F.col("label") == TOTAL, F.lit(weights[TOTAL])).otherwise(F.lit(weights["OTHER"]))
@@ -103,7 +133,7 @@ def fit_tagger(train: DataFrame, max_iter: int = 15, reg_param: float = 0.0) ->
 
 def loss_history(model: PipelineModel) -> list[tuple[int, float]]:
     """``(pass, loss)`` per optimiser pass, counted from 1: the weighted mean training loss."""
-    history = model.stages[-1].summary.objectiveHistory
+    history = model.stages[-1].summary.objectiveHistory[1:]  # the first is the loss before any pass
     return [(i + 1, float(v)) for i, v in enumerate(history)]
 
 

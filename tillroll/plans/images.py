@@ -37,7 +37,7 @@ def pending_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     # Reduce the image bytes to a flag before the anti join shuffles the rows.
     flagged = images.select("idx", "split", F.col("content").isNotNull().alias("has_content"))
     pending = ocr.pending_documents(flagged, records)
-    progress = ocr.progress_by_split(images, records).collect()
+    progress = ocr.progress_by_split(images.withColumn("content", F.lit(None).cast("binary")), records).collect()
     for r in progress:
         log.info("split %s: %s pending, %s finished", r["split"], r["pending"], r["done"])
     return pending.select("idx", "split", "has_content")

@@ -138,7 +138,7 @@ def recoverable_misses(spark: SparkSession, data_dir: str, split: str = "train")
 
 
 def total_label_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipts per split by the number of words labelled TOTAL (0, 1, 2, 3+).
+    """Receipts per split by the number of words labelled TOTAL.
 
     Several TOTAL words mean an equal subtotal or cash line shares the label:
     the noise a tagger trained on weak labels has to live with.
@@ -382,7 +382,7 @@ lab AS (
   FROM tr t LEFT JOIN num n ON n.split = t.split AND n.idx = t.idx
   WHERE t.true_total IS NOT NULL GROUP BY t.split, t.idx
 )
-SELECT split, CASE WHEN k >= 3 THEN '3+' ELSE CAST(k AS VARCHAR) END AS total_words, count(*) AS receipts
+SELECT split, k AS total_words, count(*) AS receipts
 FROM lab GROUP BY ALL"""
 
 RECOVERABLE_MISSES_SQL = f"""WITH {_q.current('train')},

@@ -19,7 +19,7 @@ from tillroll.functions.labels import encode_label
 from tillroll.functions.text import clean_segments
 from tillroll.operators import labeling, layout, records, tagger, tokens
 from tillroll.sources import tables, versioned
-from tillroll.sources.workspace import job_folder, list_folders, mark_done, path_exists, run_id, stable_folder
+from tillroll.sources.workspace import fingerprint, job_folder, mark_done, stable_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,25 +40,33 @@ def _split(words: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 
 def model_home(spark: SparkSession, data_dir: str) -> str:
-    """Folder holding the versions of the tagger trained on a data folder."""
-    return stable_folder(spark, "total_tagger", data_dir)
+    """Folder holding the versions of the tagger trained on a data folder's present words."""
+    return stable_folder(spark, "total_tagger", data_dir,
+                         fingerprint(spark, tables.table_path(data_dir, tables.LABELED_WORDS)))
 
 
 def latest_model_path(spark: SparkSession, home: str) -> str | None:
     """Newest committed model version in a model folder, or None."""
-    done = [n for n in list_folders(spark, home)
-            if n.startswith("version-") and path_exists(spark, f"{home}/{n}/_COMMITTED")]
+    done = versioned.committed_versions(spark, home, "_COMMITTED")
     return f"{home}/{done[-1]}" if done else None
 
 
-def save_model(spark: SparkSession, model: PipelineModel, home: str) -> str:
-    """Save a model with its featuriser as a new committed version."""
-    path = f"{home}/version-{run_id()}"
+def save_model(spark: SparkSession, model: PipelineModel, home: str, fraction: float = TEST_FRACTION,
+               seed: int = SEED) -> str:
+    """Save a model with its featuriser and its hold-out as a new committed version."""
+    path = versioned.claim_version(spark, home)
     model.write().save(path)
+    spark.createDataFrame([(fraction, seed)], "fraction double, seed long").coalesce(1).write.json(f"{path}/holdout")
     mark_done(spark, path)
     return path
 
 
+def saved_holdout(spark: SparkSession, path: str) -> tuple[float, int]:
+    """The fraction and seed that chose the receipts held out from a saved model."""
+    row = spark.read.schema("fraction double, seed long").json(f"{path}/holdout").first()
+    return row["fraction"], row["seed"]
+
+
 def token_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagger features of every labelled word: text, shape, grid box and neighbours."""
     return tagger.token_features(_raw_words(spark, data_dir), _pages(spark, data_dir), dedupe=True).select(
@@ -77,17 +85,17 @@ def train(spark: SparkSession, data_dir: str, fraction: float = TEST_FRACTION, s
     """Fit the tagger on the training receipts and save it; returns the model and its folder."""
     rows = _training_rows(spark, data_dir, fraction, seed)
     model = tagger.fit_tagger(rows.filter(~F.col("holdout")), max_iter=max_iter)
-    path = save_model(spark, model, model_home(spark, data_dir))
+    path = save_model(spark, model, model_home(spark, data_dir), fraction, seed)
     log.info("saved tagger to %s", path)
     return model, path
 
 
-def load_or_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
-    """The given model, else the newest saved for this data folder, else a new one."""
+def load_or_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> tuple[PipelineModel, str]:
+    """The given model, else the newest saved for this data folder, else a new one; and its folder."""
     path = model_path or latest_model_path(spark, model_home(spark, data_dir))
     if path is not None:
-        return PipelineModel.load(path)
-    return train(spark, data_dir)[0]
+        return PipelineModel.load(path), path
+    return train(spark, data_dir)
 
 
 def train_total_tagger(spark: SparkSession, data_dir: str, fraction: float = TEST_FRACTION,
@@ -103,25 +111,25 @@ def _heldout_predictions(spark: SparkSession, data_dir: str, model: PipelineMode
     return tagger.tag(model, rows)
 
 
-def evaluate_total_tagger(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                          fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
+def evaluate_total_tagger(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out token-level precision, recall and F1 for TOTAL, and the receipts held out."""
-    model = load_or_train(spark, data_dir, model_path)
+    model, path = load_or_train(spark, data_dir, model_path)
+    fraction, seed = saved_holdout(spark, path)
     metrics = tagger.tagger_metrics(_heldout_predictions(spark, data_dir, model, fraction, seed))
     held = _split(_raw_words(spark, data_dir), fraction, seed).agg(
         F.count_if("holdout").alias("receipts"))
     return metrics.crossJoin(held).select("tp", "fp", "fn", "precision", "recall", "f1", "receipts")
 
 
-def tagger_error_contexts(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                          fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
+def tagger_error_contexts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out tagging errors grouped by the word before the token.
 
     ``error`` is ``false_positive`` (tagged TOTAL, labelled OTHER) or
     ``false_negative``; the counts show which lines, such as SUBTOTAL, CASH or
     TAX, the tagger confuses with the grand total.
     """
-    model = load_or_train(spark, data_dir, model_path)
+    model, path = load_or_train(spark, data_dir, model_path)
+    fraction, seed = saved_holdout(spark, path)
     preds = _heldout_predictions(spark, data_dir, model, fraction, seed)
     wrong = preds.filter(F.col("label_id").isNotNull() & (F.col("prediction") != F.col("label_id")))
     error = F.when(F.col("prediction") == 1, F.lit("false_positive")).otherwise(F.lit("false_negative"))
@@ -130,7 +138,7 @@ def tagger_error_contexts(spark: SparkSession, data_dir: str, model_path: str |
 
 def tag_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The saved tagger's prediction for every labelled word."""
-    model = load_or_train(spark, data_dir, model_path)
+    model, _ = load_or_train(spark, data_dir, model_path)
     features = tagger.token_features(_raw_words(spark, data_dir), _pages(spark, data_dir), dedupe=True)
     features = features.withColumn("label_id", encode_label("label"))
     return tagger.tag(model, features).select("idx", "pos", "text", "label_id", "prediction")
@@ -138,11 +146,11 @@ def tag_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None
 
 def persist_tagger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the tagger to a folder, load it in a fresh session, and compare predictions."""
-    model = load_or_train(spark, data_dir)
+    model, trained = load_or_train(spark, data_dir)
     folder = folder or job_folder(spark, "persisted_tagger")
-    path = save_model(spark, model, folder)
+    path = save_model(spark, model, folder, *saved_holdout(spark, trained))
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(fresh).load(path)
     before = tagger.tag(model, tagger.token_features(_raw_words(spark, data_dir), _pages(spark, data_dir),
                                                      dedupe=True))
     after = tagger.tag(reloaded, tagger.token_features(_raw_words(fresh, data_dir), _pages(fresh, data_dir),
@@ -159,7 +167,7 @@ def predict_receipt_totals(spark: SparkSession, data_dir: str, split: str = "tra
     page in the split. ``status`` is ``no_text`` without a clean token,
     ``none_found`` when nothing is tagged, else ``found``.
     """
-    model = load_or_train(spark, data_dir, model_path)
+    model, _ = load_or_train(spark, data_dir, model_path)
     current = records.latest_records(tables.read_ocr_records(spark, data_dir, split))
     present = current.select("idx", "split", F.size(clean_segments("ocr")).alias("n_clean"))
     clean = tokens.clean_tokens(tokens.explode_tokens(current)).select("idx", "pos", "text", "box")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.sources import versioned
+from tillroll.sources.workspace import fingerprint, stable_folder
 
 RECEIPT_IMAGES = "receipt_images"
 OCR_RECORDS = "ocr_records"
@@ -38,31 +40,17 @@ def read_labeled_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.LABELED_WORDS).parquet(table_path(data_dir, LABELED_WORDS))
 
 
-# Session setting naming a published page-size table (``idx, split, width, height``).
-PAGE_SIZES_SETTING = "spark.tillroll.pageSizes"
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table, or the newest committed version when ``path`` holds versions."""
-    from tillroll.sources import versioned
-
-    if versioned.committed_versions(spark, path):
-        return versioned.read_current(spark, path)
-    return spark.read.parquet(path)
-
-
 def read_page_sizes(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     """``idx, split, width, height`` of the receipt images.
 
-    When the session setting ``spark.tillroll.pageSizes`` names a table written
-    by the ``page_sizes`` job, it is read instead of the images: the header
-    bytes are then decoded once, not by every job that scales boxes.
+    The header bytes are decoded once for each data folder: the sizes are stored
+    under the shared folder and read from there until the image files change.
     """
     from tillroll.operators.layout import page_sizes
 
-    stored = spark.conf.get(PAGE_SIZES_SETTING, None)
-    if stored:
-        sizes = read_table(spark, stored).select("idx", "split", "width", "height")
-    else:
-        sizes = page_sizes(read_receipt_images(spark, data_dir).select("idx", "split", "content"))
+    images = table_path(data_dir, RECEIPT_IMAGES)
+    stored = stable_folder(spark, "page_sizes", data_dir, fingerprint(spark, images))
+    if not versioned.committed_versions(spark, stored):
+        versioned.write_version(page_sizes(read_receipt_images(spark, data_dir).select("idx", "split", "content")), stored)
+    sizes = versioned.read_current(spark, stored).select("idx", "split", "width", "height")
     return sizes if split is None else sizes.filter(F.col("split") == split)

@@ -12,15 +12,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.workspace import list_folders, path_exists, run_id
+from tillroll.sources.workspace import create_new, list_files, list_folders, path_exists
 
 VERSION_PREFIX = "version-"
 
 
-def committed_versions(spark: SparkSession, target: str) -> list[str]:
+def claim_version(spark: SparkSession, target: str) -> str:
+    """The folder of the target's next version, which no other writer gets.
+
+    Versions are numbered in the order in which they are claimed. A claim is a
+    small file that only one writer can create.
+    """
+    target = target.rstrip("/")
+    number = max([0, *map(int, list_files(spark, f"{target}/_claims"))]) + 1
+    while not create_new(spark, f"{target}/_claims/{number:012d}"):
+        number += 1
+    return f"{target}/{VERSION_PREFIX}{number:012d}"
+
+
+def committed_versions(spark: SparkSession, target: str, marker: str = "_SUCCESS") -> list[str]:
     """Committed version folders of a target, oldest first."""
     names = [n for n in list_folders(spark, target) if n.startswith(VERSION_PREFIX)]
-    return [n for n in names if path_exists(spark, f"{target}/{n}/_SUCCESS")]
+    return [n for n in names if path_exists(spark, f"{target}/{n}/{marker}")]
 
 
 def write_version(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
@@ -28,7 +41,7 @@ def write_version(df: DataFrame, target: str, partition_by: list[str] | None = N
 
     The version is visible to readers only once Spark has committed it.
     """
-    folder = f"{target.rstrip('/')}/{VERSION_PREFIX}{run_id()}"
+    folder = claim_version(df.sparkSession, target)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

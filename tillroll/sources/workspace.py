@@ -72,6 +72,28 @@ def mark_done(spark: SparkSession, folder: str, name: str = "_COMMITTED") -> Non
     fs.create(p, True).close()
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False when it exists, so of several callers only one succeeds."""
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    return bool(fs.createNewFile(p))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in a folder (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when files are added to, removed from or rewritten in a table's folder (or file)."""
+    p, fs = _fs(spark, path)
+    parts = sorted(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in fs.listStatus(p))
+    return hashlib.sha1("\0".join([*parts, str(fs.getContentSummary(p).getLength())]).encode("utf-8")).hexdigest()[:16]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when the path is an existing folder."""
     p, fs = _fs(spark, path)

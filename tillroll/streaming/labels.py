@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll import schemas
 from tillroll.functions.annotation import true_total
 from tillroll.functions.labels import weak_label
-from tillroll.functions.text import ascii_digits
-from tillroll.operators import labeling, records, tokens
+from tillroll.functions.text import ascii_digits, trim_spaces
+from tillroll.operators import labeling, records
 from tillroll.operators.layout import per_receipt_join
 from tillroll.sources import versioned
 
@@ -41,12 +41,21 @@ def read_record_stream(spark: SparkSession, source: str, split: str | None = Non
 
 
 def versioned_words(recs: DataFrame) -> DataFrame:
-    """Labelled clean tokens of each record, tagged with the record's version."""
+    """Labelled clean tokens of each record, tagged with the record's version.
+
+    Each record also gives one row with a NULL ``pos``, so that a record without
+    any clean token still supersedes earlier ones.
+    """
     base = recs.select("idx", "split", records.record_order(full=True).alias(VERSION),
                        true_total("ground_truth").alias("true_total"), "ocr")
-    clean = tokens.clean_tokens(tokens.explode_tokens(base, keep=[VERSION, "true_total"]))
-    return clean.select("idx", "split", "pos", "text", "conf", "box",
-                        weak_label(ascii_digits("text"), "true_total").alias("label"), VERSION)
+    segments = F.coalesce("ocr", F.array().cast(schemas.OCR))
+    marked = base.select("idx", "split", VERSION, "true_total", F.size(segments).alias("n"),
+                         F.posexplode(F.concat(segments, F.array(F.lit(None).cast(schemas.OCR.elementType)))).alias("pos", "s"))
+    words = marked.select("idx", "split", F.when(F.col("pos") < F.col("n"), F.col("pos")).alias("pos"),
+                          trim_spaces("s.text").alias("text"), "s.conf", "s.box", "true_total", VERSION)
+    return words.filter(F.col("pos").isNull() | (F.length("text") > 0)).select(
+        "idx", "split", "pos", "text", "conf", "box",
+        F.when(F.col("pos").isNotNull(), weak_label(ascii_digits("text"), "true_total")).alias("label"), VERSION)
 
 
 def versioned_figures(recs: DataFrame) -> DataFrame:
@@ -85,7 +94,7 @@ def current_words(spark: SparkSession, sink: str) -> DataFrame:
     over many tasks; identical repeated records give identical rows, kept once.
     """
     words = spark.read.parquet(sink)
-    latest = per_receipt_join(words, _latest_versions(words), "left_semi",
+    latest = per_receipt_join(words.filter(F.col("pos").isNotNull()), _latest_versions(words), "left_semi",
                               key=["split", "idx", VERSION], dedupe=True)
     return latest.select(*schemas.LABELED_COLUMNS)
 
