@@ -182,7 +182,7 @@ class _Page(HTMLParser):
         elif tag == "table":
             outer.block(element.flow.finish() + _aligned(element.rows))
         else:
-            mark = "  " if tag in ("dd", "blockquote") else self._mark()
+            mark = self._mark() if tag == "li" else "  " if tag in ("dd", "blockquote") else ""
             outer.block([(mark if i == 0 else " " * len(mark)) + line if line or i == 0 else ""
                          for i, line in enumerate(element.flow.finish())])
         outer.gap |= tag in SPACED
