@@ -80,3 +80,13 @@ MISREAD_DIGITS = "000112568"
 def repair_misreads(text: Column | str) -> Column:
     """Upper-case the text and replace letters commonly misread for digits."""
     return F.translate(F.upper(_col(text)), MISREAD_LETTERS, MISREAD_DIGITS)
+
+
+def misread_digits(text: Column | str) -> Column:
+    """ASCII digits of the text after reading O and o as 0, I and l as 1, S as 5 and B as 8.
+
+    Letters are read so only within a run of digits, dots, commas and such
+    letters that holds a digit: 'Rp75,OO0' gives '75000', and 'TOTAL' nothing.
+    """
+    runs = F.filter(F.regexp_extract_all(_col(text), F.lit(r"[0-9.,OoIlSB]+"), F.lit(0)), lambda run: run.rlike("[0-9]"))
+    return ascii_digits(F.translate(F.array_join(runs, ""), "OoIlSB", "001158"))

@@ -18,6 +18,7 @@ from tillroll.functions.text import (
     ascii_digits,
     clean_segments,
     is_price_like,
+    misread_digits,
     repair_misreads,
     segment_numbers,
     trim_spaces,
@@ -40,6 +41,38 @@ def label_tokens(current: DataFrame) -> DataFrame:
             .withColumn("label", weak_label("ocr_digits", "true_total")))
 
 
+def label_repaired_tokens(current: DataFrame) -> DataFrame:
+    """Labels that also accept a total in which OCR read letters for digits.
+
+    Adds ``repaired_digits`` to the labelled tokens and ``repaired``, which is
+    true for the words that are TOTAL only because of it.
+    """
+    read = label_tokens(current).withColumn("repaired_digits", misread_digits("text"))
+    repaired = (F.col("label") != TOTAL) & F.coalesce(F.col("repaired_digits") == F.col("true_total"), F.lit(False))
+    return read.withColumn("repaired", repaired).withColumn(
+        "label", F.when(F.col("repaired"), F.lit(TOTAL)).otherwise(F.col("label")))
+
+
+def compare_passes(words: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each receipt's words, confidence and captured total in an earlier and a later OCR pass.
+
+    ``words`` are the earlier pass's labelled words (rows equal in ``idx, pos``
+    count once), ``figures`` the later one's figures per receipt. ``change`` is
+    ``gained``, ``lost``, ``both`` or ``neither``.
+    """
+    once = words.groupBy("idx", "pos").agg(F.first("conf").alias("conf"), F.max(F.col("label") == TOTAL).alias("total"))
+    before = once.groupBy("idx").agg(F.count(F.lit(1)).alias("words_before"), F.avg("conf").alias("conf_before"),
+                                     F.max("total").alias("total_before"))
+    after = figures.select("idx", F.col("clean_tokens").cast("long").alias("words_after"),
+                           F.try_divide("conf_sum", "conf_n").alias("conf_after"), F.col("total_exact").alias("total_after"))
+    both = before.join(after, "idx", "full").na.fill(0, ["words_before", "words_after"]).na.fill(
+        False, ["total_before", "total_after"])
+    change = (F.when(F.col("total_before") & F.col("total_after"), "both").when(F.col("total_after"), "gained")
+              .when(F.col("total_before"), "lost").otherwise("neither"))
+    return both.select("idx", "words_before", "words_after", "conf_before", "conf_after", "total_before", "total_after",
+                       change.alias("change"))
+
+
 def receipt_numbers(current: DataFrame) -> DataFrame:
     """Per record with a digit string: sorted distinct ``ocr_numbers`` and ``ocr_blob``."""
     nums = current.select("idx", "split", segment_numbers("ocr").alias("_nums"))
@@ -70,7 +103,8 @@ def total_coverage(current: DataFrame) -> DataFrame:
     )
 
 
-def _pct(count: str, total: str):
+def percentage(count: str, total: str):
+    """Share of ``total`` in per cent, to one place; NULL when there is none."""
     return F.round(F.try_divide(F.col(count) * F.lit(100.0), F.col(total)), 1)
 
 
@@ -88,8 +122,8 @@ def capture_summary(figures: DataFrame, by: list[str] | None = None) -> DataFram
     )
     note = {"comment": CEILING_NOTE}
     return agg.select(*by, "checked", "exact", "substring",
-                      _pct("exact", "checked").alias("pct_exact", metadata=note),
-                      _pct("substring", "checked").alias("pct_substring", metadata=note))
+                      percentage("exact", "checked").alias("pct_exact", metadata=note),
+                      percentage("substring", "checked").alias("pct_substring", metadata=note))
 
 
 def coverage_misses(coverage: DataFrame, level: str = "substring") -> DataFrame:

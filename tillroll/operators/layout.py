@@ -199,6 +199,20 @@ def seeded_holdout(ids: DataFrame, fraction: float = 0.2, seed: int = 42, key: s
     return hashed.select(key, held.alias("holdout"))
 
 
+def seeded_folds(ids: DataFrame, folds: int = 5, seed: int = 42, key: str = "idx") -> DataFrame:
+    """``key, fold`` with the keys dealt into folds 1 to ``folds`` whose sizes differ by at most one.
+
+    Keys are dealt in the order of a seeded hash (ties by key), whatever the
+    partitioning. Ranks are counted within 4096 hash prefixes, so no sort is global.
+    """
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    hashed = ids.select(key, h.alias("_h"), F.shiftright(h, 52).alias("_b"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = hashed.groupBy("_b").count().select("_b", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_n"))
+    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", key)) - 1 + F.col("_n")
+    return hashed.join(F.broadcast(before), "_b").select(key, (F.pmod(rank, F.lit(folds)) + 1).cast("int").alias("fold"))
+
+
 def split_receipts(words: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """``idx, holdout`` over the receipts having a TOTAL word."""
     return seeded_holdout(receipts_having_total(words), fraction, seed)

@@ -145,11 +145,11 @@ def tag(model: PipelineModel, features: DataFrame) -> DataFrame:
         *[c for c in scored.columns if c.startswith("f_")])
 
 
-def tagger_metrics(predictions: DataFrame) -> DataFrame:
-    """``tp, fp, fn``, precision, recall and F1 for TOTAL over rows with a label id."""
+def tagger_metrics(predictions: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``tp, fp, fn``, precision, recall and F1 for TOTAL over rows with a label id, for each group."""
     rows = predictions.filter(F.col("label_id").isNotNull())
     total = LABEL_IDS[TOTAL]
-    counts = rows.agg(
+    counts = rows.groupBy(*(by or [])).agg(
         F.count_if((F.col("prediction") == total) & (F.col("label_id") == total)).alias("tp"),
         F.count_if((F.col("prediction") == total) & (F.col("label_id") != total)).alias("fp"),
         F.count_if((F.col("prediction") != total) & (F.col("label_id") == total)).alias("fn"),

@@ -107,6 +107,17 @@ def label_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "idx", "split", "pos", "text", "ocr_digits", "true_total", "label")
 
 
+def label_repaired_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every split's clean tokens labelled after reading misread letters (O for 0) as digits."""
+    return labeling.label_repaired_tokens(_current(spark, data_dir, boxes=False)).select(
+        "idx", "split", "pos", "text", "repaired_digits", "true_total", "label", "repaired")
+
+
+def compare_ocr_passes(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
+    """The labelled words of an earlier OCR pass against the split's current records, per receipt."""
+    return labeling.compare_passes(tables.read_labeled_words(spark, data_dir), _figures(spark, data_dir, split))
+
+
 def receipt_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current record: the distinct digit strings OCR read and all of them joined."""
     return labeling.receipt_numbers(_current(spark, data_dir, boxes=False))
@@ -405,3 +416,30 @@ hit AS (
 )
 SELECT m.idx, m.split, m.true_total, h.repaired_text IS NOT NULL AS recovered, h.repaired_text
 FROM miss m LEFT JOIN hit h ON h.idx = m.idx AND h.split = m.split"""
+
+LABEL_REPAIRED_TOKENS_SQL = f"""WITH {_q.current()},
+{_q.truth('cur')},
+{_q.tokens('tr', keep='true_total')},
+{_q.clean('tok')},
+rep AS (
+  SELECT *, {_q.digits('text')} AS own, {_q.digits("""translate(array_to_string(list_filter(
+    regexp_extract_all(text, '[0-9.,OoIlSB]+'), lambda run: regexp_matches(run, '[0-9]')), ''), 'OoIlSB', '001158')""")} AS fixed
+  FROM cln
+)
+SELECT idx, split, pos, text, fixed AS repaired_digits, true_total,
+  CASE WHEN true_total IN (own, fixed) THEN 'TOTAL' ELSE 'OTHER' END AS label,
+  coalesce(true_total = fixed AND true_total <> own, false) AS repaired FROM rep"""
+
+COMPARE_OCR_PASSES_SQL = f"""WITH {_q.current('train')},
+{_q.truth('cur')},
+{_q.tokens('tr', keep='true_total')},
+{_q.clean('tok')},
+{_q.distinct_words()},
+b AS (SELECT idx, count(*) AS n, avg(conf) AS c, bool_or(label = 'TOTAL') AS t FROM w GROUP BY idx),
+a AS (
+  SELECT tr.idx, count(cln.text) AS n, avg(cln.conf) AS c, coalesce(bool_or({_q.digits('cln.text')} = tr.true_total), false) AS t
+  FROM tr LEFT JOIN cln ON cln.idx = tr.idx GROUP BY tr.idx
+)
+SELECT idx, coalesce(b.n, 0), coalesce(a.n, 0), b.c, a.c, coalesce(b.t, false) AS tb, coalesce(a.t, false) AS ta,
+  CASE WHEN tb AND ta THEN 'both' WHEN ta THEN 'gained' WHEN tb THEN 'lost' ELSE 'neither' END
+FROM b FULL JOIN a USING (idx)"""

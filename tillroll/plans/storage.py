@@ -46,9 +46,14 @@ def label_receipt_words(spark: SparkSession, data_dir: str, split: str = "train"
     cleaned and labelled where they are exploded; the table is replaced
     atomically and its per-label row counts are logged.
     """
+    return publish_labels(tables.read_ocr_records(spark, data_dir, split), target)
+
+
+def publish_labels(raw: DataFrame, target: str | None = None) -> DataFrame:
+    """Settle raw OCR records, label their words and publish them as a new version of ``target``."""
+    spark = raw.sparkSession
     target = target or job_folder(spark, "labeled_words")
-    current = records.latest_records(tables.read_ocr_records(spark, data_dir, split))
-    words = labeling.label_tokens(current).select(*schemas.LABELED_COLUMNS)
+    words = labeling.label_tokens(records.latest_records(raw)).select(*schemas.LABELED_COLUMNS)
     versioned.write_version(words, target)
     out = versioned.read_current(spark, target, schemas.LABELED_WORDS)
     for r in labeling.label_distribution(out).orderBy("label").collect():

@@ -9,14 +9,17 @@ data folder, and published as versions: a model is used only once its
 
 from __future__ import annotations
 
+import functools
 import logging
+import statistics
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.annotation import true_total
 from tillroll.functions.labels import encode_label
-from tillroll.functions.text import clean_segments
+from tillroll.functions.text import ascii_digits, clean_segments
 from tillroll.operators import labeling, layout, records, tagger, tokens
 from tillroll.sources import tables, versioned
 from tillroll.sources.workspace import fingerprint, job_folder, mark_done, stable_folder
@@ -191,6 +194,59 @@ def tagger_report_with_ceiling(spark: SparkSession, data_dir: str, model_path: s
         "precision", "recall", "f1", "receipts", "checked", "exact", "pct_exact")
 
 
+def cross_validate_tagger(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = SEED,
+                          max_iter: int = 15) -> DataFrame:
+    """Score every receipt with a tagger trained on the other folds; one row per fold.
+
+    The features are computed once and checkpointed for all folds. The mean and
+    spread of F1 are logged. There must be at least ``folds`` receipts with a TOTAL word.
+    """
+    words = _raw_words(spark, data_dir)
+    dealt = layout.seeded_folds(layout.receipts_having_total(words), folds, seed)
+    lookup = dealt.join(_pages(spark, data_dir), "idx", "left")
+    rows = tagger.with_targets(tagger.token_features(words, lookup, how="inner", dedupe=True))
+    rows = rows.filter(F.col("label_id").isNotNull()).checkpoint()
+    scored = []
+    for fold in range(1, folds + 1):
+        model = tagger.build_tagger(max_iter).fit(rows.filter(F.col("fold") != fold))
+        scored.append(tagger.tag(model, rows.filter(F.col("fold") == fold)).select("fold", "label_id", "prediction"))
+    metrics = tagger.tagger_metrics(functools.reduce(DataFrame.union, scored), ["fold"])
+    sizes = dealt.groupBy("fold").agg(F.count(F.lit(1)).alias("receipts"))
+    found = sizes.join(metrics, "fold").select("fold", "receipts", "tp", "fp", "fn", "precision", "recall", "f1")
+    results = found.orderBy("fold").collect()
+    f1 = [r["f1"] for r in results]
+    log.info("F1 over %d folds: mean %.3f, standard deviation %.3f", folds, statistics.fmean(f1), statistics.pstdev(f1))
+    return spark.createDataFrame(results, found.schema)
+
+
+def total_extraction_funnel(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per split, how many receipts' totals survive annotation, OCR and tagging.
+
+    Each count keeps only receipts of the one before: annotated, with readable
+    text, with the total among the tokens, with it tagged, and with no other
+    number tagged. Receipts of all splits are tagged together, named by split and ``idx``.
+    """
+    model, _ = load_or_train(spark, data_dir, model_path)
+    receipt = F.struct("split", "idx").alias("idx")
+    truths = tables.read_receipt_images(spark, data_dir).select(receipt, true_total("ground_truth").alias("truth"))
+    lookup = truths.join(tables.read_page_sizes(spark, data_dir).select(receipt, "width", "height"), "idx", "left")
+    current = records.latest_records(tables.read_ocr_records(spark, data_dir))
+    clean = tokens.clean_tokens(tokens.explode_tokens(current)).select(receipt, "pos", "text", "box")
+    scored = tagger.tag(model, tagger.token_features(clean, lookup))
+    digits, tagged = ascii_digits("text"), F.col("prediction") == 1
+    is_total = F.coalesce(digits == F.col("truth"), F.lit(False))
+    read = scored.groupBy("idx").agg(
+        F.lit(True).alias("readable"), F.max(is_total).alias("captured"), F.max(is_total & tagged).alias("tagged"),
+        (~F.max(tagged & (digits != "") & ~is_total)).alias("correct"))
+    steps, kept = [], F.col("truth").isNotNull()
+    for name in ("annotated", "readable", "captured", "tagged", "correct"):
+        kept = kept if name == "annotated" else kept & F.coalesce(F.col(name), F.lit(False))
+        steps.append(F.count_if(kept).alias(name))
+    counts = truths.join(read, "idx", "left").groupBy(F.col("idx.split").alias("split")).agg(
+        F.count(F.lit(1)).alias("images"), *steps)
+    return counts.withColumn("pct_correct", labeling.percentage("correct", "annotated"))
+
+
 def prepare_training_set(spark: SparkSession, data_dir: str, fraction: float = TEST_FRACTION,
                          seed: int = SEED, target: str | None = None) -> DataFrame:
     """One example per receipt with a TOTAL word and its hold-out flag, written as a table.
