@@ -152,10 +152,13 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
              .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     groups = (split.groupBy("node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-              .agg(F.sort_array(F.collect_set("doc_id")).alias("members")).where("size(members) > 1")
-              .select("members").distinct())
-    members = settled(groups.select(F.xxhash64("members").alias("node"), F.explode("members").alias("doc_id")),
-                      "near-nodes")
+              .agg(F.sort_array(F.collect_set("doc_id")).alias("members"), F.max("blocks").alias("blocks"))
+              .where("size(members) > 1").groupBy("members").agg(F.max("blocks").alias("blocks")))
+    # Copies meet in most trees. Small nodes with the same first member go to one place, so a set is sent there once.
+    place = F.xxhash64(F.when(F.col("blocks") == 1, F.array(F.get("members", 0))).otherwise(F.col("members")))
+    members = settled(groups.select(place.alias("place"), F.xxhash64("members").alias("node"),
+                                    F.explode("members").alias("doc_id"))
+                      .groupBy("place", "doc_id").agg(F.collect_list("node").alias("nodes")), "near-nodes")
     full = members.join(sets.select("doc_id", "shingles"), "doc_id")
     total = (members.join(sets.select("doc_id", F.length("shingles").alias("bytes")), "doc_id")
              .agg(F.sum("bytes")).first()[0] or 0)
@@ -163,12 +166,12 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[int, int]] = []
-        for _, node in part.groupby("node"):
+        for _, node in part.explode("nodes").groupby("nodes"):
             found += links_within(node["doc_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in node["shingles"]],
                                   percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return (full.groupBy(F.pmod("node", F.lit(tasks)).alias("task"))
+    return (full.groupBy(F.pmod("place", F.lit(tasks)).alias("task"))
             .applyInPandas(compare, "a long, b long"))
 
 
