@@ -29,22 +29,25 @@ TREES = 12
 FIRST_TOKENS, MOST_TOKENS = 2, 8
 #: Documents compared exhaustively in one node.
 NODE_SIZE = 400
-#: Shingles that one comparing task holds on average.
-TASK_SHINGLES = 1_000_000
+#: Shingles hashed at once for all trees.
+PART = 2048
+#: Characters of text that one comparing task holds on average.
+TASK_CHARACTERS = 6_000_000
 
 
 def _paths(shingles: np.ndarray, least: int, most: int) -> np.ndarray:
     """For each tree, a hash of the first ``least``..``most`` minwise tokens."""
-    seeds = mix(np.arange(1, TREES * MOST_TOKENS + 1, dtype=np.uint64)).reshape(TREES, MOST_TOKENS)
-    keys = np.empty((TREES, most - least + 1), np.uint64)
-    for tree in range(TREES):
-        key = np.array([tree + 1], np.uint64)
-        for depth in range(most):
-            tokens = (shingles ^ seeds[tree, depth]) * np.uint64(0x9E3779B97F4A7C15)
-            key = mix(key + (tokens ^ (tokens >> np.uint64(29))).min(keepdims=True))
-            if depth + 1 >= least:
-                keys[tree, depth + 1 - least] = key[0]
-    return keys.view(np.int64)
+    seeds = mix(np.arange(1, TREES * MOST_TOKENS + 1, dtype=np.uint64)).reshape(TREES, MOST_TOKENS, 1)[:, :most]
+    lowest = np.full((TREES, most), np.iinfo(np.uint64).max, np.uint64)
+    for start in range(0, len(shingles), PART):
+        tokens = (shingles[start:start + PART] ^ seeds) * np.uint64(0x9E3779B97F4A7C15)
+        tokens ^= tokens >> np.uint64(29)
+        np.minimum(lowest, tokens.min(axis=2), out=lowest)
+    keys = np.empty((TREES, most), np.uint64)
+    key = np.arange(1, TREES + 1, dtype=np.uint64)
+    for depth in range(most):
+        keys[:, depth] = key = mix(key + lowest[:, depth])
+    return keys[:, least - 1:].view(np.int64)
 
 
 def _signature(texts: pd.Series) -> pd.DataFrame:
@@ -56,10 +59,8 @@ def _signature(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "digest", "nodes"])
 
 
-def _full_set(texts: pd.Series) -> pd.DataFrame:
-    sets = [shingle_set(text) for text in texts]
-    return pd.DataFrame({"shingles": [s.tobytes() for s in sets],
-                         "nodes": [_paths(s, FIRST_TOKENS, MOST_TOKENS).ravel() for s in sets]})
+def _deeper_nodes(texts: pd.Series) -> pd.Series:
+    return pd.Series([_paths(shingle_set(text), FIRST_TOKENS + 1, MOST_TOKENS).ravel() for text in texts])
 
 
 def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -127,24 +128,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that join the representatives of every component."""
-    nodes = classes.select("rep", F.explode("nodes").alias("node"))
-    shared = nodes.groupBy("node").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a <> b")
-    met = small(settled(nodes.join(shared, "node", "left_semi").select("rep").distinct(), "near-met"))
-    full_set = F.pandas_udf(_full_set, "shingles binary, nodes array<long>")
-    sets = settled(docs.join(met, F.col("doc_id") == F.col("rep"), "left_semi")
-                   .select("doc_id", full_set("text").alias("s")).select("doc_id", "s.*"), "near-sets")
+    docs = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    nodes = classes.select(F.col("rep").alias("doc_id"), F.posexplode("nodes").alias("tree", "node"))
+    first = settled(_sized(nodes).where("members > 1"), "near-tops")
 
     # Documents in a small node stop there; those in a large one go on to the first small node below it.
-    depths = MOST_TOKENS - FIRST_TOKENS + 1
-    tops = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.get("nodes", tree * depths))
-    first = settled(_sized(sets.select("doc_id", F.posexplode(tops).alias("tree", "node"))).where("members > 1"), "near-tops")
-    below = F.slice("nodes", F.col("tree") * depths + 2, depths - 1)
-    deeper = _sized(first.where(F.col("members") > NODE_SIZE).select("doc_id", "tree").distinct()
-                    .join(sets.select("doc_id", "nodes"), "doc_id")
+    depths = MOST_TOKENS - FIRST_TOKENS
+    large = first.where(F.col("members") > NODE_SIZE).select("doc_id", "tree")
+    crowded = small(settled(large.select(F.col("doc_id").alias("rep")).distinct(), "near-crowded"))
+    paths = settled(docs.join(crowded, F.col("doc_id") == F.col("rep"), "left_semi")
+                    .select("doc_id", F.pandas_udf(_deeper_nodes, "array<long>")("text").alias("nodes")), "near-paths")
+    below = F.slice("nodes", F.col("tree") * depths + 1, depths)
+    deeper = _sized(large.distinct().join(paths, "doc_id")
                     .select("doc_id", "tree", F.posexplode(below).alias("depth", "node")))
     step = F.struct(F.when(F.col("members") <= NODE_SIZE, F.col("depth")).otherwise(depths), -F.col("depth"), "node", "members")
     stops = (first.where(F.col("members") <= NODE_SIZE).select("doc_id", "node", "members")
-             .union(deeper.groupBy("doc_id", "tree").agg(F.min(step).alias("s")).select("doc_id", "s.node", "s.members").where("members > 1")))
+             .union(deeper.groupBy("doc_id", "tree").agg(F.min(step).alias("s"))
+                    .select("doc_id", "s.node", "s.members").where("members > 1")))
 
     # A node that is still large is dealt into blocks, and every two blocks meet.
     blocks = F.ceil(F.col("members") * 2 / F.lit(NODE_SIZE)).cast("int")
@@ -154,30 +154,30 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     groups = (split.groupBy("node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
               .agg(F.sort_array(F.collect_set("doc_id")).alias("members"), F.max("blocks").alias("blocks"))
               .where("size(members) > 1").groupBy("members").agg(F.max("blocks").alias("blocks")))
-    # Copies meet in most trees. Small nodes with the same first member go to one place, so a set is sent there once.
+    # Copies meet in most trees. Small nodes with the same first member go to one place, so a text is sent there once.
     place = F.xxhash64(F.when(F.col("blocks") == 1, F.array(F.get("members", 0))).otherwise(F.col("members")))
-    members = settled(groups.select(place.alias("place"), F.xxhash64("members").alias("node"),
-                                    F.explode("members").alias("doc_id"))
-                      .groupBy("place", "doc_id").agg(F.collect_list("node").alias("nodes")), "near-nodes")
-    full = members.join(sets.select("doc_id", "shingles"), "doc_id")
-    total = (members.join(sets.select("doc_id", F.length("shingles").alias("bytes")), "doc_id")
-             .agg(F.sum("bytes")).first()[0] or 0)
-    tasks = max(1, math.ceil(total / 8 / TASK_SHINGLES))
+    members = small(settled(
+        groups.select(place.alias("place"), F.hash("members").alias("node"), F.explode("members").alias("doc_id"))
+        .groupBy("place", "doc_id").agg(F.collect_list("node").alias("nodes")), "near-nodes"))
+    sizes = docs.select("doc_id", F.length("text").alias("characters")).join(members, "doc_id")
+    tasks = max(1, math.ceil((sizes.agg(F.sum("characters")).first()[0] or 0) / TASK_CHARACTERS))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[int, int]] = []
+        # Texts shuffle in less space than their shingles, which are random.
+        part["text"] = [shingle_set(text) for text in part["text"]]
         for _, node in part.explode("nodes").groupby("nodes"):
-            found += links_within(node["doc_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in node["shingles"]],
-                                  percent)
+            found += links_within(node["doc_id"].to_numpy(), list(node["text"]), percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return (full.groupBy(F.pmod("place", F.lit(tasks)).alias("task"))
+    return (docs.join(members, "doc_id").groupBy(F.pmod("place", F.lit(tasks)).alias("task"))
             .applyInPandas(compare, "a long, b long"))
 
 
 def _sized(rows: DataFrame) -> DataFrame:
     """``rows`` with the number of ``members`` in each one's ``node``."""
-    return rows.join(rows.groupBy("node").agg(F.count("*").alias("members")), "node")
+    shared = settled(rows.groupBy("node").agg(F.count("*").alias("shared")).where("shared > 1"), "near-shared")
+    return rows.join(small(shared), "node", "left").withColumn("members", F.coalesce("shared", F.lit(1))).drop("shared")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
