@@ -180,7 +180,7 @@ def _sized(rows: DataFrame) -> DataFrame:
     return rows.join(small(shared), "node", "left").withColumn("members", F.coalesce("shared", F.lit(1))).drop("shared")
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns kept."""
-    gone = small(settled(near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("__id")).distinct(), "near"))
+    gone = small(settled(near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("__id")).distinct(), "near"))
     return docs.join(gone, docs["doc_id"] == F.col("__id"), "left_anti")
