@@ -18,6 +18,8 @@ from tillroll.llm import chat_format, html_text, warc_packages
     ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>", "- a\n- b\n  3. c\n  4. d"),
     ("<table><tr><th>Name<th>Price<tr><td>Tea<td>3</table>", "Name | Price\nTea  | 3"),
     ("<div hidden>no</div><span style='display: none'>no</span><script>'</p>'</script>yes<!-- no -->", "yes"),
+    ("a <svg><title>no</title><desc>no</desc><defs><text>no</text></defs><metadata>no</metadata><style>no</style>"
+     "<text>Jan</text><path d='M0 0'/><text>Feb</text></svg>b", "a Jan Feb b"),
     ("<pre>a\n  b</pre>c", "a\n  b\n\nc"), ("<td>lost</td></div></p>end", "lost\nend"),
 ])
 def test_visible_text(html, text):

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title iframe object audio video canvas svg datalist".split())
+UNSEEN = frozenset("head script style template noscript title iframe object audio video canvas datalist".split())
+#: Elements not shown within a drawing, besides those.
+UNSEEN_IN_SVG = frozenset("desc defs metadata".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup html li main menu nav ol p pre section summary table caption thead
     tbody tfoot tr td th ul""".split())
@@ -122,8 +124,10 @@ class _Page(HTMLParser):
             return
         named = dict(attrs)
         seen = top.seen and tag not in UNSEEN and "hidden" not in named and not _HIDDEN_STYLE.search(named.get("style") or "")
-        if tag == "dialog" and "open" not in named:
+        if tag == "dialog" and "open" not in named or tag in UNSEEN_IN_SVG and "svg" in self.names:
             seen = False
+        if seen and self._label(tag):
+            top.flow.text(" ", False)
         own = tag in ("li", "dd", "blockquote", "td", "th", "table")
         if tag in BLOCKS and seen:
             top.flow.end_line()
@@ -148,6 +152,10 @@ class _Page(HTMLParser):
         if top.seen:
             top.flow.text(data, top.keep)
 
+    def _label(self, tag: str) -> bool:
+        """Whether the element is a label of a drawing, which stands apart from the next one."""
+        return tag in ("text", "tspan") and "svg" in self.names
+
     def _nearest(self, *tags: str) -> _Element | None:
         if not any(tag in self.names for tag in tags):
             return None
@@ -171,6 +179,8 @@ class _Page(HTMLParser):
         self.names[tag] -= 1
         if not self.names[tag]:
             del self.names[tag]
+        if element.seen and self._label(tag):
+            outer.text(" ", False)
         if not element.seen or tag not in BLOCKS:
             return
         if element.flow is outer:
