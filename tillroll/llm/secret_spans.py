@@ -86,7 +86,7 @@ def _linked(parts: Column) -> Column:
 
     def nearest(ordered: Column, place: str, none: int, pick) -> Column:
         marks = F.transform(ordered, lambda p: F.struct(*[
-            F.when(_is(p, *kinds), p[place if role == "base" else "start"]).otherwise(none).alias(role)
+            F.when(_is(p, *kinds), p[place]).otherwise(none).alias(role)
             for role, kinds in roles.items()]))
         return running(marks, kind, lambda a, b: F.struct(*[pick(a[role], b[role]).alias(role) for role in roles]))
 
