@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontamination, exact_duplicates, html_text, language_id, near_duplicates, secret_spans
+from tillroll.llm import (byte_bpe, decontamination, exact_duplicates, filter_audit, html_text, language_id, near_duplicates,
+                          secret_spans, sentence_pieces, spelling_variants)
+from tillroll.llm.staging import settled
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,8 +30,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, places and a digest of the secrets in every document."""
     found = secret_spans.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-              for kind, name in enumerate(secret_spans.BASE)]
+    counts = [F.size(secret_spans.of_kind(F.col("base"), name)).cast("long").alias(f"n_{name}") for name in secret_spans.BASE]
     return found.select("doc_id", *counts, F.sha2(secret_spans.span_list(F.col("base")), 256).alias("base_sha256"),
                         secret_spans.span_list(F.array_sort(F.concat("base", "linked"))).alias("spans"))
 
@@ -62,3 +63,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All visible text of every web page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "text")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece counts of every document, with digests of its ids and of the text they decode to."""
+    model = sentence_pieces.read_model()
+    docs = read_table(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", sentence_pieces.encode(spark, F.col("text"), model).alias("tokens"))
+    return encoded.select("doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+                          F.sha2(sentence_pieces.decode(spark, F.col("tokens"), model), 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order, and its fair share of all removals."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents with the more frequent words they are likely misspelt from."""
+    words = settled(spelling_variants.misspelt_words(read_table(spark, data_dir, "documents")), "spelling-words")
+    return spelling_variants.spelling_forms(words)

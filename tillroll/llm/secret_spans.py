@@ -109,6 +109,11 @@ def _linked(parts: Column) -> Column:
     return F.transform(F.filter(joined, complete), lambda x: x["part"])
 
 
+def of_kind(spans: Column, kind: str) -> Column:
+    """The spans of one kind."""
+    return F.filter(spans, lambda s: _is(s, kind))
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     kind = F.array(*[F.lit(k) for k in KINDS])
