@@ -2,14 +2,16 @@
 
 A text is the average embedding of its hashed character n-grams. The model is
 trained by stochastic gradient descent in numpy on a bounded sample of labelled
-documents, its probabilities are calibrated on a part kept aside, and texts
-whose calibrated probability is too low are rejected.
+documents, and its probabilities are calibrated on a part kept aside. That part also
+sets two limits for accepting a text: its probability, which is low between two known
+languages, and the share of its n-grams known from training, which is low in noise and
+in languages never learned.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -22,8 +24,10 @@ from tillroll.llm.shingles import pieces
 UNDETERMINED = "und"
 #: Labelled documents learned from, for each language.
 SAMPLE_PER_LANGUAGE = 500
-BUCKETS, WIDTH, PASSES, RATE = 1 << 15, 16, 8, 2.0
+BUCKETS, WIDTH, PASSES, RATE = 1 << 18, 16, 8, 2.0
 NGRAMS = (1, 2, 3, 4)
+#: Of rightly named documents set aside, the share below which a limit starts, and the part of that value it is set to.
+QUANTILE, MARGIN = 0.01, 0.8
 
 _letters: np.ndarray | None = None
 
@@ -60,13 +64,18 @@ def subwords(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has each bucket's share in each language's score; ``least`` is the lowest accepted probability."""
+    """``weights`` has each bucket's share in each language's score, ``known`` the buckets met in training.
+
+    ``least`` and ``least_known`` are the lowest accepted probability and share of known n-grams.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
+    known: np.ndarray
     sharpness: float = 1.0
     least: float = 0.5
+    least_known: float = 0.0
 
     def probabilities(self, buckets: np.ndarray) -> np.ndarray:
         return _softmax((self.weights[buckets].mean(axis=0) + self.bias) * self.sharpness)
@@ -80,7 +89,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def fit(features: list[tuple[np.ndarray, np.ndarray, int]], languages: list[str], seed: int = 1) -> LanguageModel:
     """Train on ``(buckets, shares, language index)`` and calibrate on every fifth row."""
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), np.zeros(BUCKETS, bool))
     random = np.random.default_rng(seed)
     table = random.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     weights = np.zeros((WIDTH, len(languages)), np.float32)
@@ -98,14 +107,17 @@ def fit(features: list[tuple[np.ndarray, np.ndarray, int]], languages: list[str]
             weights -= rate * np.outer(average, error)
             bias -= rate * np.float32(0.1) * error
             table[buckets] -= rate * 10 * shares[:, None] * back
-    model = LanguageModel(languages, table @ weights, bias)
+    known = np.zeros(BUCKETS, bool)
+    for buckets, _, _ in learned:
+        known[buckets] = True
+    model = LanguageModel(languages, table @ weights, bias, known)
     return _calibrated(model, features[::5])
 
 
 def _calibrated(model: LanguageModel, aside: list[tuple[np.ndarray, np.ndarray, int]]) -> LanguageModel:
-    """Choose the sharpness with the best likelihood, and the acceptance limit with the fewest wrong decisions.
+    """Choose the sharpness with the best likelihood, and the limits from what rightly named documents reach.
 
-    The limit never passes one half: above it, no other language is likelier than the one given.
+    The limit for probabilities never passes one half: above it, no other language is likelier than the one given.
     """
     scores = np.array([shares @ model.weights[buckets] + model.bias for buckets, shares, _ in aside])
     labels = np.array([label for _, _, label in aside])
@@ -113,10 +125,12 @@ def _calibrated(model: LanguageModel, aside: list[tuple[np.ndarray, np.ndarray,
     sharpness = min((2.0 ** k for k in range(-3, 4)),
                     key=lambda s: -np.log(_softmax(scores * s)[rows, labels] + 1e-9).sum())
     chance = _softmax(scores * sharpness)
-    top, right = chance.max(axis=1), chance.argmax(axis=1) == labels
-    limits = np.linspace(1 / len(model.languages), 0.5, 11) if len(model.languages) > 2 else np.array([0.5])
-    least = min(limits, key=lambda x: int((right & (top < x)).sum() + (~right & (top >= x)).sum()))
-    return LanguageModel(model.languages, model.weights, model.bias, float(sharpness), float(least))
+    right = chance.argmax(axis=1) == labels
+    if not right.any():
+        return replace(model, sharpness=float(sharpness))
+    known = np.array([shares @ model.known[buckets] for buckets, shares, _ in aside])
+    least, least_known = (MARGIN * np.quantile(x[right], QUANTILE) for x in (chance.max(axis=1), known))
+    return replace(model, sharpness=float(sharpness), least=float(min(least, 0.5)), least_known=float(least_known))
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -141,7 +155,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
             rows.append((buckets.astype(np.int32), (times / max(1, times.sum())).astype(np.float32)))
         return pd.DataFrame(rows, columns=["buckets", "shares"])
 
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6 < F.element_at(share, F.col("lang")))
+    chosen = labelled.where((F.xxhash64("doc_id") / 2.0 ** 64 + 0.5) < F.element_at(share, F.col("lang")))
     rows = (chosen.select("doc_id", "lang", F.pandas_udf(histogram, "buckets array<int>, shares array<float>")("text")
                           .alias("h")).select("doc_id", "lang", "h.*").toPandas())
     rows = rows[rows["buckets"].map(len) > 0].sort_values(["doc_id", "lang"], kind="stable")
@@ -166,7 +180,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 continue
             chance = model.probabilities(buckets)
             best = int(chance.argmax())
-            rows.append((model.languages[best], float(chance[best]), bool(chance[best] < model.least)))
+            rows.append((model.languages[best], float(chance[best]), bool(chance[best] < model.least or model.known[buckets].mean() < model.least_known)))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "rejected"])
 
     found = F.pandas_udf(predict, "lang_pred string, score double, rejected boolean")("text")

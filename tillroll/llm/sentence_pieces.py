@@ -23,7 +23,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: How the library writes a space.
 SPACE = "▁"
 #: Words remembered with their ids by each Python worker, and the longest one of them.
-WORDS, WORD_LENGTH = 1_000_000, 64
+WORDS, WORD_LENGTH = 400_000, 64
 
 #: More than the characters of any text.
 PLACES = 1 << 40
