@@ -88,3 +88,22 @@ def test_chat_layouts_become_turns(spark):
     assert {r.conv_id: [tuple(t) for t in r.turns] for r in found} == expected
     assert {r.conv_id for r in found if r.unmapped} == {4, 5, 6} and {r.conv_id: r.learned for r in found}[7] == control
     assert chat_format.format_chats(rows.where("false")).count() == 0
+
+
+def test_other_fields_of_a_record_are_ignored(spark):
+    records = [(1, '{"id": 7, "conversations": [{"from": "gpt", "value": "a", "at": {"x": 1}}]}', [("assistant", "a")]),
+               (2, '{"messages": [{"role": "bot", "name": "n"}, {"role": "user", "content": "q"}]}', [("bot", ""), ("user", "q")]),
+               (3, '{"system": "s", "prompt": "p", "response": "r", "prompts": 2}', [("system", "s"), ("user", "p"), ("assistant", "r")])]
+    rows = spark.createDataFrame([(i, 0, r) for i, r, _ in records], "conv_id long, turn long, record string")
+    assert {r.conv_id: [tuple(t) for t in r.turns] for r in chat_format.canonical_turns(rows).collect()} == {i: t for i, _, t in records}
+
+
+def test_fields_may_be_columns_and_texts_very_long(spark):
+    made = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("x").alias("source"), F.lit("assistant").alias("role"),
+                                 F.repeat(F.lit("long <| "), F.lit(3_000_000)).alias("text"))
+    found = chat_format.format_chats(made.union(made)).select(F.length(chat_format.learned_text(F.col("segments"))), "unmapped").collect()
+    assert [tuple(r) for r in found] == [(48_000_000, 0)]
+    nested = made.select("conv_id", "turn", F.array(F.struct("role", F.lit("hi").alias("content"), "source")).alias("messages"))
+    assert chat_format.canonical_turns(nested).first().turns == [("assistant", "hi")]
+    with pytest.raises(ValueError, match="no layout"):
+        chat_format.format_chats(made.drop("role"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (byte_bpe, decontamination, exact_duplicates, filter_audit, html_text, language_id, near_duplicates,
-                          secret_spans, sentence_pieces, spelling_variants)
+from tillroll.llm import (byte_bpe, chat_format, decontamination, exact_duplicates, filter_audit, html_text, language_id, near_duplicates,
+                          secret_spans, sentence_pieces, spelling_variants, warc_packages)
 from tillroll.llm.staging import settled
 
 
@@ -83,3 +83,30 @@ def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of all documents with the more frequent words they are likely misspelt from."""
     words = settled(spelling_variants.misspelt_words(read_table(spark, data_dir, "documents")), "spelling-words")
     return spelling_variants.spelling_forms(words)
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Chat records formatted and read back: turns and learned text of each conversation, as counts and digests."""
+    chats = chat_format.format_chats(records)
+    read = chats.select("conv_id", chat_format.read_turns(F.col("formatted")).alias("turns"),
+                        chat_format.learned_text(F.col("segments")).alias("learned"),
+                        F.length("formatted").cast("long").alias("formatted_chars"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                       "formatted_chars")
+
+
+def packaged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as packaged web archives and read back: sizes, digests, and which record each revisit refers to."""
+    pages = read_table(spark, data_dir, "pages").select(
+        F.col("page_id").alias("record_id"), F.col("url").alias("target_uri"), F.col("html").cast("binary").alias("payload"))
+    found = warc_packages.read_packages(warc_packages.write_packages(pages))
+
+    def number(urn: str) -> Column:
+        return F.nullif(F.regexp_extract(urn, ":(-?[0-9]*)>$", 1), F.lit("")).cast("long")
+
+    return found.select(number("record_id").alias("page_id"), "payload_bytes",
+                        F.when(F.col("record_type") == "response", F.sha2("payload", 256))
+                        .otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+                        "record_type", number("refers_to").alias("refers_to"))
