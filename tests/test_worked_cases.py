@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of_spark
+from tillroll import schemas
 from tillroll.functions.annotation import annotation_problem, gt_parse_keys, normalize_robust, total_price_raw
 from tillroll.operators import layout, ocr, tagger
-from tillroll.plans import tagging
+from tillroll.plans import records, tagging
 from tillroll.sources import versioned
 from tillroll.sources.workspace import job_folder
 from tillroll.streaming import labels
@@ -28,6 +31,11 @@ def _annotation(price: str) -> str:
     (_annotation("[]"), None, None, "no_price"),
     (_annotation("null"), None, None, "no_price"),
     (_annotation('"free"'), "free", None, "unparsable"),
+    (_annotation("5") + "]", None, None, "bad_json"),
+    (_annotation("5") + "] junk [", None, None, "bad_json"),
+    (_annotation("5") + ", 0]", None, None, "bad_json"),
+    ('{"gt_parse": {"total": {"tax": {"rate": 1}, "note": "a } 7", "total_price": 25000.50}}}', "25000.50", "25000", None),
+    ('{"total": {"total_price": 1}, "gt_parse": {"total": {"total_price": [-2.50E+1]}}}', "-2.50E+1", "2501", None),
     (_annotation("5") + " junk", None, None, "bad_json"),
     ('{"gt_parse": {"total": [1]}}', None, None, "total_not_object"),
     ('{"gt_parse": {"menu": 1}}', None, None, "no_total"),
@@ -115,3 +123,40 @@ def test_a_model_remembers_its_holdout(spark, data_root):
     assert tagging.latest_model_path(spark, tagging.model_home(spark, data_dir)) == path
     losses = tagging.train_total_tagger(spark, data_dir, max_iter=3).collect()
     assert [r["pass"] for r in losses] == [1, 2, 3]
+
+
+def test_record_table_merges_each_file_once(spark, tmp_path):
+    """Made-up records in three files, merged one after another or at once."""
+    seg = {"box": None, "text": "75,000", "conf": 0.8}
+    day = lambda n: dt.datetime(2026, 3, n)
+    files = [[(i, "train", "a", [seg], day(2)) for i in range(40)],
+             [(3, "train", "b", [seg, seg], day(3)), (3, "train", "b", [seg, seg], day(3)), (3, "test", None, [], day(1))],
+             [(3, "train", "old", [seg], day(1))]]
+    folder, target = f"{tmp_path}/ocr_records.parquet", f"{tmp_path}/table"
+    counts = []
+    for rows in files:
+        spark.createDataFrame(rows, schemas.OCR_RECORDS).coalesce(1).write.mode("append").parquet(folder)
+        merged = records.current_ocr_records(spark, str(tmp_path), target)
+        counts.append(len({path.rsplit("/", 2)[0] for path in merged.inputFiles()}))
+    again = rows_of_spark(records.current_ocr_records(spark, str(tmp_path), target))
+    assert again == rows_of_spark(merged) == rows_of_spark(records.current_ocr_records(spark, str(tmp_path)))
+    row = merged.where("idx = 3 and split = 'train'").first()
+    assert (row.ground_truth, len(row.ocr), row.copies) == ("b", 2, 4) and merged.count() == 41
+    # The later files touch one or two buckets; all others stay in the first run's folder.
+    assert counts[0] == 1 and counts[-1] in (2, 3)
+
+
+def test_no_shuffle_carries_image_bytes(spark, tmp_path, monkeypatch):
+    """Made-up images in four files, with more keys wanted than may be broadcast at once."""
+    monkeypatch.setattr(ocr, "BROADCAST_ROWS", 1)
+    rows = spark.range(40).select(F.col("id").alias("idx"), F.lit("train").alias("split"), F.encode(F.col("id").cast("string"), "utf-8").alias("content"),
+                                  F.lit(None).cast("string").alias("ground_truth"))
+    rows.repartition(4).write.parquet(f"{tmp_path}/images")
+    images = spark.read.parquet(f"{tmp_path}/images")
+    wanted = spark.range(0, 40, 3).select(F.lit("train").alias("split"), F.col("id").alias("idx"), (F.col("id") * 2).alias("truth"))
+    blocks = list(ocr.images_of_keys(images, wanted))
+    assert len(blocks) == 4
+    assert sorted((r.idx, int(r.content), r.truth) for b in blocks for r in b.collect()) == [(i, i, 2 * i) for i in range(0, 40, 3)]
+    for block in blocks:
+        plan = block._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan

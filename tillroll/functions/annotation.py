@@ -7,6 +7,8 @@ natively, so no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,14 +24,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_annotation(gt: Column | str) -> Column:
-    """The annotation as a VARIANT; NULL for NULL or malformed JSON and for objects that repeat a key."""
-    return F.when(is_json(gt), F.try_parse_json(_col(gt)))
+def is_json(gt: Column | str) -> Column:
+    """Whether the text is one JSON value with nothing after it; repeated keys are allowed.
 
+    The text must be the only element of an array around it. A bracket that closes this
+    array early would hide what follows, so a second element behind the text must be seen too.
+    """
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), _col(gt), F.lit(end))) for end in ("]", ",0]"))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
 
-def is_json(gt: Column | str) -> Column:
-    """Whether the text is one JSON value with nothing after it; repeated keys are allowed."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(gt), F.lit("]"))) == 1, F.lit(False))
+
+def _numbers_as_written(gt: Column) -> Column:
+    """The JSON text with its numbers in quotes, so that parsing keeps their digits and exponents."""
+    return F.regexp_replace(gt, r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out a single time, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _object_at(gt: Column, path: str) -> Column:
@@ -46,22 +58,19 @@ def total_price_raw(gt: Column | str, path: str = TOTAL_PRICE_PATH) -> Column:
     ``total`` that is not an object (object-key paths do not descend into lists),
     a JSON null and an empty list.
     """
-    gt = _col(gt)
-    value = F.try_variant_get(parse_annotation(gt), path, "variant")
-    is_list = F.schema_of_variant(value).startswith("ARRAY")
-    first = F.when(is_list, F.try_variant_get(value, "$[0]", "variant")).otherwise(value)
-    text = F.try_variant_get(first, "$", "string")
-    # A number's text comes from the annotation, since parsing drops final zeros and exponents.
-    parent, _, key = path.rpartition(".")
-    total = F.get_json_object(gt, parent)
-    written = F.regexp_extract(gt, rf'"{parent.rpartition(".")[2]}"\s*:\s*\{{[^{{}}]*?"{key}"\s*:\s*\[?\s*(-?[0-9][0-9.eE+-]*)', 1)
-    number = F.schema_of_variant(first).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
-    exact = F.when(number & (written.try_cast("double") == text.try_cast("double")), written).otherwise(text)
-    # Objects that repeat a key cannot be parsed whole; their value is read by its path.
-    plain = F.get_json_object(gt, path)
-    repeated = F.when(plain.startswith("["), F.get_json_object(gt, f"{path}[0]")).otherwise(plain)
-    return (F.when(value.isNotNull(), exact)
-            .when(parse_annotation(gt).isNull() & is_json(gt) & total.startswith("{"), repeated))
+    def first_text(value: Column) -> Column:
+        is_list = F.schema_of_variant(value).startswith("ARRAY")
+        return F.try_variant_get(value, F.when(is_list, "$[0]").otherwise("$"), "string")
+
+    def price(text: Column) -> Column:
+        # Objects that repeat a key cannot be parsed whole; their value is read by its path.
+        plain = F.get_json_object(text, path)
+        repeated = F.when(plain.startswith("["), F.get_json_object(text, f"{path}[0]")).otherwise(plain)
+        is_object = F.get_json_object(text, path.rpartition(".")[0]).startswith("{")
+        return _once(F.try_parse_json(text), lambda value: F.when(
+            value.isNotNull(), _once(F.try_variant_get(value, path, "variant"), first_text)).when(is_object, repeated))
+
+    return _once(F.when(is_json(gt), _numbers_as_written(_col(gt))), price)
 
 
 def normalize_robust(raw: Column | str) -> Column:

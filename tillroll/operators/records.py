@@ -67,19 +67,23 @@ def latest_records(records: DataFrame, boxes: bool = True) -> DataFrame:
     return latest_per_receipt(ordered, ["ground_truth", "ocr", "written_at"])
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """The current record of every receipt and ``copies``, the rows found for its key."""
-    ordered = records.withColumn(ORDER, record_order(full=True))
-    best = ordered.groupBy(*KEY).agg(
+def current_records(records: DataFrame, key: list[str] = KEY) -> DataFrame:
+    """The current record of every receipt and ``copies``, the rows found for its key.
+
+    Rows that are already settled bring their ``copies`` along.
+    """
+    if "copies" not in records.columns:
+        records = records.withColumn("copies", F.lit(1).cast("long"))
+    best = records.withColumn(ORDER, record_order(full=True)).groupBy(*key).agg(
         F.max_by(F.struct("ground_truth", "ocr", "written_at"), F.col(ORDER)).alias("_best"),
-        F.count(F.lit(1)).alias("copies"),
+        F.sum("copies").alias("copies"),
     )
     return best.select(
         "idx", "split",
         F.col("_best.ground_truth").alias("ground_truth"),
         F.col("_best.ocr").alias("ocr"),
         F.col("_best.written_at").alias("written_at"),
-        "copies",
+        "copies", *[k for k in key if k not in KEY],
     )
 
 
@@ -87,24 +91,10 @@ def upsert_current_records(current: DataFrame | None, incoming: DataFrame) -> Da
     """Merge new raw records into a current-record table keyed by ``(split, idx)``.
 
     A key's row is replaced when an incoming record orders higher; ``copies``
-    adds the incoming rows. Merging the same settled table into itself is a no-op
-    for the chosen rows.
+    adds the incoming rows.
     """
-    fresh = current_records(incoming)
-    if current is None:
-        return fresh
-    both = current.unionByName(fresh).withColumn(ORDER, record_order(full=True))
-    merged = both.groupBy(*KEY).agg(
-        F.max_by(F.struct("ground_truth", "ocr", "written_at"), F.col(ORDER)).alias("_best"),
-        F.max("copies").alias("copies"),
-    )
-    return merged.select(
-        "idx", "split",
-        F.col("_best.ground_truth").alias("ground_truth"),
-        F.col("_best.ocr").alias("ocr"),
-        F.col("_best.written_at").alias("written_at"),
-        "copies",
-    )
+    fresh = incoming.withColumn("copies", F.lit(1).cast("long"))
+    return current_records(fresh if current is None else current.unionByName(fresh))
 
 
 def record_figures(records: DataFrame, low_confidence: float = LOW_CONFIDENCE,

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators import labeling, profile, records, tokens
 from tillroll.plans import sql_parts as _q
-from tillroll.sources import tables, versioned
+from tillroll.sources import keyed, tables
 from tillroll.sources.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -35,18 +35,18 @@ def _figures(spark: SparkSession, data_dir: str, split: str | None, with_confs:
 # ---- settling restarts -----------------------------------------------------------------
 
 def current_ocr_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the settled records (one per receipt, with ``copies``) into a record table.
+    """Upsert the OCR records into a table of one record per receipt, with ``copies``.
 
-    The table is published as a new version of ``target`` (a fresh folder under
-    the shared folder by default); the returned rows are read back from it.
+    Each file of records is an increment. Files merged before are not read again, so
+    ``copies`` counts every delivered row once, and only buckets with a new row's receipt
+    are rewritten. ``target`` is the table's folder, by default a fresh one under the
+    shared folder; the returned rows are read back from it.
     """
     target = target or job_folder(spark, "current_ocr_records")
-    raw = tables.read_ocr_records(spark, data_dir)
-    existing = versioned.committed_versions(spark, target)
-    current = versioned.read_current(spark, target) if existing else None
-    merged = records.upsert_current_records(current, raw)
-    versioned.write_version(merged, target)
-    return versioned.read_current(spark, target)
+    new = keyed.new_increments(spark, target, tables.ocr_record_files(spark, data_dir))
+    rows = tables.read_ocr_record_files(spark, new).withColumn("copies", F.lit(1).cast("long"))
+    keyed.upsert(rows, target, records.KEY, new, records.current_records)
+    return keyed.read_keyed(spark, target, rows.schema).select("idx", "split", "ground_truth", "ocr", "written_at", "copies")
 
 
 def restart_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ filters (such as the split) down to the Parquet scan.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,17 @@ def read_ocr_records(spark: SparkSession, data_dir: str, split: str | None = Non
     return df if split is None else df.filter(F.col("split") == split)
 
 
+def ocr_record_files(spark: SparkSession, data_dir: str) -> list[str]:
+    """Paths of the files that hold the raw OCR records."""
+    files = spark.read.schema(schemas.OCR_RECORDS).parquet(table_path(data_dir, OCR_RECORDS)).inputFiles()
+    return sorted(map(unquote, files))
+
+
+def read_ocr_record_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Raw OCR records of some of the files; no files have no rows."""
+    return spark.read.schema(schemas.OCR_RECORDS).parquet(*files) if files else spark.createDataFrame([], schemas.OCR_RECORDS)
+
+
 def read_labeled_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled-words table as stored, repeats included."""
     return spark.read.schema(schemas.LABELED_WORDS).parquet(table_path(data_dir, LABELED_WORDS))
