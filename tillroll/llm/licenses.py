@@ -27,8 +27,8 @@ TEMPLATES = {
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"
                      " provided that the following conditions are met."],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms. Neither the name of the copyright holder nor the"
-                     " names of its contributors may be used to endorse or promote products derived from this software."],
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+                     " products derived from this software without specific prior written permission."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
@@ -39,11 +39,13 @@ TEMPLATES = {
                 "GNU General Public License Version 2, June 1991."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "GNU General Public License Version 3, 29 June 2007."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                 "GNU Lesser General Public License Version 3, 29 June 2007."],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
             " documentation files, to deal in the Software without restriction."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["Mozilla Public License Version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved.", "Proprietary and confidential."],
 }
@@ -51,8 +53,12 @@ TEMPLATES = {
 LEAST = 0.6
 #: Names of files that hold the licence of their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
-_USUAL = re.compile(r"licen[cs]e|copyright|rights reserved|redistribution|permission is|public domain|proprietary", re.I)
+#: Licences whose wording others contain too; they count only where none of those is found.
+WEAKER_THAN = {"BSD-2-Clause": {"BSD-3-Clause"}, "proprietary": set(TEMPLATES) - {"proprietary"}}
+_USUAL = re.compile(r"licen[cs]e|copyright|endorse or promote|rights reserved|redistribution|permission is|public domain|proprietary", re.I)
 _SENTENCE = re.compile(r"(?<=[.;])\s+(?=[A-Z])")
+_BLANK = re.compile(r"\n[ \t\r*#/;%-]*\n")
+_MARKS = re.compile(r"\s*\n[\s*#/;%-]*")
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 
@@ -74,15 +80,19 @@ def _vectors() -> tuple[dict[str, float], float, list[tuple[str, dict[str, float
 
 
 def _notices(text: str) -> Iterator[str]:
-    """Lines with a licence's usual words, and their sentences."""
+    """Sentences with a licence's usual words, and the lines and paragraphs they stand in.
+
+    A paragraph's lines are joined first, without the marks that make them comments.
+    """
     end = 0
     while found := _USUAL.search(text, end):
-        start = max(end, text.rfind("\n", end, found.start()) + 1)
-        end = text.find("\n", found.end())
-        end = len(text) if end < 0 else end
-        line = text[start:end]
-        yield line
-        yield from _SENTENCE.split(line)
+        start = max((m.end() for m in _BLANK.finditer(text, end, found.start() + 1)), default=end)
+        blank = _BLANK.search(text, found.end())
+        end = blank.start() if blank else len(text)
+        yield from (line for line in text[start:end].split("\n") if _USUAL.search(line))
+        joined = _MARKS.sub(" ", text[start:end])
+        yield joined
+        yield from (sentence for sentence in _SENTENCE.split(joined) if _USUAL.search(sentence))
 
 
 @functools.lru_cache(maxsize=10_000)
@@ -93,19 +103,23 @@ def _closest(passage: str) -> tuple[float, str]:
     return max((sum(x * words.get(w, 0.0) for w, x in vector.items()) / length, name) for name, vector in vectors)
 
 
-def closest_licence(text: str | None, whole: bool = False) -> tuple[str | None, float]:
+def closest_licence(text: str | None) -> tuple[str | None, float]:
     """The licence whose template is closest to any notice in the text, with the cosine.
 
-    Notices are lines with a licence's usual words, and their sentences; with
-    ``whole``, the text itself is one too. Below ``LEAST`` the licence is null.
+    Notices are paragraphs, lines and sentences with a licence's usual words. Below
+    ``LEAST`` the licence is null. "All rights reserved" and the like stand above many
+    licences, so they count only where no licence is found.
     """
-    best = (0.0, None)
+    best: dict[str, float] = {}
     for notice in _notices(text or ""):
-        closest = _closest if len(notice) < 500 else _closest.__wrapped__  # only short ones recur
-        best = max(best, closest(notice), key=lambda x: x[0])
-    if whole and text:
-        best = max(best, _closest.__wrapped__(text), key=lambda x: x[0])
-    return (best[1], best[0]) if best[0] >= LEAST else (None, best[0])
+        score, name = (_closest if len(notice) < 500 else _closest.__wrapped__)(notice)  # only short ones recur
+        best[name] = max(score, best.get(name, 0.0))
+    found = {name for name, score in best.items() if score >= LEAST}
+    kept = [name for name in found if not WEAKER_THAN.get(name, set()) & found]
+    if not kept:
+        return None, max(best.values(), default=0.0)
+    name = max(kept, key=lambda name: (best[name], name))
+    return name, best[name]
 
 
 def scan_licences(files: DataFrame) -> DataFrame:
@@ -116,13 +130,12 @@ def scan_licences(files: DataFrame) -> DataFrame:
     files in a directory the best match counts, ties going to the first name.
     A null path inherits nothing, and null or empty texts have no notice.
     """
-    def match(names: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        found = [closest_licence(text, bool(name and re.search(LICENCE_FILE, name))) for name, text in zip(names, texts)]
-        return pd.DataFrame(found, columns=["licence", "score"])
+    def match(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([closest_licence(text) for text in texts], columns=["licence", "score"])
 
     rest = [c for c in files.columns if c not in ("path", "text", "licence", "score", "found_in")]
     name = F.element_at(F.split("path", "/"), -1)
-    own = files.select("path", *rest, F.pandas_udf(match, "licence string, score double")(name, "text").alias("__own"),
+    own = files.select("path", *rest, F.pandas_udf(match, "licence string, score double")("text").alias("__own"),
                        F.regexp_replace("path", "/?[^/]*$", "").alias("__dir"))
     granted = (own.where(name.rlike(LICENCE_FILE) & F.col("__own.licence").isNotNull()).groupBy("__dir")
                .agg(F.max(F.struct("__own.score", "__own.licence")).alias("granted")))

@@ -93,10 +93,12 @@ class Vocabulary(dict):
 
     def check(self) -> None:
         """Compare the words met since the last check with the library, and forget long ones and surplus ones."""
-        # The library puts a space before a text, so it gets the word without its first one.
-        for word, ids in zip(self.unchecked, self.library.encode([word[1:] for word in self.unchecked])):
-            if word[0] == SPACE and word != SPACE and np.asarray(ids, "<u4").tobytes() != self[word]:
-                raise ValueError(f"the library encodes {word[:80]!r} otherwise; is this a merge-type vocabulary?")
+        for start in range(0, len(self.unchecked), 10_000):
+            words = self.unchecked[start:start + 10_000]
+            # The library puts a space before a text, so it gets the word without its first one.
+            for word, ids in zip(words, self.library.encode([word[1:] for word in words])):
+                if word[0] == SPACE and word != SPACE and np.asarray(ids, "<u4").tobytes() != self[word]:
+                    raise ValueError(f"the library encodes {word[:80]!r} otherwise; is this a merge-type vocabulary?")
         for word in self.unchecked if len(self) <= WORDS else list(self):
             if len(word) > WORD_LENGTH or len(self) > WORDS:
                 del self[word]
