@@ -1,6 +1,6 @@
 """Exact duplicates by deterministic block naming.
 
-Texts are cut into fixed-size blocks. All blocks are sorted, and each distinct
+Texts are cut into fixed-size blocks. All blocks are sorted (by a digest first), and each distinct
 block gets an integer name. Pairs of adjacent names are then named the same way
 until every document has a single name. Names come from comparing contents,
 not from hashes, so documents share a name exactly when their texts are equal.
@@ -25,7 +25,7 @@ BLOCK = 16384
 def named(blocks: DataFrame) -> DataFrame:
     """Replace ``block`` (a non-null string) by ``name``, an integer for each distinct block.
 
-    Rows need a column ``row``; all other columns are kept. One shuffle sorts the
+    Rows need a column ``row`` and none named ``digest``; all other columns are kept. One shuffle sorts the
     blocks into ranges. ``row`` is part of the sort key, so even a block that a
     third of all rows share spreads over many ranges. Each range counts its
     distinct blocks; how many came before it follows from one summary row a range.
@@ -54,7 +54,9 @@ def named(blocks: DataFrame) -> DataFrame:
                                              pa.array([rank], pa.int64()), pa.array([last], pa.string())],
                                              [f.name for f in keys] + ["part", "rank", "edge"])
 
-    ranked = settled(blocks.repartitionByRange("block", "row").sortWithinPartitions("block").mapInArrow(ranks, schema),
+    # Spark samples the keys of the ranges to its driver, so they are short digests. Blocks are compared whole within a range.
+    short = blocks.withColumn("digest", F.unhex(F.sha2("block", 256)))
+    ranked = settled(short.repartitionByRange("digest", "row").sortWithinPartitions("digest", "block").mapInArrow(ranks, schema),
                      "block-names")
     parts = (ranked.where("edge is not null").groupBy("part")
              .agg(F.min_by("edge", "rank").alias("first"), F.max_by("edge", "rank").alias("last"),

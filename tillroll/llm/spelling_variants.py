@@ -129,8 +129,8 @@ def spelling_forms(words: DataFrame) -> DataFrame:
     ``TIMES`` as frequent as the word. ``root`` is where following forms ends: the word
     itself if it has none.
     """
-    pairs = near_words(words)
-    both = pairs.union(pairs.select("near", "word"))
+    both = (near_words(words).select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))).alias("p"))
+            .select("p.*"))
     counts = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     near = (both.join(counts, "near").groupBy("word")
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")))
