@@ -17,6 +17,8 @@ from tillroll.llm import chat_format, html_text, warc_packages
     ("<title>t</title><p>one<p>two <b>bold</b>  x<br>y", "one\n\ntwo bold x\ny"),
     ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>", "- a\n- b\n  3. c\n  4. d"),
     ("<table><tr><th>Name<th>Price<tr><td>Tea<td>3</table>", "Name | Price\nTea  | 3"),
+    ("<table><tr><td>a<td>b ||<tr><td>c |<td></table>", "a   | b ||\nc |"),
+    ("<button>ok</button><select><option>one<option>two</select>", "ok one two"),
     ("<div hidden>no</div><span style='display: none'>no</span><script>'</p>'</script>yes<!-- no -->", "yes"),
     ("a <svg><title>no</title><desc>no</desc><defs><text>no</text></defs><metadata>no</metadata><style>no</style>"
      "<text>Jan</text><path d='M0 0'/><text>Feb</text></svg>b", "a Jan Feb b"),

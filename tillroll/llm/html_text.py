@@ -153,8 +153,8 @@ class _Page(HTMLParser):
             top.flow.text(data, top.keep)
 
     def _label(self, tag: str) -> bool:
-        """Whether the element is a label of a drawing, which stands apart from the next one."""
-        return tag in ("text", "tspan") and "svg" in self.names
+        """Whether the element is a control or a label of a drawing, which stand apart from the next one."""
+        return tag in ("option", "button") or tag in ("text", "tspan") and "svg" in self.names
 
     def _nearest(self, *tags: str) -> _Element | None:
         if not any(tag in self.names for tag in tags):
@@ -222,7 +222,9 @@ def _aligned(rows: list[list[list[str]]]) -> list[str]:
     for row in rows:
         for k in range(max(map(len, row), default=0)):
             cells = [cell[k] if k < len(cell) else "" for cell in row]
-            lines.append(" | ".join(cell.ljust(width) for cell, width in zip(cells, widths)).rstrip(" |"))
+            while cells and not cells[-1]:
+                cells.pop()
+            lines.append(" | ".join(cell.ljust(width) for cell, width in zip(cells, widths)).rstrip(" "))
     return lines
 
 
