@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 MODEL_FILE = "piece_bpe_32k.model"
 #: How the library writes a space.
 SPACE = "▁"
-#: Words remembered with their ids by each Python worker, and the longest one of them.
-WORDS, WORD_LENGTH = 400_000, 64
+#: Words remembered with their ids before the older ones not met again are forgotten, and the longest one of them.
+WORDS, WORD_LENGTH = 300_000, 64
 
 #: More than the characters of any text.
 PLACES = 1 << 40
@@ -61,7 +61,8 @@ def merged(word: str, order: dict[str, int]) -> list[str]:
 class Vocabulary(dict):
     """Packed ids by word, worked out when a word is first met.
 
-    ``unchecked`` has the words met since ``check`` last compared them with the library.
+    ``unchecked`` has the words met since ``check`` last compared them with the library,
+    ``older`` those remembered from before; they move back when met again.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -77,8 +78,12 @@ class Vocabulary(dict):
             raise ValueError("the vocabulary has pieces that reach over a space")
         self.ends = [np.uint32(i).astype("<u4").tobytes() for i in (library.bos_id(), library.eos_id())]
         self.unchecked: list[str] = []
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        if word in self.older:
+            self[word] = ids = self.older.pop(word)
+            return ids
         ids = b"".join(self.packed[s] if s in self.packed else b"".join(self.bytes[b] for b in s.encode())
                        for s in merged(word, self.order))
         self.unchecked.append(word)
@@ -92,17 +97,20 @@ class Vocabulary(dict):
         return start + b"".join(map(self.__getitem__, words)) + end
 
     def check(self) -> None:
-        """Compare the words met since the last check with the library, and forget long ones and surplus ones."""
+        """Compare the words met since the last check with the library, and forget long ones and old ones."""
         for start in range(0, len(self.unchecked), 10_000):
             words = self.unchecked[start:start + 10_000]
             # The library puts a space before a text, so it gets the word without its first one.
             for word, ids in zip(words, self.library.encode([word[1:] for word in words])):
                 if word[0] == SPACE and word != SPACE and np.asarray(ids, "<u4").tobytes() != self[word]:
                     raise ValueError(f"the library encodes {word[:80]!r} otherwise; is this a merge-type vocabulary?")
-        for word in self.unchecked if len(self) <= WORDS else list(self):
-            if len(word) > WORD_LENGTH or len(self) > WORDS:
+        for word in self.unchecked:
+            if len(word) > WORD_LENGTH:
                 del self[word]
         self.unchecked.clear()
+        if len(self) > WORDS:
+            self.older = dict(self)
+            self.clear()
 
 
 @functools.lru_cache(maxsize=2)
