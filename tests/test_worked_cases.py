@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of_spark
 from tillroll import schemas
 from tillroll.functions.annotation import annotation_problem, gt_parse_keys, normalize_robust, total_price_raw
-from tillroll.operators import layout, ocr, tagger
+from tillroll.operators import labeling, layout, misses, ocr, tagger
 from tillroll.plans import records, tagging
 from tillroll.sources import versioned
 from tillroll.sources.workspace import job_folder
-from tillroll.streaming import labels
+from tillroll.streaming import labels, retries
 
 
 def _annotation(price: str) -> str:
@@ -160,3 +160,42 @@ def test_no_shuffle_carries_image_bytes(spark, tmp_path, monkeypatch):
     for block in blocks:
         plan = block._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_causes_of_missed_totals(spark):
+    """Made-up receipts with a total of 12345."""
+    texts = {1: [], 2: ["TOTAL", "12,345.00"], 3: ["12", "345"], 4: ["12", "x", "345"], 5: ["I2,34S"], 6: ["No 9123456"], 7: ["12745", "1"],
+             8: ["99"], 9: ["12345", "7"], 10: [None, "  "], 11: ["1", "2", "3", "4", "5"], 12: ["112", "345"]}
+    rows = [(i, "train", _annotation('"12,345.00"'), [(None, t, 1.0) for t in found]) for i, found in texts.items()]
+    rows += [(20, "train", None, [(None, "5", 1.0)]), (21, "train", _annotation("null"), [])]
+    current = spark.createDataFrame([(*r, None) for r in rows], schemas.OCR_RECORDS)
+    assert {r.idx: r.cause for r in misses.explain_misses(current).collect()} == {
+        1: "no_text", 2: "cents", 3: "parts", 4: "absent", 5: "letters", 6: "inside", 7: "one_digit", 8: "absent", 10: "no_text",
+        11: "parts", 12: "absent"}
+
+
+def test_failed_images_are_read_again_after_a_stop(spark):
+    """Made-up images; receipt 2 fails twice, 9 always, and the recogniser breaks down in the second round."""
+    home = job_folder(spark, "retries")
+    png = bytes.fromhex("89504E470D0A1A0A0000000D49484452") + bytes(16)
+    images = [(1, "train", png, None), (2, "train", png, None), (9, "test", png, None), (3, "train", None, None), (4, "train", b"x", None)]
+    spark.createDataFrame(images, schemas.RECEIPT_IMAGES).write.parquet(f"{home}/images")
+    down, tried = [True], []
+
+    def read(rows):
+        tried.append(rows.select("attempt").first())
+        if len(tried) == 2 and down.pop():
+            raise RuntimeError("the recogniser is down")
+        failed = (F.col("idx") == 9) | (F.col("idx") == 2) & (F.col("attempt") <= 2)
+        return rows.select("idx", "split", "ground_truth", F.array().cast(schemas.OCR).alias("ocr"), F.when(failed, "busy").alias("error"))
+
+    def run():
+        stream = spark.readStream.schema(schemas.RECEIPT_IMAGES).parquet(f"{home}/images")
+        retries.start_retrying_stream(stream, read, f"{home}/sink", f"{home}/checkpoint", max_attempts=4).awaitTermination()
+
+    with pytest.raises(Exception, match="the recogniser is down"):
+        run()
+    run()
+    run()
+    assert sorted((r.idx, r.outcome, r.attempt) for r in retries.finished(spark, f"{home}/sink").collect()) == [
+        (1, "ok", 1), (2, "ok", 3), (3, "unreadable", 0), (4, "unreadable", 0), (9, "given_up", 4)]

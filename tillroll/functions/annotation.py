@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 TOTAL_PRICE_PATH = "$.gt_parse.total.total_price"
 TOTAL_PATH = "$.gt_parse.total"
 GT_PARSE_PATH = "$.gt_parse"
+MENU_PATH = "$.gt_parse.menu"
 
 NORMALIZE_MODES = ("robust", "dot_cents", "separators")
 
@@ -50,6 +51,24 @@ def _object_at(gt: Column, path: str) -> Column:
     return F.when(is_json(gt) & found.startswith("{"), found)
 
 
+def _first_text(value: Column) -> Column:
+    """A variant's text, or that of its first element if it is a list."""
+    is_list = F.schema_of_variant(value).startswith("ARRAY")
+    return F.try_variant_get(value, F.when(is_list, "$[0]").otherwise("$"), "string")
+
+
+def item_prices_raw(gt: Column | str) -> Column:
+    """Raw prices of the receipt's items, whose ``menu`` is one object or a list of objects.
+
+    Each is read like a raw total; items without a price give NULL.
+    """
+    def prices(value: Column) -> Column:
+        items = F.coalesce(F.try_variant_get(value, MENU_PATH, "array<variant>"), F.array(F.try_variant_get(value, MENU_PATH, "variant")))
+        return F.transform(items, lambda item: _once(F.try_variant_get(item, "$.price", "variant"), _first_text))
+
+    return _once(F.try_parse_json(F.when(is_json(gt), _numbers_as_written(_col(gt)))), prices)
+
+
 def total_price_raw(gt: Column | str, path: str = TOTAL_PRICE_PATH) -> Column:
     """Raw annotated total as a string.
 
@@ -58,17 +77,13 @@ def total_price_raw(gt: Column | str, path: str = TOTAL_PRICE_PATH) -> Column:
     ``total`` that is not an object (object-key paths do not descend into lists),
     a JSON null and an empty list.
     """
-    def first_text(value: Column) -> Column:
-        is_list = F.schema_of_variant(value).startswith("ARRAY")
-        return F.try_variant_get(value, F.when(is_list, "$[0]").otherwise("$"), "string")
-
     def price(text: Column) -> Column:
         # Objects that repeat a key cannot be parsed whole; their value is read by its path.
         plain = F.get_json_object(text, path)
         repeated = F.when(plain.startswith("["), F.get_json_object(text, f"{path}[0]")).otherwise(plain)
         is_object = F.get_json_object(text, path.rpartition(".")[0]).startswith("{")
         return _once(F.try_parse_json(text), lambda value: F.when(
-            value.isNotNull(), _once(F.try_variant_get(value, path, "variant"), first_text)).when(is_object, repeated))
+            value.isNotNull(), _once(F.try_variant_get(value, path, "variant"), _first_text)).when(is_object, repeated))
 
     return _once(F.when(is_json(gt), _numbers_as_written(_col(gt))), price)
 

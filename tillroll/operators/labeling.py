@@ -73,6 +73,27 @@ def compare_passes(words: DataFrame, figures: DataFrame) -> DataFrame:
                        change.alias("change"))
 
 
+def choose_passes(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Which OCR pass gives each receipt's words: ``idx, pass, in_earlier, in_new``.
+
+    The new pass, unless it has no words of the receipt or only the earlier one read its total.
+    ``in_earlier`` and ``in_new`` tell whether a pass has a word labelled TOTAL.
+    """
+    before, after = (words.groupBy("idx").agg(F.max(F.col("label") == TOTAL).alias(name))
+                     for words, name in ((earlier, "in_earlier"), (new, "in_new")))
+    both = before.join(after, "idx", "full")
+    kept = F.col("in_new").isNull() | F.coalesce(F.col("in_earlier") & ~F.col("in_new"), F.lit(False))
+    return both.select("idx", F.when(kept, "earlier").otherwise("new").alias("pass"),
+                       *[F.coalesce(name, F.lit(False)).alias(name) for name in ("in_earlier", "in_new")])
+
+
+def combine_passes(earlier: DataFrame, new: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Labelled words of two OCR passes, each receipt's from its ``chosen`` one; repeated rows of the earlier count once."""
+    parts = [per_receipt_join(words, chosen.where(F.col("pass") == name).select("idx"), "left_semi", dedupe=name == "earlier")
+             .withColumn("pass", F.lit(name)) for words, name in ((earlier, "earlier"), (new, "new"))]
+    return parts[0].unionByName(parts[1])
+
+
 def receipt_numbers(current: DataFrame) -> DataFrame:
     """Per record with a digit string: sorted distinct ``ocr_numbers`` and ``ocr_blob``."""
     nums = current.select("idx", "split", segment_numbers("ocr").alias("_nums"))

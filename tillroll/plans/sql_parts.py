@@ -67,6 +67,12 @@ def digits(text: str) -> str:
     return f"regexp_replace({text}, '[^0-9]', '', 'g')"
 
 
+def misread(text: str) -> str:
+    """ASCII digits of a text expression after reading letters within its amounts as digits."""
+    return digits(f"""translate(array_to_string(list_filter(
+    regexp_extract_all({text}, '[0-9.,OoIlSB]+'), lambda run: regexp_matches(run, '[0-9]')), ''), 'OoIlSB', '001158')""")
+
+
 def figures(split: str | None) -> str:
     """CTEs ending in ``fig``: per current record, truth and the OCR-ceiling flags."""
     return f"""WITH {current(split)},

@@ -8,14 +8,19 @@ from the checkpoint instead of starting over.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.ocr import RecogniserFactory
 from tillroll.plans.records import TOTAL_CAPTURE_REPORT_SQL
 from tillroll.plans.storage import LABEL_RECEIPT_WORDS_SQL
 from tillroll.sources import tables
 from tillroll.sources.workspace import is_folder, stable_folder
-from tillroll.streaming import labels, recognition
+from tillroll.streaming import labels, recognition, retries
+
+log = logging.getLogger(__name__)
 
 
 def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -63,6 +68,24 @@ def stream_ocr_new_images(spark: SparkSession, data_dir: str, factory: Recognise
     return out.select(*recognition.RECORD_OUTPUT)
 
 
+def stream_ocr_with_retries(spark: SparkSession, data_dir: str, read: retries.Reader, home: str | None = None,
+                            max_attempts: int = retries.MAX_ATTEMPTS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """OCR images as they arrive, trying again what failed for a passing reason; each receipt's ``status`` and ``attempts``.
+
+    Records are the ``ok`` rows of the sink. Receipts given up and unreadable ones are its rows of
+    that outcome, with the reason; their numbers are logged.
+    """
+    home = home or stable_folder(spark, "stream_ocr_with_retries", data_dir, str(max_attempts))
+    folder, glob = _stream_location(spark, tables.table_path(data_dir, tables.RECEIPT_IMAGES))
+    images = recognition.read_image_stream(spark, folder, max_files_per_trigger, glob)
+    retries.start_retrying_stream(images, read, f"{home}/sink", f"{home}/checkpoint", max_attempts).awaitTermination()
+    rows = retries.finished(spark, f"{home}/sink")
+    for r in rows.where("outcome <> 'ok'").groupBy("outcome", "error").count().orderBy("outcome", "count").limit(20).collect():
+        log.info("%s: %d receipts (%s)", r["outcome"], r["count"], r["error"])
+    status = F.when(F.col("outcome") == "ok", "read").otherwise(F.col("outcome"))
+    return rows.select("idx", "split", status.alias("status"), F.col("attempt").alias("attempts"))
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------------
 # After all rows have arrived, the streams equal their batch counterparts.
 
