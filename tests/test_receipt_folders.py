@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
+from tillroll import schemas
 from tillroll.functions.text import misread_digits
 from tillroll.operators import labeling, layout
 from tillroll.plans import folders, sql_parts, tagging
@@ -45,7 +46,33 @@ def test_import_of_ocr_files(spark, ocr_files):
     assert found[0]["ground_truth"] == TRUTH
     assert spark.read.parquet(table).where("written_at is not null").count() == 6
     names = {r["path"].rsplit("/", 1)[1] for r in versioned.read_current(spark, bad).collect()}
-    assert names == {"cut.json", "more.json", "list.json", "nameless.json"}  # Spark passes over files of no bytes
+    assert names == {"cut.json", "more.json", "list.json", "nameless.json", "none.json"}
+
+
+def test_a_stopped_run_over_a_folder_goes_on(spark, tmp_path):
+    """Made-up receipts; some files are missing, empty or cut, as after a crash."""
+    png = b"\x89PNG\r\n\x1a\n" + b"\0\0\0\rIHDR" + bytes(8)
+    images = [(1, png), (2, png), (3, png), (4, None), (5, b"\xff\xd8"), (12345, png)]
+    table = job_folder(spark, "images")
+    spark.createDataFrame([(i, "train", content, TRUTH) for i, content in images], schemas.RECEIPT_IMAGES).write.parquet(table)
+    (tmp_path / "ocr files+").mkdir()
+    folder = tmp_path / "ocr files+"
+    before = {"0001.json": _record(1, "kept"), "0002.json": _record(2, "x")[:-9], "0003.json": "", "0005.json": ""}
+    for name, text in before.items():
+        (folder / name).write_text(text, encoding="utf-8")
+
+    def run():
+        found = folders.resume_ocr_folder(spark.read.parquet(table), str(folder), lambda: lambda content, scale: [(None, "read", 1.0)],
+                                          quarantine=(bad := job_folder(spark, "bad")))
+        return {tuple(r) for r in found.collect()}, {r["path"][-9:]: r["state"] for r in versioned.read_current(spark, bad).collect()}
+
+    unreadable = {(4, "missing", False), (5, "empty", False)}
+    assert run() == ({(2, "damaged", True), (3, "empty", True), (12345, "missing", True)} | unreadable,
+                     {"0002.json": "damaged", "0003.json": "empty", "0005.json": "empty"})
+    assert (folder / "0001.json").read_text(encoding="utf-8") == before["0001.json"]
+    assert json.loads((folder / "12345.json").read_text()) == {
+        "idx": 12345, "ground_truth": TRUTH, "ocr": [{"box": None, "text": "read", "conf": 1.0}]}
+    assert run()[0] == unreadable
 
 
 def test_labels_of_ocr_files(spark, ocr_files):
@@ -61,7 +88,7 @@ def test_import_of_image_files(spark, tmp_path):
     bad = job_folder(spark, "bad")
     found = folders.import_image_files(spark, str(tmp_path), "train", bad).orderBy("idx").collect()
     assert [tuple(r) for r in found] == [(1, "train", header, "{cut"), (12345, "train", header + b"x", None)]
-    assert {r["path"][-8:] for r in versioned.read_current(spark, bad).collect()} == {"0003.png"}  # Spark passes over files of no bytes
+    assert {r["path"][-8:] for r in versioned.read_current(spark, bad).collect()} == {"0003.png", "0004.png"}
 
 
 @pytest.mark.parametrize("text, digits", [

@@ -1,13 +1,18 @@
 """Plain folders with one file per receipt: OCR output as JSON, images and annotations.
 
 Such folders hold many small files. Each reader opens every file once; jobs
-store the rows as Parquet before using them more than once. Spark passes over
-files of no bytes: they give no row at all, and their receipts stay pending.
+store the rows as Parquet before using them more than once. Spark's scans pass over
+files of no bytes, which a crash leaves behind, so those are found by comparing
+the listing of the folder with the files read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterable
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.annotation import is_json
@@ -23,21 +28,63 @@ def _number_in_name() -> Column:
     return F.regexp_extract("path", r"([0-9]+)\.[^./]*$", 1).try_cast("long")
 
 
+def _local(path: Column) -> Column:
+    """The path with one slash after ``file:``, as Spark writes it in some places and not in others."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
+def empty_files(files: DataFrame) -> DataFrame:
+    """``path`` of the files of no bytes among those that a scan covers.
+
+    Spark's driver lists the files of any scan; the list goes on as rows without passing through Python.
+    """
+    spark = files.sparkSession
+    jvm = spark.sparkContext._jvm
+    listed = getattr(jvm.scala.collection.immutable, "ArraySeq").unsafeWrapArray(files._jdf.inputFiles())
+    paths = DataFrame(spark._jsparkSession.createDataset(listed, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+    plain = F.url_decode(F.replace(F.col("value"), F.lit("+"), F.lit("%2B")))
+    return paths.select(_local(plain).alias("path")).join(files.select(_local(F.col("path")).alias("path")), "path", "left_anti")
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write ``name, content`` rows as single files of a shared folder; a file of that name is replaced.
+
+    A write that a crash cuts short leaves a damaged file, which the readers here report as such.
+    """
+    place = quote(re.sub(r"^(file:)?/+", "file:///", folder.rstrip("/")), safe="/:@?=&")
+
+    def write(rows: Iterable[Row]) -> None:
+        from pyarrow import fs
+        store, root = fs.FileSystem.from_uri(place)
+        store.create_dir(root)
+        for row in rows:
+            with store.open_output_stream(f"{root}/{row['name']}") as out:
+                out.write(bytes(row["content"]))
+
+    files.select("name", "content").foreachPartition(write)
+
+
 def read_ocr_files(spark: SparkSession, pattern: str, split: str) -> DataFrame:
     """OCR records of the JSON files that a path pattern names, with ``path`` and ``readable``.
 
     A readable file holds one complete JSON object with an ``idx``; files cut
-    short or with anything after the object are not readable. The files
+    short or with anything after the object are not readable, nor are files of no bytes. The files
     belong to ``split``. A file without ``written_at`` counts as written when it
     was last changed.
     """
-    parsed = _files(spark, pattern).select("path", "modificationTime", F.col("content").cast("string").alias("text")).withColumn(
+    files = _files(spark, pattern)
+    parsed = files.select("path", "modificationTime", F.col("content").cast("string").alias("text")).withColumn(
         "r", F.from_json("text", LINE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "timestampFormat": TIMESTAMP_FORMAT}))
     whole = is_json("text") & F.col("text").rlike(r"^\s*\{") & F.col("r.idx").isNotNull() & F.col(f"r.{CORRUPT}").isNull()
-    return parsed.select(
+    found = parsed.select(
         F.col("r.idx").alias("idx"), F.lit(split).alias("split"), F.col("r.ground_truth").alias("ground_truth"),
         F.col("r.ocr").alias("ocr"), F.coalesce("r.written_at", "modificationTime").alias("written_at"),
         "path", F.coalesce(whole, F.lit(False)).alias("readable"))
+    return found.unionByName(_with_split(empty_files(files), split), allowMissingColumns=True)
+
+
+def _with_split(empty: DataFrame, split: str) -> DataFrame:
+    return empty.select("path", F.lit(split).alias("split"), F.lit(False).alias("readable"))
 
 
 def read_image_files(spark: SparkSession, folder: str, split: str, images: str = "*.png",
@@ -53,6 +100,21 @@ def read_image_files(spark: SparkSession, folder: str, split: str, images: str =
     notes = _files(spark, folder, annotations).select(
         _number_in_name().alias("idx"), F.col("content").cast("string").alias("ground_truth"))
     readable = F.coalesce(has_png_header("content"), F.lit(False)) & F.col("idx").isNotNull()
-    return (_files(spark, folder, images).select(_number_in_name().alias("idx"), "content", "path")
+    files = _files(spark, folder, images)
+    found = (files.select(_number_in_name().alias("idx"), "content", "path")
             .join(notes, "idx", "left")
             .select("idx", F.lit(split).alias("split"), "content", "ground_truth", "path", readable.alias("readable")))
+    return found.unionByName(_with_split(empty_files(files), split), allowMissingColumns=True)
+
+
+def file_states(spark: SparkSession, folder: str) -> DataFrame:
+    """``idx, path, state, content`` of a folder's OCR files (``0007.json``), matched by the number in their names.
+
+    The state is ``complete`` (one whole JSON object), ``empty`` (no bytes) or ``damaged``.
+    """
+    files = _files(spark, folder, "*.json")
+    text = F.col("content").cast("string")
+    whole = F.coalesce(is_json(text) & text.rlike(r"^\s*\{"), F.lit(False))
+    read = files.select("path", F.when(whole, "complete").otherwise("damaged").alias("state"), F.when(~whole, F.col("content")).alias("content"))
+    states = read.unionByName(empty_files(files).withColumn("state", F.lit("empty")), allowMissingColumns=True)
+    return states.select(_number_in_name().alias("idx"), "path", "state", "content")
