@@ -109,3 +109,14 @@ def test_fields_may_be_columns_and_texts_very_long(spark):
     assert chat_format.canonical_turns(nested).first().turns == [("assistant", "hi")]
     with pytest.raises(ValueError, match="no layout"):
         chat_format.format_chats(made.drop("role"))
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a | b\n  | c\nd | e"),
+    ("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b></div>", "yes"),
+    ("<div style='display:none'>no <b style='visibility: visible'>no</b></div>x", "x"),
+    ("<details><summary>more</summary>no<p>no</details><details open><summary>less</summary>yes</details>", "more\nless\nyes"),
+    ("text <a href='x", "text"), ("1 < 2", "1 < 2"), ("x" + "<a " * 300_000, "x"),
+])
+def test_pages_show_what_a_browser_shows(html, text):
+    assert html_text.page_text(html) == text

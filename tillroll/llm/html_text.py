@@ -32,7 +32,9 @@ CLOSED_BY = {
 }
 CLOSED_BY = {tag: (frozenset(a.split()), frozenset(b.split())) for tag, (a, b) in CLOSED_BY.items()}
 _HOLDS_BLOCKS = frozenset("table td th caption li dd dt blockquote button object".split())
-_HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.I)
+_TAG = re.compile(r"<[a-zA-Z/!?]")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Cells longer than this are written whole but do not widen their column.
 COLUMN = 40
@@ -87,12 +89,30 @@ class _Flow:
 
 
 class _Element:
-    __slots__ = ("tag", "flow", "seen", "keep", "rows", "count", "span")
+    """``displayed`` elements take part in the layout; only ``visible`` ones show their own text, and inner ones may differ."""
 
-    def __init__(self, tag: str, flow: _Flow, seen: bool, keep: bool) -> None:
-        self.tag, self.flow, self.seen, self.keep = tag, flow, seen, keep
+    __slots__ = ("tag", "flow", "displayed", "visible", "keep", "rows", "count", "span", "height", "taken", "closed")
+
+    def __init__(self, tag: str, flow: _Flow, displayed: bool, visible: bool, keep: bool) -> None:
+        self.tag, self.flow, self.displayed, self.visible, self.keep = tag, flow, displayed, visible, keep
         self.rows: list[list[list[str]]] = []
-        self.count, self.span = 0, 1
+        self.count, self.span, self.height, self.closed = 0, 1, 1, False
+        self.taken: dict[int, int] = {}  # the last row of each column that a cell from above reaches
+
+    @property
+    def seen(self) -> bool:
+        return self.displayed and self.visible
+
+    def add_cell(self, cell: list[str], span: int, height: int) -> None:
+        """Put a cell in the table's last row, beside cells that reach down from rows above."""
+        if not self.rows:
+            self.rows.append([])
+        row, at = self.rows[-1], len(self.rows) - 1
+        while self.taken.get(len(row), -1) >= at:
+            row.append([])
+        if height > 1:
+            self.taken |= dict.fromkeys(range(len(row), len(row) + span), at + height - 1)
+        row += [cell] + [[]] * (span - 1)
 
 
 def _number(value: str | None, default: int) -> int:
@@ -104,7 +124,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", _Flow(), True, False)]
+        self.open = [_Element("", _Flow(), True, True, False)]
         self.names: dict[str, int] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -123,20 +143,31 @@ class _Page(HTMLParser):
                 top.flow.gap = True
             return
         named = dict(attrs)
-        seen = top.seen and tag not in UNSEEN and "hidden" not in named and not _HIDDEN_STYLE.search(named.get("style") or "")
+        style = named.get("style") or ""
+        displayed = top.displayed and tag not in UNSEEN and "hidden" not in named and not _NOT_DISPLAYED.search(style)
         if tag == "dialog" and "open" not in named or tag in UNSEEN_IN_SVG and "svg" in self.names:
-            seen = False
-        if seen and self._label(tag):
+            displayed = False
+        stated = _VISIBILITY.findall(style)
+        visible = stated[-1].lower() == "visible" if stated else top.visible
+        closed = tag == "details" and "open" not in named  # of which only the summary shows
+        if top.closed and tag == "summary":
+            visible = self.open[-2].visible
+        elif top.closed:
+            displayed = False
+        if displayed and visible and self._label(tag):
             top.flow.text(" ", False)
         own = tag in ("li", "dd", "blockquote", "td", "th", "table")
-        if tag in BLOCKS and seen:
+        if tag in BLOCKS and displayed:
             top.flow.end_line()
             top.flow.gap |= tag in SPACED and not (tag in ("ul", "ol") and top.tag == "li")
-        element = _Element(tag, _Flow() if own else top.flow, seen, top.keep or tag in ("pre", "textarea"))
+        element = _Element(tag, _Flow() if own else top.flow, displayed, visible, top.keep or tag in ("pre", "textarea"))
         if tag == "ol":
             element.count = _number(named.get("start"), 1) - 1
         element.span = min(_number(named.get("colspan"), 1), 1000) or 1
-        if tag == "tr" and seen and (table := self._nearest("table")):
+        if closed:
+            element.visible, element.closed = False, True
+        element.height = _number(named.get("rowspan"), 1) or 10_000  # none means to the end
+        if tag == "tr" and displayed and (table := self._nearest("table")):
             table.rows.append([])
         self.open.append(element)
         self.names[tag] = self.names.get(tag, 0) + 1
@@ -181,14 +212,12 @@ class _Page(HTMLParser):
             del self.names[tag]
         if element.seen and self._label(tag):
             outer.text(" ", False)
-        if not element.seen or tag not in BLOCKS:
+        if not element.displayed or tag not in BLOCKS:
             return
         if element.flow is outer:
             outer.end_line()
         elif tag in ("td", "th") and (table := self._nearest("table")):
-            if not table.rows:
-                table.rows.append([])
-            table.rows[-1] += [element.flow.finish()] + [[]] * (element.span - 1)
+            table.add_cell(element.flow.finish(), element.span, element.height)
         elif tag == "table":
             outer.block(element.flow.finish() + _aligned(element.rows))
         else:
@@ -229,9 +258,14 @@ def _aligned(rows: list[list[list[str]]]) -> list[str]:
 
 
 def page_text(html: str | None) -> str:
-    """All visible text of a page, laid out; empty for null and empty pages."""
+    """All visible text of a page, laid out; empty for null and empty pages.
+
+    A tag that the page's end cuts short is dropped with what follows it, as browsers do.
+    """
     page = _Page()
-    page.feed(html or "")
+    html = html or ""
+    cut = _TAG.search(html, html.rfind(">") + 1)
+    page.feed(html[:cut.start()] if cut else html)
     return page.text()
 
 
