@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import duck
 from tillroll import schemas
 from tillroll.functions.text import misread_digits
-from tillroll.operators import labeling, layout
+from tillroll.operators import labeling, layout, misses, records
 from tillroll.plans import folders, sql_parts, tagging
 from tillroll.sources import versioned
 from tillroll.sources.workspace import job_folder
@@ -135,3 +135,14 @@ def test_every_total_word_is_scored_once_in_cross_validation(spark, data_root):
         "SELECT count(DISTINCT idx), count(*) FROM (SELECT DISTINCT idx, pos FROM labeled_words WHERE label = 'TOTAL')").fetchone()
     assert [r["fold"] for r in found] == [1, 2, 3, 4, 5]
     assert (sum(r["receipts"] for r in found), sum(r["tp"] + r["fn"] for r in found)) == (receipts, words)
+
+
+@pytest.mark.parametrize("job", [misses.explain_misses, labeling.recoverable_misses])
+def test_annotations_are_parsed_once_a_record(spark, job):
+    """Not once more for every text of the record that is compared with its total."""
+    current = records.latest_records(spark.createDataFrame([], schemas.OCR_RECORDS), boxes=False)
+    # Rows that are not known to be empty keep their plan.
+    table = job_folder(spark, "current")
+    current.write.parquet(table)
+    plan = job(spark.read.parquet(table))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1

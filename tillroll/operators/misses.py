@@ -38,7 +38,9 @@ def miss_cause(words: Column, truth: Column) -> Column:
 def explain_misses(current: DataFrame) -> DataFrame:
     """``idx, split, true_total, cause`` of every current record whose total equals no text's digits."""
     words = F.transform(clean_segments("ocr"), lambda s: trim_spaces(s["text"]))
-    read = current.select("idx", "split", true_total("ground_truth").alias("true_total"), words.alias("_words"))
+    # As rows of a generator, the total and the texts are worked out once a record. Otherwise
+    # Spark would put their expressions into the comparison and parse the annotation for every text.
+    read = current.select("idx", "split", F.inline(F.array(F.struct(true_total("ground_truth").alias("true_total"), words.alias("_words")))))
     missed = ~F.exists("_words", lambda w: ascii_digits(w) == F.col("true_total"))
     return read.where(F.col("true_total").isNotNull() & missed).select(
         "idx", "split", "true_total", miss_cause(F.col("_words"), F.col("true_total")).alias("cause"))
