@@ -12,7 +12,7 @@ from tillroll import schemas
 from tillroll.functions.text import misread_digits
 from tillroll.operators import labeling, layout, misses, records
 from tillroll.plans import folders, sql_parts, tagging
-from tillroll.sources import versioned
+from tillroll.sources import receipt_files, versioned
 from tillroll.sources.workspace import job_folder
 
 BOX = [[0, 0], [9, 0], [9, 5], [0, 5]]
@@ -146,3 +146,29 @@ def test_annotations_are_parsed_once_a_record(spark, job):
     current.write.parquet(table)
     plan = job(spark.read.parquet(table))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_spark_driver_holds_no_list_of_the_images(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i:04d}.png").write_bytes(b"made up")
+        (tmp_path / f"{i:04d}.json").write_text("{}")
+    found = receipt_files.read_image_files(spark, str(tmp_path), "train")
+    assert len(found.inputFiles()) < 20
+    assert found.where("ground_truth = '{}'").count() == 300
+
+
+def test_ocr_files_of_several_folders(spark, tmp_path):
+    """A pattern may name folders, whose files count; hidden files and deeper folders do not."""
+    for name in ("a/1/0001.json", "a/2 +%/0002.json", "a/2 +%/_0003.json", "a/2 +%/deeper/0004.json", "b/1/0005.json", "c/1/0006.json"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(_record(int(name[-9:-5]), "x"), encoding="utf-8")
+
+    def ids(pattern):
+        found = receipt_files.read_ocr_files(spark, f"{tmp_path}/{pattern}", "train")
+        assert not any(name.endswith(".json") for name in found.inputFiles())
+        return sorted(r["idx"] for r in found.collect())
+
+    assert ids("{a,b}/*/*.json") == ids("[ab]/*") == [1, 2, 5]
+    assert ids("c/1") == ids("c/1/0006.json") == [6]
+    with pytest.raises(FileNotFoundError):
+        ids("a/*.txt")
