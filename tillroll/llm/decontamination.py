@@ -30,8 +30,8 @@ from tillroll.llm.staging import settled, small
 FEATURES, RANK = 1 << 16, 256
 #: Words of a passage, between the starts of two, and looked at together.
 PASSAGE, STEP, PART = 32, 16, 8192
-#: The latent space is fitted to about this many passages, drawn by document, in this many passes over them.
-FITTED, PASSES = 200_000, 2
+#: The latent space is fitted to all passages, in this many passes over them; words that are multiplied together, and rows added together.
+PASSES, TOGETHER, ADDED = 2, 1 << 15, 4
 #: Items of more words are searched for by their passages. Two passages side by side cover any shorter one.
 WHOLE = PASSAGE + STEP
 #: Least cosine of a candidate; least shares of an item's words, in order, with and without its answer.
@@ -51,7 +51,7 @@ class Space:
 
     weight: np.ndarray       # of each feature, from corpus counts
     row: np.ndarray          # each feature's row of basis, or -1 if no item has it
-    basis: np.ndarray        # with the features' weights
+    basis: np.ndarray        # with the features' weights; its last row, that of row -1, is zeros
 
 
 @dataclass(frozen=True)
@@ -85,22 +85,57 @@ def _places(vectors: np.ndarray, features: np.ndarray, size: int) -> np.ndarray:
     return (_scattered(vectors, 0x9E3779B1) ^ _scattered(features, 0x85EBCA6B)) & np.uint32(size - 1)
 
 
-def feature_counts(texts: DataFrame) -> tuple[np.ndarray, int, int]:
-    """How many rows of ``text`` have each hashed word, the number of rows, and that of their passages."""
+def feature_lists(texts: DataFrame) -> DataFrame:
+    """``features``: the hashed words of each row of ``text``, in order, two bytes a word."""
+    def hashed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield pd.DataFrame({"features": [_features(word_hashes(text, punctuation=False)).astype(np.uint16).tobytes() for text in part["text"]]})
+
+    return texts.select("text").mapInPandas(hashed, "features binary")
+
+
+def feature_counts(lists: DataFrame) -> tuple[np.ndarray, int]:
+    """How many rows of ``features`` have each hashed word, and the number of rows."""
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(FEATURES + 2, np.int64)
+        total = np.zeros(FEATURES + 1, np.int64)
         for part in parts:
-            for text in part["text"]:
-                words = word_hashes(text, punctuation=False)
-                total[np.unique(_features(words))] += 1
-                total[FEATURES:] += 1, -(-len(words) // STEP)
+            for features in part["features"]:
+                total[np.unique(np.frombuffer(features, np.uint16))] += 1
+            total[FEATURES] += len(part)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"feature": seen, "n": total[seen]})
 
-    rows = texts.select("text").mapInPandas(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(FEATURES + 2, np.int64)
+    rows = lists.mapInPandas(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(FEATURES + 1, np.int64)
     total[rows["feature"]] = rows["n"]
-    return total[:FEATURES], int(total[FEATURES]), int(total[FEATURES + 1])
+    return total[:FEATURES], int(total[FEATURES])
+
+
+def _sums(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each row of ``at``, the sum of the ``rows`` that it names. Whole columns are added at once, which is fastest."""
+    total = rows.take(at[:, 0], axis=0)
+    for column in at.T[1:]:
+        total += rows.take(column, axis=0)
+    return total
+
+
+def _grouped_sums(rows: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value of ``group``, which is sorted, and the sum of its ``rows[at]``: of ``ADDED`` rows each, then of these sums."""
+    while True:
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        lengths = np.diff(first, append=len(group))
+        parts = -(-lengths // ADDED)
+        within = np.arange(len(group)) - np.repeat(first, lengths)
+        table = np.full((parts.sum(), ADDED), -1)
+        table[np.repeat(np.cumsum(parts) - parts, lengths) + within // ADDED, within % ADDED] = at
+        sums = _sums(_with_zeros(rows), table)
+        if len(sums) == len(first):
+            return group[first], sums
+        rows, at, group = sums, np.arange(len(sums)), np.repeat(group[first], parts)
+
+
+def _with_zeros(rows: np.ndarray) -> np.ndarray:
+    return np.vstack([rows, np.zeros((1, rows.shape[1]), np.float32)])
 
 
 def _projected(at: np.ndarray, space: Space) -> np.ndarray:
@@ -108,49 +143,63 @@ def _projected(at: np.ndarray, space: Space) -> np.ndarray:
 
     Passages overlap by half, so each half is projected once and added to both.
     """
-    halves = -(-len(at) // STEP)
-    latent = np.zeros((halves, space.basis.shape[1]), np.float32)
-    row = space.row[at]
-    known = np.flatnonzero(row >= 0)
-    if len(known):
-        half = known // STEP
-        first = np.flatnonzero(np.diff(half, prepend=-1))
-        latent[half[first]] = np.add.reduceat(space.basis[row[known]], first, axis=0)
-    return latent[:-1] + latent[1:] if halves > 1 else latent
+    table = np.full(-(-len(at) // STEP) * STEP, -1, np.int32)
+    table[:len(at)] = space.row[at]
+    latent = _sums(space.basis, table.reshape(-1, STEP))
+    return latent[:-1] + latent[1:] if len(latent) > 1 else latent
 
 
-def _lengths(at: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The squared length of each overlapping passage, repeats of a word counted singly."""
-    squares = np.add.reduceat(weight[at] ** 2, np.arange(0, len(at), STEP))
-    return squares[:-1] + squares[1:] if len(squares) > 1 else squares
+def _batches(lists: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features of half passages, about ``TOGETHER`` at a time, and each half's text.
 
-
-def _multiplied(docs: DataFrame, space: Space) -> np.ndarray:
-    """The passages' TF-IDF matrix, transposed, times itself, times the basis: one pass over ``docs``.
+    A half of fewer words is filled up with ``FEATURES``. Texts of more than ``PART`` words count as several.
+    """
+    held, size = [], 0
+    for features in lists:
+        at = np.frombuffer(features, np.uint16)
+        for begin in range(0, len(at), PART):
+            part = at[begin:begin + PART].astype(np.int32)
+            held.append(np.append(part, np.full(-len(part) % STEP, FEATURES, np.int32)).reshape(-1, STEP))
+            size += len(part)
+            if size >= TOGETHER:
+                yield np.concatenate(held), np.repeat(np.arange(len(held)), [len(h) for h in held])
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held), np.repeat(np.arange(len(held)), [len(h) for h in held])
+
+
+def _products(halves: np.ndarray, text: np.ndarray, space: Space) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the basis, and what the passages of these halves add to each."""
+    row = np.append(space.row, -1)[halves]
+    sums = _sums(space.basis, row)
+    squares = (np.append(space.weight, np.float32(0))[halves] ** 2).sum(axis=1)
+    # A passage is two halves side by side, or a text's only half.
+    follows = np.append(text[1:] == text[:-1], False)
+    begins = np.flatnonzero(follows)
+    alone = ~follows & ~np.append(False, follows[:-1])
+    shares = np.where(alone[:, None], sums / squares[:, None], np.float32(0))
+    latent = (sums[begins] + sums[begins + 1]) / (squares[begins] + squares[begins + 1])[:, None]
+    # A half belongs to the passage that it begins and to the one that it ends.
+    shares[begins] += latent
+    shares[begins + 1] += latent
+    row = row.ravel()
+    order = np.argsort(row, kind="stable")[np.count_nonzero(row < 0):]
+    return _grouped_sums(shares, order // STEP, row[order])
+
+
+def _multiplied(lists: DataFrame, space: Space) -> np.ndarray:
+    """The passages' TF-IDF matrix, transposed, times itself, times the basis: one pass over ``lists``.
 
     Each task adds up its passages and sends one row a word; the rows are added by word.
     """
-    shared, (size, width) = docs.sparkSession.sparkContext.broadcast(space), space.basis.shape
+    shared, size, width = lists.sparkSession.sparkContext.broadcast(space), len(space.basis) - 1, space.basis.shape[1]
 
     def multiply(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         space = shared.value
         total = np.zeros((size, width), np.float32)
-        for part in parts:
-            for text in part["text"]:
-                words = word_hashes(text, punctuation=False)
-                for begin in range(0, len(words), PART):
-                    at = _features(words[begin:begin + PART])
-                    latent = _projected(at, space) / _lengths(at, space.weight)[:, None]
-                    # A half belongs to the passage that it begins and to the one that it ends.
-                    halves = np.zeros((len(latent) + 1, width), np.float32)
-                    halves[:-1] += latent
-                    halves[1:] += latent
-                    row = space.row[at]
-                    known = np.flatnonzero(row >= 0)
-                    known = known[np.argsort(row[known], kind="stable")]
-                    if len(known):
-                        first = np.flatnonzero(np.diff(row[known], prepend=-1))
-                        total[row[known[first]]] += np.add.reduceat(halves[known // STEP], first, axis=0)
+        for batch in _batches(features for part in parts for features in part["features"]):
+            rows, sums = _products(*batch, space)
+            total[rows] += sums
         seen = np.flatnonzero(total.any(axis=1))
         yield pd.DataFrame({"word": seen, "sums": [total[i].tobytes() for i in seen]})
 
@@ -162,7 +211,7 @@ def _multiplied(docs: DataFrame, space: Space) -> np.ndarray:
         yield pd.DataFrame({"word": list(total), "sums": [sums.tobytes() for sums in total.values()]}).astype({"word": "int64"})
 
     schema = "word long, sums binary"
-    rows = docs.select("text").mapInPandas(multiply, schema).repartition("word").mapInPandas(add, schema).toPandas()
+    rows = lists.mapInPandas(multiply, schema).repartition("word").mapInPandas(add, schema).toPandas()
     product = np.zeros((size, width))
     for word, sums in zip(rows["word"], rows["sums"]):
         product[word] = np.frombuffer(sums, np.float32)
@@ -174,27 +223,26 @@ def latent_space(docs: DataFrame, benchmark: DataFrame) -> Space:
     """The main directions of the corpus' passages among the benchmark's words.
 
     A randomised singular value decomposition: random directions are multiplied by the
-    passages' matrix ``PASSES`` times. What reaches Spark's driver is one row for each of at most ``FEATURES``
+    matrix of all passages ``PASSES`` times. What reaches Spark's driver is one row for each of at most ``FEATURES``
     hashed words, whatever the corpus' size. Directions are divided by the root of their singular value,
     so that languages and common topics do not outweigh the rest.
     """
-    counts, rows, passages = feature_counts(docs)
+    lists = settled(feature_lists(docs), "features")
+    counts, rows = feature_counts(lists)
     weight = (np.log((1 + rows) / (1 + counts)) + 1).astype(np.float32)
-    features = np.flatnonzero(feature_counts(benchmark)[0])
+    features = np.flatnonzero(feature_counts(feature_lists(benchmark))[0])
     row = np.full(FEATURES, -1, np.int32)
     row[features] = np.arange(len(features))
     own = weight[features][:, None]
     if not len(features):
-        return Space(weight, row, np.zeros((0, 0), np.float32))
-    if passages > FITTED:
-        docs = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 40)) < int(FITTED / passages * (1 << 40)))
+        return Space(weight, row, np.zeros((1, 0), np.float32))
     product = np.random.default_rng(0).standard_normal((len(features), min(RANK, len(features))))
     for _ in range(PASSES):
         directions = np.linalg.qr(product)[0]
-        product = _multiplied(docs, Space(weight, row, (directions * own).astype(np.float32)))
+        product = _multiplied(lists, Space(weight, row, _with_zeros((directions * own).astype(np.float32))))
     squares, turned = np.linalg.eigh(directions.T @ product)
     kept = squares > max(squares[-1], 0) * 1e-6
-    return Space(weight, row, (directions @ turned[:, kept] / squares[kept] ** 0.25 * own).astype(np.float32))
+    return Space(weight, row, _with_zeros((directions @ turned[:, kept] / squares[kept] ** 0.25 * own).astype(np.float32)))
 
 
 def item_passages(words: np.ndarray) -> list[np.ndarray]:
