@@ -23,25 +23,30 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.shingles import mix, word_hashes
+from tillroll.llm.shingles import word_hashes
 from tillroll.llm.staging import settled, small
 
 #: Hashed words, and dimensions of the latent space.
 FEATURES, RANK = 1 << 16, 256
 #: Words of a passage, between the starts of two, and looked at together.
 PASSAGE, STEP, PART = 32, 16, 8192
-#: The latent space is fitted to all passages, in this many passes over them; words that are multiplied together, and rows added together.
-PASSES, TOGETHER, ADDED = 2, 1 << 15, 4
+#: The latent space is fitted to all passages, in this many passes over them; words that are multiplied together.
+PASSES, TOGETHER = 2, 1 << 15
+#: Of these words, the most frequent ones make up most of a text. They are counted and multiplied as a dense matrix.
+FREQUENT = 128
 #: Items of more words are searched for by their passages. Two passages side by side cover any shorter one.
 WHOLE = PASSAGE + STEP
 #: Least cosine of a candidate; least shares of an item's words, in order, with and without its answer.
 COSINE, LOOSE, CLOSE = 0.3, 0.6, 0.8
+#: Items of up to this many words are left out early where too few of them stand near a passage.
+NEAR = 64
 #: Pairs of passages and items whose words are compared together.
 PAIRS = 1 << 14
 #: Items, or passages of long ones, that are searched for in one pass over the corpus.
 ITEMS_AT_ONCE = 32_768
 #: Words of the run by which copies are found. Shorter items are too common to be searched for.
 RUN = 3
+_ALL = np.uint64(2**64 - 1)
 _SENTENCE = re.compile(r"[^.?!\n]*\w[^.?!\n]*")
 
 
@@ -62,6 +67,8 @@ class Index:
     latent: np.ndarray       # unit vectors of the items, or of long ones' passages
     owners: np.ndarray       # the item of each vector
     least: np.ndarray        # words that a passage must share with it
+    lengths: np.ndarray      # number of words of each vector's item
+    sought: np.ndarray       # these words' rows of the basis, filled up with -1; none for items of over NEAR words
     held: np.ndarray         # whether a vector's text has a word, by _places; rarely true for another word
     ids: np.ndarray
     words: list[np.ndarray]
@@ -119,19 +126,15 @@ def _sums(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
     return total
 
 
-def _grouped_sums(rows: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value of ``group``, which is sorted, and the sum of its ``rows[at]``: of ``ADDED`` rows each, then of these sums."""
-    while True:
-        first = np.flatnonzero(np.diff(group, prepend=-1))
-        lengths = np.diff(first, append=len(group))
-        parts = -(-lengths // ADDED)
-        within = np.arange(len(group)) - np.repeat(first, lengths)
-        table = np.full((parts.sum(), ADDED), -1)
-        table[np.repeat(np.cumsum(parts) - parts, lengths) + within // ADDED, within % ADDED] = at
-        sums = _sums(_with_zeros(rows), table)
-        if len(sums) == len(first):
-            return group[first], sums
-        rows, at, group = sums, np.arange(len(sums)), np.repeat(group[first], parts)
+def _add_rows(total: np.ndarray, to: np.ndarray, rows: np.ndarray, at: np.ndarray) -> None:
+    """Add ``rows[at]`` to ``total[to]``, where a row of the total may occur several times."""
+    order = np.argsort(to, kind="stable")
+    first = np.flatnonzero(np.diff(to[order], prepend=-1))
+    turn = np.arange(len(to)) - np.repeat(first, np.diff(first, append=len(to)))
+    order = order[np.argsort(turn, kind="stable")]
+    # No row occurs twice in the same turn.
+    for now in np.split(order, np.cumsum(np.bincount(turn))[:-1]):
+        total[to[now]] += rows.take(at[now], axis=0)
 
 
 def _with_zeros(rows: np.ndarray) -> np.ndarray:
@@ -168,23 +171,31 @@ def _batches(lists: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(held), np.repeat(np.arange(len(held)), [len(h) for h in held])
 
 
-def _products(halves: np.ndarray, text: np.ndarray, space: Space) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the basis, and what the passages of these halves add to each."""
+def _add_products(total: np.ndarray, halves: np.ndarray, text: np.ndarray, space: Space) -> None:
+    """Add to each row of the total, which is one of the basis, what the passages of these halves give it."""
     row = np.append(space.row, -1)[halves]
-    sums = _sums(space.basis, row)
+    often = np.argsort(-np.bincount(row[row >= 0], minlength=len(space.basis) - 1), kind="stable")[:FREQUENT]
+    column = np.full(len(space.basis), len(often))  # the last column is for all other words
+    column[often] = np.arange(len(often))
+    column = column[row]
+    rare = np.flatnonzero((column == len(often)) & (row >= 0))
+    half, row = rare // STEP, row.ravel()[rare]
+    width = len(often) + 1
+    column += np.arange(0, len(halves) * width, width)[:, None]
+    counts = np.bincount(column.ravel(), minlength=len(halves) * width).reshape(-1, width)[:, :-1].astype(np.float32)
+    sums = counts @ space.basis[often]
+    _add_rows(sums, half, space.basis, row)
     squares = (np.append(space.weight, np.float32(0))[halves] ** 2).sum(axis=1)
-    # A passage is two halves side by side, or a text's only half.
-    follows = np.append(text[1:] == text[:-1], False)
-    begins = np.flatnonzero(follows)
-    alone = ~follows & ~np.append(False, follows[:-1])
-    shares = np.where(alone[:, None], sums / squares[:, None], np.float32(0))
-    latent = (sums[begins] + sums[begins + 1]) / (squares[begins] + squares[begins + 1])[:, None]
-    # A half belongs to the passage that it begins and to the one that it ends.
-    shares[begins] += latent
-    shares[begins + 1] += latent
-    row = row.ravel()
-    order = np.argsort(row, kind="stable")[np.count_nonzero(row < 0):]
-    return _grouped_sums(shares, order // STEP, row[order])
+    # A passage is two halves side by side, or a text's only half. A half belongs to the passage that it begins and to the one that it ends.
+    follows = text[1:] == text[:-1]
+    alone = ~np.append(follows, False) & ~np.append(False, follows)
+    latent = sums[:-1] + sums[1:]
+    latent *= (follows / (squares[:-1] + squares[1:])).astype(np.float32)[:, None]
+    sums *= (alone / squares).astype(np.float32)[:, None]
+    sums[:-1] += latent
+    sums[1:] += latent
+    total[often] += counts.T @ sums
+    _add_rows(total, row, sums, half)
 
 
 def _multiplied(lists: DataFrame, space: Space) -> np.ndarray:
@@ -198,8 +209,7 @@ def _multiplied(lists: DataFrame, space: Space) -> np.ndarray:
         space = shared.value
         total = np.zeros((size, width), np.float32)
         for batch in _batches(features for part in parts for features in part["features"]):
-            rows, sums = _products(*batch, space)
-            total[rows] += sums
+            _add_products(total, *batch, space)
         seen = np.flatnonzero(total.any(axis=1))
         yield pd.DataFrame({"word": seen, "sums": [total[i].tobytes() for i in seen]})
 
@@ -254,11 +264,11 @@ def item_passages(words: np.ndarray) -> list[np.ndarray]:
 
 
 def run_hashes(words: np.ndarray) -> np.ndarray:
-    """One hash for each run of ``RUN`` words; none for fewer words."""
+    """One hash for each run of ``RUN`` words; none for fewer words. Words' own hashes are scattered, so few runs share one."""
     count = max(0, len(words) - RUN + 1)
     sums = np.zeros(count, np.uint64)
     for i in range(RUN):
-        sums = mix(sums + words[i:i + count])
+        sums = sums * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
     return sums
 
 
@@ -300,12 +310,18 @@ def build_index(items: DataFrame, space: Space) -> Index:
     passages = [(_features(passage), item) for item, w in enumerate(words) for passage in item_passages(w)]
     latent = np.zeros((len(passages), space.basis.shape[1]), np.float32)
     least = np.zeros(len(passages))
+    sought = np.full((len(passages), NEAR), -1)
     held = np.zeros(1 << max(16, 6 + sum(len(at) for at, _ in passages).bit_length()), bool)
-    for i, (at, _) in enumerate(passages):
+    for i, (at, item) in enumerate(passages):
         latent[i] = space.basis[space.row[at]].sum(axis=0)
         least[i] = LOOSE / 2 * len(np.unique(at))
         held[_places(np.full(len(at), i), at, len(held))] = True
-    return Index(space, _unit(latent), np.array([item for _, item in passages], np.int64), least, held, rows["item_id"].to_numpy(),
+        if len(words[item]) <= NEAR:
+            distinct = np.unique(words[item])
+            sought[i, :len(distinct)] = space.row[_features(distinct)]
+    owners = np.array([item for _, item in passages], np.int64)
+    lengths = np.array([len(words[item]) for item in owners], np.int64)
+    return Index(space, _unit(latent), owners, least, lengths, sought, held, rows["item_id"].to_numpy(),
                  words, [frozenset(w.tolist()) for w in words], [word_hashes(a, punctuation=False) for a in answers],
                  *_rarest_runs(words, space.weight))
 
@@ -314,6 +330,25 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _nearby(words: np.ndarray, start: np.ndarray, vector: np.ndarray, index: Index) -> np.ndarray:
+    """Whether enough words of the vectors' items may stand near the passages that begin at ``start``.
+
+    The text around all passages is cut into 64 blocks, and each word gets a bit for every block that it stands in.
+    """
+    first = max(0, int(start.min()) - NEAR)
+    row = index.space.row[_features(words[first:int(start.max()) + PASSAGE + NEAR])]
+    size = max(STEP // 2, -(-len(row) // 64))
+    marks = np.zeros(len(index.space.basis), np.uint64)
+    np.bitwise_or.at(marks, row, np.uint64(1) << (np.arange(len(row)) // size).astype(np.uint64))
+    marks[-1] = _ALL
+    length = index.lengths[vector]
+    begin = np.maximum(start - length - first, 0) // size
+    end = np.minimum((start + PASSAGE + length - 1 - first) // size, 63)
+    window = _ALL << begin.astype(np.uint64) & _ALL >> (63 - end).astype(np.uint64)
+    missing = np.count_nonzero((marks[index.sought[vector]] & window[:, None]) == 0, axis=1)
+    return length - missing >= LOOSE * length
+
+
 def candidates(words: np.ndarray, index: Index) -> Iterator[tuple[int, int]]:
     """``item, word position`` of each passage whose cosine with the item reaches ``COSINE``.
 
@@ -323,13 +358,13 @@ def candidates(words: np.ndarray, index: Index) -> Iterator[tuple[int, int]]:
         at = _features(words[begin:begin + PART + STEP])
         latent = _projected(at, index.space)
         length = np.sqrt(np.einsum("ij,ij->i", latent, latent))
-        place, vector = np.nonzero(latent @ index.latent.T >= np.maximum(COSINE * length, 1e-12)[:, None])
+        vector, place = np.nonzero(index.latent @ latent.T >= np.maximum(COSINE * length, 1e-12))
         padded = np.append(at, np.full(PASSAGE, FEATURES))  # a feature that no word has
         for i in range(0, len(place), PAIRS):
-            pairs = slice(i, i + PAIRS)
+            pairs = np.flatnonzero(_nearby(words, begin + place[i:i + PAIRS] * STEP, vector[i:i + PAIRS], index)) + i
             window = padded[place[pairs, None] * STEP + np.arange(PASSAGE)]
             shared = index.held[_places(vector[pairs, None], window, len(index.held))].sum(axis=1)
-            kept = np.flatnonzero(shared >= index.least[vector[pairs]]) + i
+            kept = pairs[shared >= index.least[vector[pairs]]]
             yield from zip(index.owners[vector[kept]].tolist(), (begin + place[kept] * STEP).tolist())
 
 
