@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.shingles import word_hashes
+from tillroll.llm.shingles import word_hashes, word_lots
 from tillroll.llm.staging import settled, small
 
 #: Hashed words, and dimensions of the latent space.
@@ -34,12 +34,16 @@ PASSAGE, STEP, PART = 32, 16, 8192
 PASSES, TOGETHER = 2, 1 << 15
 #: Of these words, the most frequent ones make up most of a text. They are counted and multiplied as a dense matrix.
 FREQUENT = 128
+#: Rows that are added up at a time, few enough for a processor's cache.
+CACHED = 256
 #: Items of more words are searched for by their passages. Two passages side by side cover any shorter one.
 WHOLE = PASSAGE + STEP
 #: Least cosine of a candidate; least shares of an item's words, in order, with and without its answer.
 COSINE, LOOSE, CLOSE = 0.3, 0.6, 0.8
 #: Items of up to this many words are left out early where too few of them stand near a passage.
 NEAR = 64
+#: Places of a table that tells whether an item has a word.
+SLOTS = 1 << 11
 #: Pairs of passages and items whose words are compared together.
 PAIRS = 1 << 14
 #: Items, or passages of long ones, that are searched for in one pass over the corpus.
@@ -68,8 +72,8 @@ class Index:
     owners: np.ndarray       # the item of each vector
     least: np.ndarray        # words that a passage must share with it
     lengths: np.ndarray      # number of words of each vector's item
-    sought: np.ndarray       # these words' rows of the basis, filled up with -1; none for items of over NEAR words
-    held: np.ndarray         # whether a vector's text has a word, by _places; rarely true for another word
+    sought: np.ndarray       # these words' features, rarest first, filled up with FEATURES; none for items of over NEAR words
+    held: np.ndarray         # SLOTS for each vector: whether its text has a word there
     ids: np.ndarray
     words: list[np.ndarray]
     distinct: list[frozenset[int]]
@@ -77,26 +81,27 @@ class Index:
     runs: np.ndarray         # hashes of the items' rarest runs, sorted
     run_items: np.ndarray    # each run's item, and where in the item it starts
     run_starts: np.ndarray
+    run_held: np.ndarray     # whether one of them has a feature, as words have
 
 
 def _features(words: np.ndarray) -> np.ndarray:
-    return (words % np.uint64(FEATURES)).astype(np.int64)
+    return (words & np.uint64(FEATURES - 1)).astype(np.int64)
 
 
-def _scattered(numbers: np.ndarray, factor: int) -> np.ndarray:
-    return numbers.astype(np.uint32) * np.uint32(factor)
-
-
-def _places(vectors: np.ndarray, features: np.ndarray, size: int) -> np.ndarray:
-    """Where a table of ``size`` places, a power of two, tells whether the vectors' texts have the features."""
-    return (_scattered(vectors, 0x9E3779B1) ^ _scattered(features, 0x85EBCA6B)) & np.uint32(size - 1)
+def _slots(features: np.ndarray) -> np.ndarray:
+    """Each feature's place among ``SLOTS``; few of a text's words share one."""
+    return (features.astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.int64) % SLOTS
 
 
 def feature_lists(texts: DataFrame) -> DataFrame:
     """``features``: the hashed words of each row of ``text``, in order, two bytes a word."""
     def hashed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield pd.DataFrame({"features": [_features(word_hashes(text, punctuation=False)).astype(np.uint16).tobytes() for text in part["text"]]})
+            found = []
+            for words, sizes in word_lots(part["text"], punctuation=False):
+                data, ends = _features(words).astype(np.uint16).tobytes(), 2 * np.cumsum(sizes)
+                found += [data[end - 2 * size:end] for size, end in zip(sizes.tolist(), ends.tolist())]
+            yield pd.DataFrame({"features": found})
 
     return texts.select("text").mapInPandas(hashed, "features binary")
 
@@ -104,10 +109,13 @@ def feature_lists(texts: DataFrame) -> DataFrame:
 def feature_counts(lists: DataFrame) -> tuple[np.ndarray, int]:
     """How many rows of ``features`` have each hashed word, and the number of rows."""
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(FEATURES + 1, np.int64)
+        total, last = np.zeros(FEATURES + 1, np.int64), np.zeros(FEATURES, np.int64)
         for part in parts:
             for features in part["features"]:
-                total[np.unique(np.frombuffer(features, np.uint16))] += 1
+                at = np.frombuffer(features, np.uint16).astype(np.int64)
+                place = np.arange(len(at))
+                last[at] = place
+                total[at[last[at] == place]] += 1  # each word once, where it stands last
             total[FEATURES] += len(part)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"feature": seen, "n": total[seen]})
@@ -118,61 +126,74 @@ def feature_counts(lists: DataFrame) -> tuple[np.ndarray, int]:
     return total[:FEATURES], int(total[FEATURES])
 
 
-def _sums(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each row of ``at``, the sum of the ``rows`` that it names. Whole columns are added at once, which is fastest."""
-    total = rows.take(at[:, 0], axis=0)
-    for column in at.T[1:]:
-        total += rows.take(column, axis=0)
-    return total
-
-
 def _add_rows(total: np.ndarray, to: np.ndarray, rows: np.ndarray, at: np.ndarray) -> None:
-    """Add ``rows[at]`` to ``total[to]``, where a row of the total may occur several times."""
+    """Add ``rows[at]`` to ``total[to]``, where a row of the total may occur several times.
+
+    Rows of the total that occur most often come first, so that each turn adds to the beginning of one small array.
+    """
     order = np.argsort(to, kind="stable")
-    first = np.flatnonzero(np.diff(to[order], prepend=-1))
-    turn = np.arange(len(to)) - np.repeat(first, np.diff(first, append=len(to)))
-    order = order[np.argsort(turn, kind="stable")]
-    # No row occurs twice in the same turn.
-    for now in np.split(order, np.cumsum(np.bincount(turn))[:-1]):
-        total[to[now]] += rows.take(at[now], axis=0)
+    to, at = to[order], at[order]
+    first = np.flatnonzero(np.diff(to, prepend=-1))
+    times = np.diff(first, append=len(to))
+    order = np.argsort(-times, kind="stable")
+    for some in np.split(order, range(CACHED, len(order), CACHED)):
+        begin, fewer = first[some], -times[some]
+        sums = rows.take(at[begin], axis=0)
+        for turn in range(1, times[some].max(initial=0)):
+            more = begin[:fewer.searchsorted(-turn)] + turn
+            sums[:len(more)] += rows.take(at[more], axis=0)
+        total[to[begin]] += sums
 
 
 def _with_zeros(rows: np.ndarray) -> np.ndarray:
     return np.vstack([rows, np.zeros((1, rows.shape[1]), np.float32)])
 
 
-def _projected(at: np.ndarray, space: Space) -> np.ndarray:
-    """The sum of the basis' rows over each overlapping passage of the features ``at``.
+def _halves(features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of half passages, each half's text, and the word at which it begins.
 
-    Passages overlap by half, so each half is projected once and added to both.
+    ``features`` are those of several texts of ``sizes`` words. A half of fewer words is filled up with ``FEATURES``.
     """
-    table = np.full(-(-len(at) // STEP) * STEP, -1, np.int32)
-    table[:len(at)] = space.row[at]
-    latent = _sums(space.basis, table.reshape(-1, STEP))
-    return latent[:-1] + latent[1:] if len(latent) > 1 else latent
+    count, ends = -(-sizes // STEP), np.cumsum(sizes)
+    text = np.repeat(np.arange(len(sizes)), count)
+    start = (ends - sizes)[text] + (np.arange(len(text)) - (np.cumsum(count) - count)[text]) * STEP
+    at = start[:, None] + np.arange(STEP)
+    return np.where(at < ends[text][:, None], np.append(features, np.full(STEP, FEATURES)).take(at), FEATURES), text, start
 
 
 def _batches(lists: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The features of half passages, about ``TOGETHER`` at a time, and each half's text.
 
-    A half of fewer words is filled up with ``FEATURES``. Texts of more than ``PART`` words count as several.
+    Texts of more than ``PART`` words count as several.
     """
+    def together() -> tuple[np.ndarray, np.ndarray]:
+        return _halves(np.frombuffer(b"".join(held), np.uint16), np.array([len(part) // 2 for part in held]))[:2]
+
     held, size = [], 0
     for features in lists:
-        at = np.frombuffer(features, np.uint16)
-        for begin in range(0, len(at), PART):
-            part = at[begin:begin + PART].astype(np.int32)
-            held.append(np.append(part, np.full(-len(part) % STEP, FEATURES, np.int32)).reshape(-1, STEP))
-            size += len(part)
+        for begin in range(0, len(features), 2 * PART):
+            held.append(features[begin:begin + 2 * PART])
+            size += len(held[-1]) // 2
             if size >= TOGETHER:
-                yield np.concatenate(held), np.repeat(np.arange(len(held)), [len(h) for h in held])
+                yield together()
                 held, size = [], 0
     if held:
-        yield np.concatenate(held), np.repeat(np.arange(len(held)), [len(h) for h in held])
+        yield together()
 
 
-def _add_products(total: np.ndarray, halves: np.ndarray, text: np.ndarray, space: Space) -> None:
-    """Add to each row of the total, which is one of the basis, what the passages of these halves give it."""
+@dataclass(frozen=True)
+class Projected:
+    """Half passages in the latent space, with the words that they were added up from."""
+
+    sums: np.ndarray         # of the basis' rows, for each half
+    often: np.ndarray        # the basis' rows of the most frequent words
+    counts: np.ndarray       # of these words in each half
+    half: np.ndarray         # the half of each other word, and its row of the basis
+    row: np.ndarray
+
+
+def _projected(halves: np.ndarray, space: Space) -> Projected:
+    """The sum of the basis' rows over each half passage. Frequent words are multiplied as a dense matrix."""
     row = np.append(space.row, -1)[halves]
     often = np.argsort(-np.bincount(row[row >= 0], minlength=len(space.basis) - 1), kind="stable")[:FREQUENT]
     column = np.full(len(space.basis), len(often))  # the last column is for all other words
@@ -185,6 +206,13 @@ def _add_products(total: np.ndarray, halves: np.ndarray, text: np.ndarray, space
     counts = np.bincount(column.ravel(), minlength=len(halves) * width).reshape(-1, width)[:, :-1].astype(np.float32)
     sums = counts @ space.basis[often]
     _add_rows(sums, half, space.basis, row)
+    return Projected(sums, often, counts, half, row)
+
+
+def _add_products(total: np.ndarray, halves: np.ndarray, text: np.ndarray, space: Space) -> None:
+    """Add to each row of the total, which is one of the basis, what the passages of these halves give it."""
+    found = _projected(halves, space)
+    sums = found.sums
     squares = (np.append(space.weight, np.float32(0))[halves] ** 2).sum(axis=1)
     # A passage is two halves side by side, or a text's only half. A half belongs to the passage that it begins and to the one that it ends.
     follows = text[1:] == text[:-1]
@@ -194,8 +222,8 @@ def _add_products(total: np.ndarray, halves: np.ndarray, text: np.ndarray, space
     sums *= (alone / squares).astype(np.float32)[:, None]
     sums[:-1] += latent
     sums[1:] += latent
-    total[often] += counts.T @ sums
-    _add_rows(total, row, sums, half)
+    total[found.often] += found.counts.T @ sums
+    _add_rows(total, found.row, sums, found.half)
 
 
 def _multiplied(lists: DataFrame, space: Space) -> np.ndarray:
@@ -283,16 +311,18 @@ def _rarest_runs(items: list[np.ndarray], weight: np.ndarray) -> tuple[np.ndarra
     return (np.array([f[0] for f in found], np.uint64), *(np.array([f[i] for f in found], np.int64) for i in (1, 2)))
 
 
-def copies(words: np.ndarray, index: Index) -> Iterator[int]:
-    """Items that stand word for word in the text."""
+def copies(words: np.ndarray, ends: np.ndarray, index: Index) -> Iterator[tuple[int, int]]:
+    """``text, item`` of the items that stand word for word in one of the texts, whose words end at ``ends``."""
     runs = run_hashes(words)
-    first = np.searchsorted(index.runs, runs)
-    for place in np.flatnonzero(index.runs[np.minimum(first, len(index.runs) - 1)] == runs) if len(index.runs) else ():
-        at = first[place]
+    likely = np.flatnonzero(index.run_held[_features(runs)])
+    first = np.searchsorted(index.runs, runs[likely])
+    for place, at in zip(likely.tolist(), first.tolist()):
+        text = int(np.searchsorted(ends, place, "right"))
         while at < len(index.runs) and index.runs[at] == runs[place]:
             item, begin = int(index.run_items[at]), int(place - index.run_starts[at])
-            if begin >= 0 and np.array_equal(words[begin:begin + len(index.words[item])], index.words[item]):
-                yield item
+            wanted = index.words[item]
+            if begin >= (ends[text - 1] if text else 0) and np.array_equal(words[begin:min(begin + len(wanted), ends[text])], wanted):
+                yield text, item
             at += 1
 
 
@@ -310,62 +340,102 @@ def build_index(items: DataFrame, space: Space) -> Index:
     passages = [(_features(passage), item) for item, w in enumerate(words) for passage in item_passages(w)]
     latent = np.zeros((len(passages), space.basis.shape[1]), np.float32)
     least = np.zeros(len(passages))
-    sought = np.full((len(passages), NEAR), -1)
-    held = np.zeros(1 << max(16, 6 + sum(len(at) for at, _ in passages).bit_length()), bool)
+    sought = np.full((len(passages), NEAR), FEATURES)
+    held = np.zeros((len(passages), SLOTS), bool)
     for i, (at, item) in enumerate(passages):
         latent[i] = space.basis[space.row[at]].sum(axis=0)
         least[i] = LOOSE / 2 * len(np.unique(at))
-        held[_places(np.full(len(at), i), at, len(held))] = True
+        held[i, _slots(at)] = True
         if len(words[item]) <= NEAR:
-            distinct = np.unique(words[item])
-            sought[i, :len(distinct)] = space.row[_features(distinct)]
+            distinct = _features(np.unique(words[item]))
+            sought[i, :len(distinct)] = distinct[np.argsort(-space.weight[distinct], kind="stable")]
     owners = np.array([item for _, item in passages], np.int64)
     lengths = np.array([len(words[item]) for item in owners], np.int64)
+    runs, run_items, run_starts = _rarest_runs(words, space.weight)
+    run_held = np.zeros(FEATURES, bool)
+    run_held[_features(runs)] = True
     return Index(space, _unit(latent), owners, least, lengths, sought, held, rows["item_id"].to_numpy(),
                  words, [frozenset(w.tolist()) for w in words], [word_hashes(a, punctuation=False) for a in answers],
-                 *_rarest_runs(words, space.weight))
+                 runs, run_items, run_starts, run_held)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _nearby(words: np.ndarray, start: np.ndarray, vector: np.ndarray, index: Index) -> np.ndarray:
-    """Whether enough words of the vectors' items may stand near the passages that begin at ``start``.
+def _sharing(vector: np.ndarray, passages: np.ndarray, place: np.ndarray, index: Index) -> np.ndarray:
+    """Whether the vectors' items share enough words with ``passages[place]``, whose words are given as ``_slots``."""
+    at = passages.take(place, axis=0)
+    at += (vector * SLOTS)[:, None]
+    return np.bitwise_count(np.packbits(index.held.take(at), axis=1)).sum(axis=1) >= index.least[vector]
 
-    The text around all passages is cut into 64 blocks, and each word gets a bit for every block that it stands in.
+
+class _Nearby:
+    """Tells whether enough words of an item may stand near a passage.
+
+    The words from ``first`` to ``last`` are looked at. Each text's share of them is cut into 64 blocks,
+    and each of its words gets a bit for every block that it stands in.
     """
-    first = max(0, int(start.min()) - NEAR)
-    row = index.space.row[_features(words[first:int(start.max()) + PASSAGE + NEAR])]
-    size = max(STEP // 2, -(-len(row) // 64))
-    marks = np.zeros(len(index.space.basis), np.uint64)
-    np.bitwise_or.at(marks, row, np.uint64(1) << (np.arange(len(row)) // size).astype(np.uint64))
-    marks[-1] = _ALL
-    length = index.lengths[vector]
-    begin = np.maximum(start - length - first, 0) // size
-    end = np.minimum((start + PASSAGE + length - 1 - first) // size, 63)
-    window = _ALL << begin.astype(np.uint64) & _ALL >> (63 - end).astype(np.uint64)
-    missing = np.count_nonzero((marks[index.sought[vector]] & window[:, None]) == 0, axis=1)
-    return length - missing >= LOOSE * length
-
-
-def candidates(words: np.ndarray, index: Index) -> Iterator[tuple[int, int]]:
+
+    def __init__(self, words: np.ndarray, ends: np.ndarray, sizes: np.ndarray, first: int, last: int) -> None:
+        self.begins = np.maximum(ends - sizes, first)
+        seen = np.maximum(np.minimum(ends, last) - self.begins, 0)
+        self.block = np.maximum(STEP // 2, -(-seen // 64))
+        text = np.repeat(np.arange(len(ends)), seen)
+        block = (np.arange(first, last) - self.begins[text]) // self.block[text]
+        self.marks = np.zeros(1 << max(10, 4 + int(last - first).bit_length()), np.uint64)
+        np.bitwise_or.at(self.marks, self._places(text, _features(words[first:last])), np.uint64(1) << block.astype(np.uint64))
+
+    def _places(self, text: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Where ``marks`` has a text's word; rarely, another word of the texts has the same place."""
+        return (text * 0x9E3779B1 ^ features * 0x85EBCA6B) & (len(self.marks) - 1)
+
+    def enough(self, text: np.ndarray, start: np.ndarray, vector: np.ndarray, index: Index) -> np.ndarray:
+        """Which of the texts' passages, beginning at ``start``, may have enough words of the vectors' items near them."""
+        length, size, start = index.lengths[vector], self.block[text], start - self.begins[text]
+        begin = np.maximum(start - length, 0) // size
+        end = np.minimum((start + PASSAGE + length - 1) // size, 63)
+        window = _ALL << begin.astype(np.uint64) & _ALL >> (63 - end).astype(np.uint64)
+        left, missing, most = np.arange(len(vector)), np.zeros(len(vector), np.int64), length - LOOSE * length
+        for i in range(0, NEAR, STEP):  # mostly, the rarest words decide
+            sought = index.sought[vector[left], i:i + STEP]
+            marks = self.marks[self._places(text[left, None], sought)] & window[left, None]
+            missing[left] += np.count_nonzero((marks == 0) & (sought < FEATURES), axis=1)
+            left = left[missing[left] <= most[left]]
+        return left
+
+
+def candidates(words: np.ndarray, index: Index, sizes: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
     """``item, word position`` of each passage whose cosine with the item reaches ``COSINE``.
 
-    Of these, passages with too few of the item's words are left out.
+    Of these, passages with too few of the item's words are left out. ``words`` may be those of several texts of ``sizes`` words.
     """
-    for begin in range(0, max(1, len(words) - STEP), PART):
-        at = _features(words[begin:begin + PART + STEP])
-        latent = _projected(at, index.space)
+    sizes = np.array([len(words)]) if sizes is None else sizes
+    ends = np.cumsum(sizes)
+    halves, text, start = _halves(_features(words), sizes)
+    follows = np.append(text[1:] == text[:-1], False)
+    # A passage is two halves side by side, or a text's only half.
+    passages = np.flatnonzero(follows | (sizes[text] <= STEP))
+    for i in range(0, len(passages), PART // STEP):
+        part = passages[i:i + PART // STEP]
+        here = halves[part[0]:part[-1] + 2]
+        left, right = part - part[0], np.where(follows[part], part - part[0] + 1, len(here))
+        sums = _with_zeros(_projected(here, index.space).sums)
+        latent = sums.take(left, axis=0)
+        latent += sums.take(right, axis=0)
         length = np.sqrt(np.einsum("ij,ij->i", latent, latent))
-        vector, place = np.nonzero(index.latent @ latent.T >= np.maximum(COSINE * length, 1e-12))
-        padded = np.append(at, np.full(PASSAGE, FEATURES))  # a feature that no word has
-        for i in range(0, len(place), PAIRS):
-            pairs = np.flatnonzero(_nearby(words, begin + place[i:i + PAIRS] * STEP, vector[i:i + PAIRS], index)) + i
-            window = padded[place[pairs, None] * STEP + np.arange(PASSAGE)]
-            shared = index.held[_places(vector[pairs, None], window, len(index.held))].sum(axis=1)
-            kept = pairs[shared >= index.least[vector[pairs]]]
-            yield from zip(index.owners[vector[kept]].tolist(), (begin + place[kept] * STEP).tolist())
+        vector, place = np.divmod(np.flatnonzero(index.latent @ latent.T >= np.maximum(COSINE * length, 1e-12)), len(part))
+        slots = _slots(np.vstack([here, np.full(STEP, FEATURES)]))
+        slots = np.hstack([slots[left], slots[right]])
+        nearby = None
+        for j in range(0, len(place), PAIRS):
+            pairs = np.flatnonzero(_sharing(vector[j:j + PAIRS], slots, place[j:j + PAIRS], index)) + j
+            if not len(pairs):
+                continue
+            nearby = nearby or _Nearby(words, ends, sizes, max(0, start[part[0]] - NEAR), min(len(words), start[part[-1]] + PASSAGE + NEAR))
+            at = part[place[pairs]]
+            kept = nearby.enough(text[at], start[at], vector[pairs], index)
+            yield from zip(index.owners[vector[pairs[kept]]].tolist(), start[at[kept]].tolist())
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -381,18 +451,21 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - rest.bit_count()
 
 
-def matches(text: str | None, index: Index) -> dict[int, float]:
-    """For each benchmark item found in the text, the share of its words that occur there in order."""
-    words = word_hashes(text, punctuation=False)
-    found: dict[int, float] = {}
+def matches(words: np.ndarray, sizes: np.ndarray, index: Index) -> dict[tuple[int, int], float]:
+    """For each text and each benchmark item found in it, the share of the item's words that occur there in order.
+
+    ``words`` are those of several texts of ``sizes`` words.
+    """
     if not len(words) or not len(index.ids):
-        return found
-    found |= dict.fromkeys(copies(words, index), 1.0)
+        return {}
+    ends = np.cumsum(sizes)
+    found = dict.fromkeys(copies(words, ends, index), 1.0)
     seen: set[tuple[int, int, int]] = set()
-    for item, start in candidates(words, index):
+    for item, start in candidates(words, index, sizes):
+        text = int(np.searchsorted(ends, start, "right"))
         wanted = index.words[item]
-        begin, end = max(0, start - len(wanted)), min(len(words), start + PASSAGE + len(wanted))
-        if (item, begin, end) in seen or found.get(item) == 1:
+        begin, end = max(int(ends[text] - sizes[text]), start - len(wanted)), min(int(ends[text]), start + PASSAGE + len(wanted))
+        if (item, begin, end) in seen or found.get((text, item)) == 1:
             continue  # several passages of a long item lead to the same place
         seen.add((item, begin, end))
         near = words[begin:end]
@@ -402,7 +475,7 @@ def matches(text: str | None, index: Index) -> dict[int, float]:
         share = common_words(wanted, near) / len(wanted)
         answer = index.answers[item]
         if share >= CLOSE or share >= LOOSE and np.isin(answer, near).mean() >= CLOSE:
-            found[item] = max(share, found.get(item, 0.0))
+            found[text, item] = max(share, found.get((text, item), 0.0))
     return found
 
 
@@ -424,8 +497,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(parts: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             index = shared.value
             for part in parts:
-                rows = [(doc, index.ids[item], share) for doc, text in zip(part["doc_id"], part["text"])
-                        for item, share in matches(text, index).items()]
+                rows, first = [], 0
+                for words, sizes in word_lots(part["text"], punctuation=False):
+                    rows += [(part["doc_id"].iat[first + text], index.ids[item], share)
+                             for (text, item), share in matches(words, sizes, index).items()]
+                    first += len(sizes)
                 found = pd.DataFrame(rows, columns=["doc_id", "item_id", "share"])
                 yield found.astype({"doc_id": "Int64", "item_id": "int64", "share": "float64"})
 

@@ -7,7 +7,7 @@ Every function works on whole texts and holds a few arrays of the text's length.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -21,6 +21,8 @@ _BYTE = np.frombuffer(b"".join(hashlib.sha256(bytes([b + 32 if 65 <= b <= 90 els
                                for b in range(256)), _U64)
 #: Texts are hashed in pieces of about this many bytes, cut between words.
 PIECE = 1 << 20
+#: Short texts are hashed together, about this many bytes at a time.
+LOT = 1 << 15
 
 _powers = (np.ones(1, _U64), np.ones(1, _U64))
 
@@ -57,22 +59,51 @@ def pieces(data: str | bytes, space: str | bytes) -> Iterator[str | bytes]:
     yield data[start:]
 
 
-def word_hashes(text: str | None, punctuation: bool = True) -> np.ndarray:
-    """One 64-bit hash for each word of the text, in order.
-
-    Without ``punctuation``, ASCII signs part words as spaces do.
-    """
-    space = _SPACE if punctuation else _BREAK
-    found = []
-    for piece in pieces((text or "").encode("utf-8", "surrogatepass"), b" "):
+def _hashed(data: bytes, punctuation: bool) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for each word of the UTF-8 ``data``, and the byte at which each word begins."""
+    space = (_SPACE if punctuation else _BREAK).tobytes()
+    found, begins, offset = [], [], 0
+    for piece in pieces(data, b" "):
         codes = np.frombuffer(piece, np.uint8)
-        edges = np.flatnonzero(np.diff(space[codes], prepend=True, append=True))
+        gaps = np.frombuffer(b"\1" + piece.translate(space) + b"\1", np.uint8)
+        edges = np.flatnonzero(gaps[1:] != gaps[:-1])
         starts, ends = edges[::2], edges[1::2]
         power, inverse = _powers_to(len(codes) + 1)
         sums = np.zeros(len(codes) + 1, _U64)
-        np.cumsum(_BYTE[codes] * power[:len(codes)], dtype=_U64, out=sums[1:])
+        np.cumsum(_BYTE.take(codes) * power[:len(codes)], dtype=_U64, out=sums[1:])
         found.append(mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(_U64)))
-    return np.concatenate(found)
+        begins.append(starts + offset)
+        offset += len(codes)
+    return np.concatenate(found), np.concatenate(begins)
+
+
+def word_hashes(text: str | None, punctuation: bool = True) -> np.ndarray:
+    """One 64-bit hash for each word of the text, in order.
+
+    Without ``punctuation``, ASCII signs part words as spaces do.
+    """
+    return _hashed((text or "").encode("utf-8", "surrogatepass"), punctuation)[0]
+
+
+def word_lots(texts: Iterable[str | None], punctuation: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``word_hashes`` of consecutive texts in one array, and each text's number of words.
+
+    Many short texts are hashed at once, which takes less than half the time.
+    """
+    def together() -> tuple[np.ndarray, np.ndarray]:
+        words, begins = _hashed(b" ".join(held), punctuation)
+        ends = np.cumsum([len(data) + 1 for data in held])
+        return words, np.diff(np.searchsorted(begins, ends), prepend=0)
+
+    held, size = [], 0
+    for text in texts:
+        held.append((text or "").encode("utf-8", "surrogatepass"))
+        size += len(held[-1]) + 1
+        if size >= LOT:
+            yield together()
+            held, size = [], 0
+    if held:
+        yield together()
 
 
 def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
